@@ -1,0 +1,150 @@
+"""Plain SQL statements of what the readings jobs return, for checking them with DuckDB.
+
+Each statement runs over views named after the tables (``readings``,
+``feature_rows``, ...). They use the simple formulation, one window per whole
+series, which is fine on one machine for test data and states the meaning
+of a job without its distributed layout.
+"""
+
+from __future__ import annotations
+
+from ..functions.labels import ACTIVITIES, ACTIVITY_CODES
+from .. import params
+
+_LABELS = ", ".join(f"'{a}'" for a in ACTIVITIES)
+_CODE = "CAST(CASE " + " ".join(f"WHEN activity = '{a}' THEN {c}" for a, c in ACTIVITY_CODES.items()) + \
+    " ELSE 0.0 END AS DOUBLE)"
+
+# Current version per key, then valid rows only.
+CLEAN_READINGS_CTE = f"""
+dedup AS (
+  SELECT DISTINCT user_id, activity, timestamp, acc_x, acc_y, acc_z, loaded_at FROM readings
+), versions AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, activity, timestamp
+     ORDER BY loaded_at DESC, acc_x DESC NULLS LAST, acc_y DESC NULLS LAST, acc_z DESC NULLS LAST) AS rn
+  FROM dedup
+), clean AS (
+  SELECT user_id, activity, timestamp, acc_x, acc_y, acc_z FROM versions
+  WHERE rn = 1 AND activity IN ({_LABELS})
+    AND isfinite(acc_x) AND isfinite(acc_y) AND isfinite(acc_z)
+)"""
+
+# Sessions per series, their bounds, and series sizes.
+SEGMENTS_CTE = CLEAN_READINGS_CTE + f""",
+lagged AS (
+  SELECT *, lag(timestamp) OVER (PARTITION BY user_id, activity ORDER BY timestamp) AS prev_ts FROM clean
+), seg AS (
+  SELECT *, CAST(sum(CASE WHEN timestamp - prev_ts > {params.GAP_NS} THEN 1 ELSE 0 END)
+     OVER (PARTITION BY user_id, activity ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session_id
+  FROM lagged
+), sessions AS (
+  SELECT user_id, activity, session_id, min(timestamp) AS start_ts, max(timestamp) AS end_ts,
+         count(*) AS n_readings,
+         CAST((max(timestamp) - min(timestamp)) // {params.WINDOW_NS} AS INTEGER) AS n_windows
+  FROM seg GROUP BY user_id, activity, session_id
+), series_size AS (
+  SELECT user_id, activity, count(*) AS series_readings FROM clean GROUP BY user_id, activity
+)"""
+
+# Readings in their windows under both anchorings.
+ASSIGNED_CTE = SEGMENTS_CTE + f""",
+start_assigned AS (
+  SELECT 'start' AS anchor, s.user_id, s.activity, s.session_id,
+         CAST((s.timestamp - b.start_ts) // {params.WINDOW_NS} AS INTEGER) AS window_idx,
+         b.start_ts + ((s.timestamp - b.start_ts) // {params.WINDOW_NS}) * {params.WINDOW_NS} AS window_lo,
+         s.timestamp, s.acc_x, s.acc_y, s.acc_z
+  FROM seg s JOIN sessions b USING (user_id, activity, session_id)
+  WHERE (s.timestamp - b.start_ts) // {params.WINDOW_NS} < b.n_windows
+), end_windows AS (
+  SELECT user_id, activity, session_id, CAST(j AS INTEGER) AS window_idx,
+         end_ts + (j - 1) * {params.WINDOW_NS} AS window_lo, end_ts + j * {params.WINDOW_NS} AS window_hi
+  FROM (SELECT *, unnest(range(n_windows)) AS j FROM sessions WHERE n_windows > 0)
+), end_assigned AS (
+  SELECT 'end' AS anchor, w.user_id, w.activity, w.session_id, w.window_idx, w.window_lo,
+         c.timestamp, c.acc_x, c.acc_y, c.acc_z
+  FROM end_windows w JOIN clean c ON c.user_id = w.user_id AND c.activity = w.activity
+   AND c.timestamp > w.window_lo AND c.timestamp < w.window_hi
+), assigned AS (
+  SELECT * FROM start_assigned UNION ALL SELECT * FROM end_assigned
+)"""
+
+# The eleven features of every non-empty window.
+FEATURES_CTE = ASSIGNED_CTE + f""",
+stats AS (
+  SELECT *, avg(acc_x) OVER w AS m_x, avg(acc_y) OVER w AS m_y, avg(acc_z) OVER w AS m_z,
+         max(acc_y) OVER w AS y_max
+  FROM assigned
+  WINDOW w AS (PARTITION BY anchor, user_id, activity, session_id, window_idx)
+), features AS (
+  SELECT anchor, user_id, activity, session_id, window_idx, window_lo,
+    avg(acc_x) AS mean_x, avg(acc_y) AS mean_y, avg(acc_z) AS mean_z,
+    coalesce(var_samp(acc_x), 0.0) AS var_x, coalesce(var_samp(acc_y), 0.0) AS var_y,
+    coalesce(var_samp(acc_z), 0.0) AS var_z,
+    avg(abs(acc_x - m_x)) AS avg_abs_diff_x, avg(abs(acc_y - m_y)) AS avg_abs_diff_y,
+    avg(abs(acc_z - m_z)) AS avg_abs_diff_z,
+    avg(sqrt(acc_x * acc_x + acc_y * acc_y + acc_z * acc_z)) AS resultant,
+    max(acc_x) AS max_x, max(acc_y) AS max_y, max(acc_z) AS max_z,
+    count(*) AS n_readings,
+    count(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN 1 END) AS n_peaks,
+    CASE WHEN count(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN 1 END) > 1
+      THEN CAST(max(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN timestamp END)
+              - min(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN timestamp END) AS DOUBLE)
+           / (count(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN 1 END) - 1)
+      ELSE 0.0 END AS avg_peak_interval
+  FROM stats GROUP BY anchor, user_id, activity, session_id, window_idx, window_lo
+)"""
+
+FEATURE_COLUMNS_SQL = ("mean_x, mean_y, mean_z, var_x, var_y, var_z, avg_abs_diff_x, avg_abs_diff_y, "
+                       "avg_abs_diff_z, resultant, avg_peak_interval")
+
+VALIDATE_READINGS_SQL = "WITH " + CLEAN_READINGS_CTE + "\nSELECT * FROM clean"
+
+TIMESTAMP_DELTAS_SQL = "WITH " + SEGMENTS_CTE + """
+SELECT user_id, activity, timestamp, prev_ts, timestamp - prev_ts AS delta FROM seg WHERE prev_ts IS NOT NULL"""
+
+DETECT_GAPS_SQL = "WITH " + SEGMENTS_CTE + f"""
+SELECT user_id, activity, prev_ts AS gap_start, timestamp AS gap_end FROM seg
+WHERE timestamp - prev_ts > {params.GAP_NS}"""
+
+SESSIONIZE_SQL = "WITH " + SEGMENTS_CTE + "\nSELECT user_id, activity, timestamp, session_id FROM seg"
+
+SESSION_INTERVALS_SQL = "WITH " + SEGMENTS_CTE + """
+SELECT user_id, activity, session_id, start_ts, end_ts, n_windows, n_readings FROM sessions"""
+
+GENERATE_WINDOWS_SQL = "WITH " + ASSIGNED_CTE + f"""
+SELECT 'end' AS anchor, user_id, activity, session_id, window_idx, window_lo, window_hi FROM end_windows
+UNION ALL
+SELECT 'start', user_id, activity, session_id, CAST(j AS INTEGER), start_ts + j * {params.WINDOW_NS},
+       start_ts + (j + 1) * {params.WINDOW_NS}
+FROM (SELECT *, unnest(range(n_windows)) AS j FROM sessions WHERE n_windows > 0)"""
+
+ASSIGN_WINDOWS_SQL = "WITH " + ASSIGNED_CTE + """
+SELECT anchor, user_id, activity, session_id, window_idx, timestamp, acc_x, acc_y, acc_z FROM assigned"""
+
+WINDOW_COUNTS_SQL = "WITH " + ASSIGNED_CTE + """
+SELECT anchor, user_id, activity, session_id, window_idx, count(*) AS n_readings FROM assigned
+GROUP BY ALL"""
+
+_WKEY = "anchor, user_id, activity, session_id, window_idx"
+AXIS_MEAN_SQL = "WITH " + FEATURES_CTE + f"\nSELECT {_WKEY}, mean_x, mean_y, mean_z FROM features"
+AXIS_VARIANCE_SQL = "WITH " + FEATURES_CTE + f"\nSELECT {_WKEY}, var_x, var_y, var_z FROM features"
+AXIS_MAX_SQL = "WITH " + FEATURES_CTE + f"\nSELECT {_WKEY}, max_x, max_y, max_z FROM features"
+AXIS_AVG_ABS_DIFF_SQL = "WITH " + FEATURES_CTE + \
+    f"\nSELECT {_WKEY}, avg_abs_diff_x, avg_abs_diff_y, avg_abs_diff_z FROM features"
+AVG_RESULTANT_SQL = "WITH " + FEATURES_CTE + f"\nSELECT {_WKEY}, resultant FROM features"
+AVG_PEAK_INTERVAL_SQL = "WITH " + FEATURES_CTE + f"\nSELECT {_WKEY}, n_peaks, avg_peak_interval FROM features"
+DETECT_PEAKS_SQL = "WITH " + FEATURES_CTE + f"""
+SELECT {_WKEY}, timestamp, acc_y FROM stats WHERE trunc(acc_y) > {params.PEAK_RATIO} * y_max"""
+
+FEATURE_TABLE_SQL = "WITH " + FEATURES_CTE + f"""
+SELECT {_WKEY}, window_lo, {FEATURE_COLUMNS_SQL}, {_CODE} AS label
+FROM features JOIN series_size USING (user_id, activity)
+WHERE series_readings > {params.MIN_SAMPLES}"""
+
+WINDOW_FEATURES_START_SQL = f"""
+SELECT user_id, activity, session_id, window_idx, window_lo, {FEATURE_COLUMNS_SQL}, label
+FROM ({FEATURE_TABLE_SQL}) WHERE anchor = 'start'"""
+
+WINDOW_FEATURES_END_SQL = f"""
+SELECT user_id, activity, session_id, window_idx, window_lo, {FEATURE_COLUMNS_SQL}, label
+FROM ({FEATURE_TABLE_SQL}) WHERE anchor = 'end'"""
