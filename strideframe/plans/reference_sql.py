@@ -148,3 +148,102 @@ FROM ({FEATURE_TABLE_SQL}) WHERE anchor = 'start'"""
 WINDOW_FEATURES_END_SQL = f"""
 SELECT user_id, activity, session_id, window_idx, window_lo, {FEATURE_COLUMNS_SQL}, label
 FROM ({FEATURE_TABLE_SQL}) WHERE anchor = 'end'"""
+
+SCAN_READINGS_SQL = "SELECT user_id, activity, timestamp, acc_x, acc_y, acc_z FROM readings"
+
+UPSERT_READINGS_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT user_id, activity, timestamp, acc_x, acc_y, acc_z, loaded_at FROM versions WHERE rn = 1"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH v AS (
+  SELECT user_id, activity, timestamp, acc_x, acc_y, acc_z, loaded_at, count(*) AS n
+  FROM readings GROUP BY ALL
+), k AS (
+  SELECT *, max(loaded_at) OVER (PARTITION BY user_id, activity, timestamp) AS kmax FROM v
+)
+SELECT user_id, activity, timestamp, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions,
+  count(DISTINCT (acc_x, acc_y, acc_z)) >= 2 AS conflicting,
+  count(DISTINCT CASE WHEN loaded_at = kmax THEN (acc_x, acc_y, acc_z) END) >= 2 AS same_instant
+FROM k GROUP BY user_id, activity, timestamp HAVING sum(n) >= 2"""
+
+READING_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT * FROM readings),
+d AS (SELECT DISTINCT * FROM r)
+SELECT user_id, activity, count(*) AS n_rows,
+  count(*) - (SELECT count(*) FROM d WHERE d.user_id = r.user_id AND d.activity IS NOT DISTINCT FROM r.activity)
+     AS n_exact_dups,
+  count(*) - count(DISTINCT timestamp) AS n_dup_keys,
+  count(*) FILTER (WHERE NOT (coalesce(isfinite(acc_x), false) AND coalesce(isfinite(acc_y), false)
+                              AND coalesce(isfinite(acc_z), false))) AS n_bad_axis,
+  count(*) FILTER (WHERE timestamp = 0) AS n_zero_ts,
+  coalesce(activity IN ({_LABELS}), false) AS known_label,
+  count(*) FILTER (WHERE timestamp <> 0 AND epoch_us(loaded_at) * 1000 - timestamp > 86400000000000) AS n_late
+FROM r GROUP BY user_id, activity"""
+
+LABEL_VARIANT_REPORT_SQL = f"""
+SELECT activity, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+  CASE lower(trim(activity, ' \t'))
+    {" ".join(f"WHEN '{a.lower()}' THEN '{a}'" for a in ACTIVITIES)} END AS matches
+FROM readings WHERE NOT coalesce(activity IN ({_LABELS}), false) GROUP BY activity"""
+
+SELECT_COHORT_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT * FROM clean WHERE user_id BETWEEN 1000 AND 60000"""
+
+SERIES_LOOKUP_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT timestamp, row_number() OVER (ORDER BY timestamp) AS pos FROM clean
+WHERE user_id = 7 AND activity = 'Walking'"""
+
+TIME_SLICE_SQL = "WITH " + CLEAN_READINGS_CTE + f""",
+s AS (SELECT * FROM clean WHERE user_id = 7 AND activity = 'Walking')
+SELECT * FROM s WHERE timestamp > (SELECT min(timestamp) FROM s)
+  AND timestamp < (SELECT min(timestamp) FROM s) + {params.WINDOW_NS}"""
+
+SERIES_HEAD_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT *, row_number() OVER (ORDER BY timestamp) AS pos FROM clean
+WHERE user_id = 7 AND activity = 'Standing' ORDER BY timestamp LIMIT 10"""
+
+PROJECT_AXES_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT user_id, activity, timestamp, [acc_x, acc_y, acc_z] AS axes FROM clean"""
+
+PROJECT_TIMED_AXIS_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT user_id, activity, timestamp, CAST(trunc(acc_y) AS BIGINT) AS y_trunc FROM clean"""
+
+ORDER_SERIES_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT *, row_number() OVER (PARTITION BY user_id, activity ORDER BY timestamp) AS pos FROM clean"""
+
+SERIES_BOUNDS_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT user_id, activity, min(timestamp) AS first_ts, max(timestamp) AS last_ts, count(*) AS n_readings
+FROM clean GROUP BY user_id, activity"""
+
+FILTER_MIN_SAMPLES_SQL = "WITH " + CLEAN_READINGS_CTE + f"""
+SELECT * FROM clean WHERE (user_id, activity) IN (
+  SELECT (user_id, activity) FROM clean GROUP BY user_id, activity HAVING count(*) > {params.MIN_SAMPLES})"""
+
+TOP_USERS_BY_SAMPLES_SQL = "WITH " + CLEAN_READINGS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_readings DESC, user_id) AS INTEGER) AS rank, * FROM (
+  SELECT user_id, count(*) AS n_readings, count(DISTINCT activity) AS n_activities FROM clean
+  GROUP BY user_id ORDER BY n_readings DESC, user_id LIMIT 10)"""
+
+MERGE_READING_UPDATES_SQL = "WITH " + CLEAN_READINGS_CTE + """,
+base AS (SELECT user_id, activity, timestamp, acc_x, acc_y, acc_z, loaded_at FROM versions WHERE rn = 1),
+ch AS (
+  SELECT *, lower(trim(op)) AS op_n, row_number() OVER (PARTITION BY user_id, activity, timestamp
+    ORDER BY loaded_at DESC, batch_id DESC, acc_x DESC NULLS LAST, acc_y DESC NULLS LAST,
+             acc_z DESC NULLS LAST) AS rn
+  FROM reading_updates WHERE lower(trim(op)) IN ('upsert', 'delete')
+), c AS (SELECT * FROM ch WHERE rn = 1),
+j AS (
+  SELECT coalesce(b.user_id, c.user_id) AS user_id, coalesce(b.activity, c.activity) AS activity,
+         coalesce(b.timestamp, c.timestamp) AS timestamp,
+         b.acc_x AS bx, b.acc_y AS by_, b.acc_z AS bz, b.loaded_at AS bl, b.user_id IS NOT NULL AS has_b,
+         c.acc_x AS cx, c.acc_y AS cy, c.acc_z AS cz, c.loaded_at AS cl, c.op_n,
+         c.loaded_at IS NOT NULL AND (b.user_id IS NULL OR c.loaded_at >= b.loaded_at) AS applies
+  FROM base b FULL OUTER JOIN c
+    ON b.user_id = c.user_id AND b.activity = c.activity AND b.timestamp = c.timestamp
+)
+SELECT user_id, activity, timestamp,
+  CASE WHEN applies THEN cx ELSE bx END AS acc_x, CASE WHEN applies THEN cy ELSE by_ END AS acc_y,
+  CASE WHEN applies THEN cz ELSE bz END AS acc_z, CASE WHEN applies THEN cl ELSE bl END AS loaded_at
+FROM j WHERE (applies AND op_n = 'upsert') OR (NOT applies AND has_b)"""
+
+ENCODE_LABEL_SQL = f"SELECT DISTINCT activity, {_CODE} AS label FROM readings"
