@@ -247,3 +247,30 @@ SELECT user_id, activity, timestamp,
 FROM j WHERE (applies AND op_n = 'upsert') OR (NOT applies AND has_b)"""
 
 ENCODE_LABEL_SQL = f"SELECT DISTINCT activity, {_CODE} AS label FROM readings"
+
+INGEST_LANDING_CSV_SQL = r"""
+WITH s AS (
+  SELECT file_name, line_no,
+    regexp_replace(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''), ';$', '') AS t
+  FROM landing_lines
+), f AS (
+  SELECT file_name, line_no, t, string_split(t, ',') AS parts FROM s
+  WHERE t <> '' AND NOT (line_no = 1 AND lower(t) = 'user_id,activity,timestamp,acc_x,acc_y,acc_z')
+), g AS (
+  SELECT file_name, line_no, len(parts) AS n,
+    regexp_replace(parts[1], '^ +| +$', '', 'g') AS f0, regexp_replace(parts[2], '^ +| +$', '', 'g') AS f1,
+    regexp_replace(parts[3], '^ +| +$', '', 'g') AS f2, regexp_replace(parts[4], '^ +| +$', '', 'g') AS f3,
+    regexp_replace(parts[5], '^ +| +$', '', 'g') AS f4, regexp_replace(parts[6], '^ +| +$', '', 'g') AS f5
+  FROM f
+)
+SELECT file_name, line_no, CAST(f0 AS BIGINT) AS user_id,
+  CASE WHEN length(f1) >= 2 AND f1 LIKE '"%"' THEN f1[2:length(f1) - 1] ELSE f1 END AS activity,
+  CAST(f2 AS BIGINT) AS timestamp, CAST(f3 AS DOUBLE) AS acc_x, CAST(f4 AS DOUBLE) AS acc_y,
+  CAST(f5 AS DOUBLE) AS acc_z
+FROM g
+WHERE n = 6 AND regexp_full_match(f0, '[+-]?[0-9]+') AND try_cast(f0 AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f2, '[+-]?[0-9]+') AND try_cast(f2 AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(f4, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(f5, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND isfinite(CAST(f3 AS DOUBLE)) AND isfinite(CAST(f4 AS DOUBLE)) AND isfinite(CAST(f5 AS DOUBLE))"""
