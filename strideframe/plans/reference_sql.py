@@ -274,3 +274,94 @@ WHERE n = 6 AND regexp_full_match(f0, '[+-]?[0-9]+') AND try_cast(f0 AS BIGINT)
   AND regexp_full_match(f4, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
   AND regexp_full_match(f5, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
   AND isfinite(CAST(f3 AS DOUBLE)) AND isfinite(CAST(f4 AS DOUBLE)) AND isfinite(CAST(f5 AS DOUBLE))"""
+
+LOAD_CSV_READINGS_SQL = f"""
+SELECT user_id, activity, timestamp, acc_x, acc_y, acc_z FROM ({INGEST_LANDING_CSV_SQL})"""
+
+READ_DELIMITED_SQL = f"""
+WITH i AS ({INGEST_LANDING_CSV_SQL})
+SELECT 'xyz' AS layout, CAST(NULL AS BIGINT) AS timestamp, acc_x, acc_y, acc_z FROM i
+UNION ALL SELECT 'ty', timestamp, NULL, acc_y, NULL FROM i
+UNION ALL SELECT 't', timestamp, NULL, NULL, NULL FROM i"""
+
+SESSION_SUMMARY_SQL = "WITH " + SEGMENTS_CTE + f"""
+SELECT user_id, activity, session_id, start_ts, end_ts, n_readings,
+  CAST(end_ts - start_ts AS DOUBLE) / 1e9 AS duration_s,
+  CASE WHEN n_readings > 1 THEN CAST(end_ts - start_ts AS DOUBLE) / (n_readings - 1) / 1e6 END
+    AS mean_interval_ms,
+  n_windows
+FROM sessions"""
+
+GAP_LENGTH_HISTOGRAM_SQL = "WITH " + SEGMENTS_CTE + f""",
+g AS (
+  SELECT user_id, activity, timestamp - prev_ts AS len FROM seg WHERE timestamp - prev_ts > {params.GAP_NS}
+)
+SELECT activity, CASE WHEN len <= 1000000000 THEN 'le_1s' WHEN len <= 60000000000 THEN 'le_1m'
+  WHEN len <= 3600000000000 THEN 'le_1h' WHEN len <= 86400000000000 THEN 'le_1d' ELSE 'gt_1d' END AS bin,
+  count(*) AS n_gaps, count(DISTINCT user_id) AS n_series
+FROM g GROUP BY ALL"""
+
+ACTIVITY_TIME_PER_USER_SQL = "WITH " + SEGMENTS_CTE + """
+SELECT user_id, activity, count(*) AS n_sessions, sum(CAST(end_ts - start_ts AS DOUBLE) / 1e9) AS recorded_s,
+  CAST(sum(n_windows) AS BIGINT) AS n_windows
+FROM sessions GROUP BY user_id, activity"""
+
+SERIES_CATALOG_SQL = "WITH " + SEGMENTS_CTE + f"""
+SELECT user_id, activity, min(timestamp) AS first_ts, max(timestamp) AS last_ts, count(*) AS n_readings,
+  CAST(1 + count(*) FILTER (WHERE timestamp - prev_ts > {params.GAP_NS}) AS BIGINT) AS n_sessions,
+  count(*) > {params.MIN_SAMPLES} AS kept,
+  CAST(max(timestamp) - min(timestamp) AS DOUBLE) / 1e9 AS span_s
+FROM seg GROUP BY user_id, activity"""
+
+WINDOW_REUSE_REPORT_SQL = "WITH " + ASSIGNED_CTE + f"""
+SELECT user_id, activity, timestamp, count(*) AS n_windows, count(DISTINCT session_id) AS n_sessions
+FROM end_assigned JOIN series_size USING (user_id, activity)
+WHERE series_readings > {params.MIN_SAMPLES}
+GROUP BY user_id, activity, timestamp HAVING count(*) >= 2"""
+
+ANCHOR_MODE_COMPARISON_SQL = "WITH " + ASSIGNED_CTE + f"""
+SELECT s.user_id, s.activity,
+  (SELECT count(DISTINCT (session_id, window_idx)) FROM end_assigned a
+     WHERE a.user_id = s.user_id AND a.activity = s.activity) AS windows_end,
+  (SELECT count(DISTINCT (session_id, window_idx)) FROM start_assigned a
+     WHERE a.user_id = s.user_id AND a.activity = s.activity) AS windows_start,
+  (SELECT count(DISTINCT timestamp) FROM end_assigned a
+     WHERE a.user_id = s.user_id AND a.activity = s.activity) AS readings_end,
+  (SELECT count(DISTINCT timestamp) FROM start_assigned a
+     WHERE a.user_id = s.user_id AND a.activity = s.activity) AS readings_start,
+  s.series_readings AS n_readings
+FROM series_size s WHERE s.series_readings > {params.MIN_SAMPLES}"""
+
+CLASS_BALANCE_SQL = f"""
+WITH f AS ({WINDOW_FEATURES_START_SQL})
+SELECT activity, label, count(*) AS n_windows, count(*) / sum(count(*)) OVER () AS share,
+  count(DISTINCT user_id) AS n_users
+FROM f GROUP BY activity, label"""
+
+USER_ACTIVITY_MATRIX_SQL = f"""
+WITH f AS ({WINDOW_FEATURES_START_SQL})
+SELECT user_id,
+  {", ".join(f"count(*) FILTER (WHERE activity = '{a}') AS {a.lower()}" for a in ACTIVITIES)},
+  count(*) AS total
+FROM f GROUP BY user_id"""
+
+FEATURE_STATS_BY_ACTIVITY_SQL = f"""
+WITH f AS (SELECT * FROM feature_rows WHERE activity IN ({_LABELS})),
+l AS (
+  UNPIVOT f ON {FEATURE_COLUMNS_SQL} INTO NAME feature VALUE value
+)
+SELECT activity, feature, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
+  min(value) AS min, max(value) AS max
+FROM l GROUP BY activity, feature"""
+
+EXPORT_FEATURE_ARCHIVE_SQL = WINDOW_FEATURES_START_SQL
+
+TEST_ERROR_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN var_y > 25 THEN 1.0 WHEN avg_peak_interval > 0 THEN 0.0 ELSE 2.0 END AS prediction,
+         {_CODE} AS label
+  FROM feature_rows
+)
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE prediction <> label) AS n_wrong,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction <> label) / count(*) END AS test_error
+FROM s"""

@@ -37,11 +37,8 @@ FEATURE_SCHEMA = T.StructType(
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed six-column readings CSV folder with the fixed schema; a bad line fails the read."""
-    return (
-        spark.read.schema(READING_SCHEMA)
-        .options(header="true", mode="FAILFAST", **_KEEP_SPACE)
-        .csv(path)
-    )
+    df = spark.read.schema(READING_SCHEMA).options(header="true", mode="FAILFAST", **_KEEP_SPACE).csv(path)
+    return df.select(*READING_SCHEMA.fieldNames())
 
 
 def load_csv_readings(spark: SparkSession, csv_path: str, out_path: str,
