@@ -50,8 +50,9 @@ def upsert_readings(readings: DataFrame) -> DataFrame:
     return _latest(distinct, KEY).select(*cols)
 
 
-def reject_reason(activity: Column = F.col("activity")) -> Column:
+def reject_reason(activity: Column | None = None) -> Column:
     """Why a deduplicated reading is not clean, or null when it is clean."""
+    activity = F.col("activity") if activity is None else activity
     axes = [F.col(a) for a in AXES]
     any_null = F.lit(False)
     any_nan = F.lit(False)
@@ -69,8 +70,9 @@ def reject_reason(activity: Column = F.col("activity")) -> Column:
     )
 
 
-def is_clean(activity: Column = F.col("activity")) -> Column:
+def is_clean(activity: Column | None = None) -> Column:
     """True for a known label with three finite axes."""
+    activity = F.col("activity") if activity is None else activity
     cond = activity.isin(*ACTIVITIES)
     for a in AXES:
         cond = cond & is_finite(F.col(a))

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from .. import params
 
-WRONG = (F.col("prediction") != F.col("label")).cast("long")
+
+
+def _wrong():
+    """1 for a row whose prediction differs from its label, else 0."""
+    return (F.col("prediction") != F.col("label")).cast("long")
 
 
 def test_error(scored: DataFrame) -> DataFrame:
     """One row: scored rows, wrong predictions and their share (null when there are no rows)."""
     return scored.agg(
-        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(WRONG), F.lit(0)).cast("long").alias("n_wrong")
+        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(_wrong()), F.lit(0)).cast("long").alias("n_wrong")
     ).select(
         "n_rows", "n_wrong",
         F.when(F.col("n_rows") > 0, F.col("n_wrong") / F.col("n_rows")).alias("test_error"),
@@ -22,7 +26,7 @@ def test_error(scored: DataFrame) -> DataFrame:
 
 def error_rate(scored: DataFrame) -> DataFrame:
     """One row with ``error``, the share of wrong predictions, null for no rows."""
-    return scored.agg(F.avg(WRONG.cast("double")).alias("error"))
+    return scored.agg(F.avg(_wrong().cast("double")).alias("error"))
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def per_class_metrics(scored: DataFrame) -> DataFrame:
 def error_by_group(scored: DataFrame, group_col: str = "user_id") -> DataFrame:
     """Test rows, wrong predictions and error per group."""
     return scored.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n_test"), F.sum(WRONG).cast("long").alias("n_wrong")
+        F.count(F.lit(1)).alias("n_test"), F.sum(_wrong()).cast("long").alias("n_wrong")
     ).withColumn("error", F.col("n_wrong") / F.col("n_test"))
 
 
@@ -70,7 +74,7 @@ def bootstrap_error_interval(scored: DataFrame, resamples: int = 200, seed: int
     two counts n and n_wrong come back to the driver.
     """
     spark: SparkSession = scored.sparkSession
-    n, wrong = scored.agg(F.count(F.lit(1)), F.coalesce(F.sum(WRONG), F.lit(0))).first()
+    n, wrong = scored.agg(F.count(F.lit(1)), F.coalesce(F.sum(_wrong()), F.lit(0))).first()
     schema = "error double, lo double, hi double, B int"
     if n == 0:
         return spark.createDataFrame([(None, None, None, resamples)], schema)

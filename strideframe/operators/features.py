@@ -31,8 +31,9 @@ def _magnitude() -> Column:
 
 
 def peak_flag(ratio: float = params.PEAK_RATIO, truncate: bool = True,
-              y_max: Column = F.col("_y_max")) -> Column:
+              y_max: Column | None = None) -> Column:
     """True when y (truncated toward zero by default) is above ``ratio`` times the window's max y."""
+    y_max = F.col("_y_max") if y_max is None else y_max
     y = F.col("acc_y")
     lhs = trunc_to_long(y) if truncate else y
     return lhs > F.lit(ratio) * y_max

@@ -12,8 +12,9 @@ from .cleaning import KEY
 OPS = ("upsert", "delete")
 
 
-def normalized_op(op=F.col("op")):
+def normalized_op(op=None):
     """The change operation trimmed of white space and lower-cased."""
+    op = F.col("op") if op is None else op
     return F.lower(F.regexp_replace(op, r"^\s+|\s+$", ""))
 
 
