@@ -365,3 +365,63 @@ WITH s AS (
 SELECT count(*) AS n_rows, count(*) FILTER (WHERE prediction <> label) AS n_wrong,
   CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction <> label) / count(*) END AS test_error
 FROM s"""
+
+_LATE = params.LIVE_LATE_NS
+
+STREAM_DEDUPE_LIVE_SQL = f"""
+WITH t AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, timestamp
+     ORDER BY arrived_at, acc_x DESC NULLS LAST, acc_y DESC NULLS LAST, acc_z DESC NULLS LAST) AS rn
+  FROM live_readings WHERE epoch_us(arrived_at) * 1000 - timestamp <= {_LATE}
+)
+SELECT user_id, timestamp, acc_x, acc_y, acc_z, arrived_at FROM t WHERE rn = 1"""
+
+_LIVE_CLEAN_CTE = f"""
+d AS ({STREAM_DEDUPE_LIVE_SQL}),
+c AS (SELECT * FROM d WHERE isfinite(acc_x) AND isfinite(acc_y) AND isfinite(acc_z)),
+l AS (SELECT *, lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS prev_ts FROM c),
+s AS (
+  SELECT *, sum(CASE WHEN timestamp - prev_ts > {params.GAP_NS} THEN 1 ELSE 0 END)
+    OVER (PARTITION BY user_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sid FROM l
+)"""
+
+STREAM_LIVE_SESSIONS_SQL = "WITH " + _LIVE_CLEAN_CTE + """
+SELECT user_id, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS n_readings
+FROM s GROUP BY user_id, sid"""
+
+STREAM_LATE_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT *, min(arrived_at) OVER (PARTITION BY user_id, timestamp) AS first_at FROM live_readings
+)
+SELECT user_id, time_bucket(INTERVAL 1 HOUR, arrived_at) AS hour, count(*) AS n_rows,
+  count(*) FILTER (WHERE epoch_us(arrived_at) * 1000 - timestamp > {_LATE}) AS n_too_late,
+  count(*) FILTER (WHERE first_at < arrived_at) AS n_retries,
+  max(CAST(epoch_us(arrived_at) * 1000 - timestamp AS DOUBLE) / 1e9) AS max_delay_s
+FROM r GROUP BY ALL"""
+
+STREAM_LIVE_WINDOW_FEATURES_SQL = "WITH " + _LIVE_CLEAN_CTE + f""",
+b AS (
+  SELECT user_id, sid, min(timestamp) AS st, max(timestamp) AS en FROM s GROUP BY user_id, sid
+), a AS (
+  SELECT s.user_id, s.sid, (s.timestamp - b.st) // {params.WINDOW_NS} AS j,
+    b.st + ((s.timestamp - b.st) // {params.WINDOW_NS}) * {params.WINDOW_NS} AS window_lo,
+    s.timestamp, s.acc_x, s.acc_y, s.acc_z
+  FROM s JOIN b USING (user_id, sid)
+  WHERE (s.timestamp - b.st) // {params.WINDOW_NS} < (b.en - b.st) // {params.WINDOW_NS}
+), st AS (
+  SELECT *, avg(acc_x) OVER w AS m_x, avg(acc_y) OVER w AS m_y, avg(acc_z) OVER w AS m_z,
+    max(acc_y) OVER w AS y_max
+  FROM a WINDOW w AS (PARTITION BY user_id, sid, j)
+)
+SELECT user_id, window_lo, avg(acc_x) AS mean_x, avg(acc_y) AS mean_y, avg(acc_z) AS mean_z,
+  coalesce(var_samp(acc_x), 0.0) AS var_x, coalesce(var_samp(acc_y), 0.0) AS var_y,
+  coalesce(var_samp(acc_z), 0.0) AS var_z,
+  avg(abs(acc_x - m_x)) AS avg_abs_diff_x, avg(abs(acc_y - m_y)) AS avg_abs_diff_y,
+  avg(abs(acc_z - m_z)) AS avg_abs_diff_z,
+  avg(sqrt(acc_x * acc_x + acc_y * acc_y + acc_z * acc_z)) AS resultant,
+  CASE WHEN count(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN 1 END) > 1
+    THEN CAST(max(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN timestamp END)
+            - min(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN timestamp END) AS DOUBLE)
+         / (count(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN 1 END) - 1)
+    ELSE 0.0 END AS avg_peak_interval
+FROM st GROUP BY user_id, sid, j, window_lo"""
