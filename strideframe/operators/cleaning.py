@@ -5,14 +5,16 @@ exactly. The current version of a key is the row with the greatest
 ``loaded_at``; among rows landed at the same instant the one whose
 ``(acc_x, acc_y, acc_z)`` sorts last, null lowest and NaN above every number.
 
-Exact copies are first removed by a hash aggregate with map-side combining, so
-a reloaded upload repeated many times shrinks before any shuffle. The version
-choice then runs as a window over groups that are already co-located.
+The choice is a ``max`` over a struct whose field order is the precedence
+(Spark orders struct fields with null lowest and NaN above every number). It
+is an aggregate, so every map task first keeps one version per key and a
+reload repeated many times, with or without new ``loaded_at`` values, shrinks
+before the shuffle instead of piling into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import params
@@ -28,15 +30,11 @@ CHUNK = "_chunk"
 REJECT_REASONS = ("null_activity", "unknown_activity", "null_axis", "nan_axis", "infinite_axis")
 
 
-def _newest_first() -> list[Column]:
-    """Sort order putting the current version of a key first."""
-    return [F.col("loaded_at").desc_nulls_last()] + [F.col(a).desc_nulls_last() for a in AXES]
-
-
-def _latest(df: DataFrame, partition_cols) -> DataFrame:
-    """Keep the current version of every key; ``partition_cols`` must contain the key."""
-    w = Window.partitionBy(*partition_cols).orderBy(*_newest_first())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def latest_by(df: DataFrame, key_cols, order_cols, payload_cols=()) -> DataFrame:
+    """One row per key: the greatest ``order_cols`` tuple, with ``payload_cols`` of that row."""
+    fields = list(order_cols) + [c for c in payload_cols if c not in order_cols]
+    best = df.groupBy(*key_cols).agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_v"))
+    return best.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in fields])
 
 
 def upsert_readings(readings: DataFrame) -> DataFrame:
@@ -46,8 +44,7 @@ def upsert_readings(readings: DataFrame) -> DataFrame:
     row is kept. Applying it twice gives the same result.
     """
     cols = list(READING_COLUMNS) + ["loaded_at"]
-    distinct = readings.select(*cols).dropDuplicates()
-    return _latest(distinct, KEY).select(*cols)
+    return latest_by(readings, KEY, ["loaded_at", *AXES]).select(*cols)
 
 
 def reject_reason(activity: Column | None = None) -> Column:
@@ -82,17 +79,15 @@ def is_clean(activity: Column | None = None) -> Column:
 def current_versions_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
     """Current version of every key, hash-partitioned by series and time chunk.
 
-    The result keeps ``loaded_at`` and a ``_chunk`` column. Partitioning by
-    ``(user_id, activity, _chunk)`` both satisfies the key grouping and is the
-    layout the session operators need, so one exchange serves both. A chunk
-    holds a bounded stretch of one series, so a very large series is spread
-    over many tasks.
+    The result keeps ``loaded_at`` and a ``_chunk`` column and is laid out by
+    ``(user_id, activity, _chunk)``, the layout the session operators need. A
+    chunk holds a bounded stretch of one series (keys are unique by now), so a
+    very large series is spread over many tasks.
     """
     cols = list(READING_COLUMNS) + ["loaded_at"]
-    distinct = readings.select(*cols).dropDuplicates()
-    chunked = distinct.withColumn(CHUNK, floor_div(F.col("timestamp"), chunk_ns))
-    chunked = chunked.repartition(*SERIES, CHUNK)
-    return _latest(chunked, (*SERIES, CHUNK, "timestamp"))
+    current = latest_by(readings, KEY, ["loaded_at", *AXES]).select(*cols)
+    chunked = current.withColumn(CHUNK, floor_div(F.col("timestamp"), chunk_ns))
+    return chunked.repartition(*SERIES, CHUNK)
 
 
 def clean_readings_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:

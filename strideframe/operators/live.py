@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from .. import params
 from ..functions.values import AXES, floor_div, is_finite, timestamp_to_epoch_ns
-from .cleaning import CHUNK
+from .cleaning import CHUNK, latest_by
 
 LIVE_SERIES = ("user_id",)
 LIVE_COLUMNS = ("user_id", "timestamp", "acc_x", "acc_y", "acc_z", "arrived_at")
 
 
-def _earliest_first():
-    return [F.col("arrived_at").asc_nulls_last()] + [F.col(a).desc_nulls_last() for a in AXES]
-
-
-def first_deliveries_chunked(live: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+def first_deliveries(live: DataFrame) -> DataFrame:
     """One row per ``(user_id, timestamp)``: the earliest delivery (ties: axes sorting last).
 
-    Retried deliveries that are exact copies are collapsed by a hash aggregate
-    first; the result is partitioned by subject and time chunk.
+    An aggregate over ``(-arrival, axes)``, so retries combine map-side.
     """
-    distinct = live.select(*LIVE_COLUMNS).dropDuplicates()
-    d = distinct.withColumn(CHUNK, floor_div(F.col("timestamp"), chunk_ns)).repartition("user_id", CHUNK)
-    w = Window.partitionBy("user_id", CHUNK, "timestamp").orderBy(*_earliest_first())
-    return d.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    d = live.select(*LIVE_COLUMNS).withColumn("_neg_arrival", -F.unix_micros(F.col("arrived_at")))
+    best = latest_by(d, ["user_id", "timestamp"], ["_neg_arrival", *AXES, "arrived_at"])
+    return best.select(*LIVE_COLUMNS)
+
+
+def first_deliveries_chunked(live: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """First deliveries laid out by subject and time chunk for the session operators."""
+    d = first_deliveries(live).withColumn(CHUNK, floor_div(F.col("timestamp"), chunk_ns))
+    return d.repartition("user_id", CHUNK)
 
 
 def clean_live_chunked(live: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:

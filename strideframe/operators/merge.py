@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import AXES
 from ..sources.tables import READING_COLUMNS
-from .cleaning import KEY
+from .cleaning import KEY, latest_by
 
 OPS = ("upsert", "delete")
 
@@ -26,13 +26,13 @@ def rejected_changes(updates: DataFrame) -> DataFrame:
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
-    """The winning change per reading key: latest ``loaded_at``, then batch, then axes."""
+    """The winning change per reading key: latest ``loaded_at``, then batch, then axes.
+
+    An aggregate (max over an ordered struct), so repeated changes of one key
+    combine map-side.
+    """
     valid = updates.withColumn("op", normalized_op()).filter(F.col("op").isin(*OPS))
-    order = [F.col("loaded_at").desc_nulls_last(), F.col("batch_id").desc_nulls_last()] + [
-        F.col(a).desc_nulls_last() for a in AXES
-    ]
-    w = Window.partitionBy(*KEY).orderBy(*order)
-    return valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return latest_by(valid, KEY, ["loaded_at", "batch_id", *AXES, "op"])
 
 
 def apply_changes(base: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ combining, so a row copied many times costs one row after the first shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import folded_label, is_known_activity
@@ -21,19 +21,23 @@ def duplicate_key_report(readings: DataFrame) -> DataFrame:
 
     ``n_versions`` counts distinct ``(axes, loaded_at)``; ``conflicting`` is true
     for two or more distinct axis triples; ``same_instant`` when the greatest
-    ``loaded_at`` of the key is held by two or more distinct triples.
+    ``loaded_at`` of the key is held by two or more distinct triples. Only
+    aggregates are used, so a key with very many rows is combined map-side.
     """
     versions = readings.groupBy(*KEY, *AXES, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-    key_max = F.max("loaded_at").over(Window.partitionBy(*KEY))
-    v = versions.withColumn("_kmax", key_max)
     triple = F.struct(*[F.col(a) for a in AXES])
-    out = v.groupBy(*KEY).agg(
+    per_key = versions.groupBy(*KEY).agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
         F.countDistinct(triple).alias("_n_triples"),
-        F.countDistinct(F.when(F.col("loaded_at") == F.col("_kmax"), triple)).alias("_n_top"),
-    )
-    return out.filter(F.col("n_rows") >= 2).select(
+    ).filter(F.col("n_rows") >= 2)
+    per_time = versions.groupBy(*KEY, "loaded_at").agg(F.count(F.lit(1)).alias("_trips"))
+    top = per_time.groupBy(*KEY).agg(F.max_by("_trips", "loaded_at").alias("_n_top"))
+    top = top.select(*[F.col(k).alias(f"_t_{k}") for k in KEY], "_n_top")
+    # Null activity is a key value of its own, so the keys are matched null-safely.
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in KEY]
+    out = per_key.join(top, cond, "inner")
+    return out.select(
         *KEY,
         "n_rows",
         "n_versions",

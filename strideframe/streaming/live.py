@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import params
@@ -30,7 +30,7 @@ from ..functions.values import AXES, floor_div, is_finite, timestamp_to_epoch_ns
 from ..operators import features as feat
 from ..operators import models
 from ..operators import segment as seg_ops
-from ..operators.live import too_late
+from ..operators.live import first_deliveries, too_late
 from ..sources.tables import FEATURE_COLUMNS
 from .sinks import read_batches, write_batch
 
@@ -93,10 +93,7 @@ def _delay_stats(b: DataFrame, batch_id: int, cfg: LiveConfig, days: list[int])
 def _dedupe(b: DataFrame, batch_id: int, cfg: LiveConfig, days: list[int]) -> None:
     spark = b.sparkSession
     key = ["user_id", "timestamp"]
-    in_time = b.filter(~too_late(cfg.late_ns))
-    order = [F.col("arrived_at").asc()] + [F.col(a).desc_nulls_last() for a in AXES]
-    best = in_time.withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    best = best.filter(F.col("_rn") == 1).drop("_rn")
+    best = first_deliveries(b.filter(~too_late(cfg.late_ns)))
     prior = read_batches(spark, cfg.path("dedup"), LIVE_SCHEMA + ", batch long, day long", before=batch_id)
     if prior is not None:
         best = best.join(_in_days(prior, days).select(*key), key, "left_anti")
