@@ -87,6 +87,9 @@ def current_versions_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_N
     cols = list(READING_COLUMNS) + ["loaded_at"]
     current = latest_by(readings, KEY, ["loaded_at", *AXES]).select(*cols)
     chunked = current.withColumn(CHUNK, floor_div(F.col("timestamp"), chunk_ns))
+    # Stated here so every consumer sees the same filter below the shuffle and
+    # Spark can reuse it (joins on the chunk would otherwise infer it on one side).
+    chunked = chunked.filter(F.col(CHUNK).isNotNull() & F.col("user_id").isNotNull())
     return chunked.repartition(*SERIES, CHUNK)
 
 
