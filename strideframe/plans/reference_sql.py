@@ -425,3 +425,12 @@ SELECT user_id, window_lo, avg(acc_x) AS mean_x, avg(acc_y) AS mean_y, avg(acc_z
          / (count(CASE WHEN trunc(acc_y) > {params.PEAK_RATIO} * y_max THEN 1 END) - 1)
     ELSE 0.0 END AS avg_peak_interval
 FROM st GROUP BY user_id, sid, j, window_lo"""
+
+# The start-anchored feature table computed over the merged readings instead of the stored ones.
+_CLEAN_HEAD = "dedup AS (\n  SELECT DISTINCT user_id, activity, timestamp, acc_x, acc_y, acc_z, loaded_at FROM readings\n)"
+INCREMENTAL_FEATURE_REFRESH_SQL = WINDOW_FEATURES_START_SQL.replace(
+    "WITH \n" + _CLEAN_HEAD,
+    "WITH merged_src AS (" + MERGE_READING_UPDATES_SQL + "),\n"
+    + _CLEAN_HEAD.replace("FROM readings", "FROM merged_src"),
+)
+assert "merged_src" in INCREMENTAL_FEATURE_REFRESH_SQL
