@@ -115,20 +115,33 @@ def _advance_sessions(spark: SparkSession, batch_id: int, cfg: LiveConfig, new_u
     """Re-segment the open tails of active subjects and emit what became final."""
     _, last_batch = _latest_progress(spark, cfg, batch_id)
     pending = None
+    # Every subject's rows after its last final session are in the previous
+    # step's open tails or in this batch, so nothing earlier needs reading.
+    bounds = []
     if last_batch is not None:
         pend = read_batches(spark, cfg.path("pending"), "user_id long, batch long")
         if pend is not None:
             pending = pend.filter(F.col("batch") == F.lit(last_batch)).select("user_id")
+        tails = read_batches(spark, cfg.path("tails"), "user_id long, start_ts long, end_ts long, "
+                             "n_readings long, batch long")
+        if tails is not None:
+            bounds.append(tails.filter(F.col("batch") == F.lit(last_batch)).agg(F.min("start_ts")).first()[0])
+    if new_users is not None:
+        bounds.append(new_users.agg(F.min("_first_ts")).first()[0])
+        new_users = new_users.select("user_id")
+    bounds = [b for b in bounds if b is not None]
     users = new_users
     if pending is not None:
         users = pending if users is None else users.unionByName(pending).distinct()
-    if users is None:
+    if users is None or not bounds:
         return
+    lower = min(bounds)
     finals = read_batches(spark, cfg.path("final_sessions"),
                           "user_id long, start_ts long, end_ts long, n_readings long, batch long", before=batch_id)
     dedup = read_batches(spark, cfg.path("dedup"), LIVE_SCHEMA + ", batch long, day long", before=batch_id + 1)
     if dedup is None:
         return
+    dedup = dedup.filter((F.col("day") >= F.lit(lower // DAY_NS)) & (F.col("timestamp") >= F.lit(lower)))
     clean = dedup.filter(is_finite(F.col("acc_x")) & is_finite(F.col("acc_y")) & is_finite(F.col("acc_z")))
     active = users.select("user_id").distinct()
     if finals is not None:
@@ -191,7 +204,7 @@ def _live_batch(cfg: LiveConfig):
                 new = read_batches(spark, cfg.path("dedup"), LIVE_SCHEMA + ", batch long, day long")
                 new_users = new.filter(F.col("batch") == F.lit(batch_id)).filter(
                     is_finite(F.col("acc_x")) & is_finite(F.col("acc_y")) & is_finite(F.col("acc_z"))
-                ).select("user_id").distinct()
+                ).groupBy("user_id").agg(F.min("timestamp").alias("_first_ts"))
                 _advance_sessions(spark, batch_id, cfg, new_users, max_arr - cfg.late_ns)
                 write_batch(spark.createDataFrame([(max_arr,)], "max_arrived_ns long"), cfg.path("progress"),
                             batch_id)
