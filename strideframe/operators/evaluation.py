@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +65,25 @@ def error_by_group(scored: DataFrame, group_col: str = "user_id") -> DataFrame:
     ).withColumn("error", F.col("n_wrong") / F.col("n_test"))
 
 
+def _binomial_draws(n: int, share: float, seed: int):
+    """A pandas UDF drawing, per resample id, the wrong count of n draws with replacement."""
+
+    @F.pandas_udf("long")
+    def draw(b: pd.Series) -> pd.Series:
+        return pd.Series([int(np.random.default_rng([seed, int(i)]).binomial(n, share)) for i in b])
+
+    return draw
+
+
 def bootstrap_error_interval(scored: DataFrame, resamples: int = 200, seed: int = params.SPLIT_SEED,
                              level: float = 0.95) -> DataFrame:
     """Percentile interval of the test error over ``resamples`` draws of n rows with replacement.
 
-    A draw of one row with replacement is wrong with probability
-    n_wrong / n, so each of the n draws of a resample is one seeded uniform
-    number compared with that share. Spark generates all n times B draws as
-    one evenly partitioned range and aggregates them per resample; only the
-    two counts n and n_wrong come back to the driver.
+    A resample's error depends only on how many of its n draws hit a wrong
+    row, and that count follows Binomial(n, n_wrong / n) exactly. So the rows
+    are counted once by a distributed aggregate, and each resample's count is
+    drawn from its own seeded generator inside a pandas UDF over
+    ``spark.range(resamples)``; the percentiles are an exact Spark aggregate.
     """
     spark: SparkSession = scored.sparkSession
     n, wrong = scored.agg(F.count(F.lit(1)), F.coalesce(F.sum(_wrong()), F.lit(0))).first()
@@ -79,13 +91,10 @@ def bootstrap_error_interval(scored: DataFrame, resamples: int = 200, seed: int
     if n == 0:
         return spark.createDataFrame([(None, None, None, resamples)], schema)
     share = wrong / n
-    draws = spark.range(0, resamples * n).select(
-        F.floor(F.col("id") / F.lit(n)).alias("b"), F.pmod(F.col("id"), F.lit(n)).alias("d")
+    draws = spark.range(0, resamples).select(
+        (_binomial_draws(n, share, seed)(F.col("id")).cast("double") / F.lit(float(n))).alias("err")
     )
-    bits = 1 << 52
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("b"), F.col("d")), F.lit(bits)).cast("double") / F.lit(float(bits))
-    per_b = draws.groupBy("b").agg(F.avg((u < F.lit(share)).cast("double")).alias("err"))
     tail = (1.0 - level) / 2.0
-    return per_b.agg(
+    return draws.agg(
         F.percentile("err", tail).alias("lo"), F.percentile("err", 1.0 - tail).alias("hi")
     ).select(F.lit(share).cast("double").alias("error"), "lo", "hi", F.lit(resamples).cast("int").alias("B"))

@@ -42,10 +42,18 @@ def apply_changes(base: DataFrame, updates: DataFrame) -> DataFrame:
     stored row's: an upsert replaces or inserts the row with the change's axes
     and ``loaded_at``, a delete removes the key. Otherwise the stored row stays.
     Re-applying the same changes gives the same table.
+
+    Only stored rows whose key has a change take part in the merge join; all
+    other rows pass through an anti-join with the changed keys, which Spark
+    can broadcast when the changes are small, so the stored table is not
+    shuffled for a small correction batch.
     """
     cols = list(READING_COLUMNS) + ["loaded_at"]
-    b = base.select(*cols, F.lit(True).alias("_has_base"))
-    c = latest_changes(updates).select(
+    latest = latest_changes(updates)
+    keys = latest.select(*KEY)
+    untouched = base.select(*cols).join(keys, list(KEY), "left_anti")
+    b = base.select(*cols).join(keys, list(KEY), "left_semi").withColumn("_has_base", F.lit(True))
+    c = latest.select(
         *KEY, "op", *[F.col(a).alias(f"_c_{a}") for a in AXES], F.col("loaded_at").alias("_c_loaded_at")
     )
     j = b.join(c, list(KEY), "full_outer")
@@ -59,7 +67,7 @@ def apply_changes(base: DataFrame, updates: DataFrame) -> DataFrame:
         *[F.when(F.col("_applies"), F.col(f"_c_{a}")).otherwise(F.col(a)).alias(a) for a in AXES],
         F.when(F.col("_applies"), F.col("_c_loaded_at")).otherwise(F.col("loaded_at")).alias("loaded_at"),
     )
-    return out.select(*cols)
+    return untouched.unionByName(out.select(*cols))
 
 
 def touched_series(updates: DataFrame) -> DataFrame:

@@ -125,3 +125,16 @@ def test_error_metrics(spark):
     assert by_user == {1: (2, 1, 0.5), 2: (2, 1, 0.5)}
     b = evaluation.bootstrap_error_interval(scored, 200, 3).first()
     assert b.B == 200 and 0.0 <= b.lo <= b.hi <= 1.0 and b.error == 0.5
+
+
+def test_bootstrap_matches_row_resampling(spark):
+    import numpy as np
+
+    wrong = [1] * 100 + [0] * 300
+    scored = spark.createDataFrame([(float(w), 0.0) for w in wrong], "label double, prediction double")
+    b = evaluation.bootstrap_error_interval(scored, 400, 9).first()
+    rng = np.random.default_rng(1)
+    errs = [rng.choice(wrong, size=len(wrong), replace=True).mean() for _ in range(4000)]
+    lo, hi = np.percentile(errs, [2.5, 97.5])
+    assert b.error == 0.25
+    assert abs(b.lo - lo) < 0.012 and abs(b.hi - hi) < 0.012
