@@ -94,9 +94,18 @@ def current_versions_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_N
 
 
 def clean_readings_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """Clean readings with the internal ``_chunk`` column, partitioned by series and chunk."""
-    cur = current_versions_chunked(readings, chunk_ns)
-    return cur.filter(is_clean()).select(*READING_COLUMNS, CHUNK)
+    """Clean readings with the internal ``_chunk`` column, partitioned by series and chunk.
+
+    The activity is part of the key, so every version of a key has the same
+    label and the label test can run before the version choice, where Spark
+    pushes it into the scan. The axis test needs the chosen version.
+    """
+    known = readings.filter(F.col("activity").isin(*ACTIVITIES))
+    cur = current_versions_chunked(known, chunk_ns)
+    finite = F.lit(True)
+    for a in AXES:
+        finite = finite & is_finite(F.col(a))
+    return cur.filter(finite).select(*READING_COLUMNS, CHUNK)
 
 
 def validate_readings(readings: DataFrame) -> DataFrame:
