@@ -46,12 +46,13 @@ def _ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def refresh_features(readings: DataFrame, updates: DataFrame, state_dir: str, one_batch_per_step: bool = True,
+def refresh_features(readings: DataFrame, updates: DataFrame, state_dir: str, one_batch_per_step: bool = False,
                      max_steps: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply pending correction batches in ``loaded_at`` order; return (features, merged readings).
 
-    ``max_steps`` stops early (as an interrupted run would); calling again
-    resumes from the ledger.
+    By default all pending batches form one step; ``one_batch_per_step``
+    applies them one at a time. ``max_steps`` stops early (as an interrupted
+    run would); calling again resumes from the ledger.
     """
     spark = readings.sparkSession
     _ensure_initial_state(readings, state_dir)

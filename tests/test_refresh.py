@@ -16,8 +16,8 @@ def test_refresh_is_order_and_restart_independent(spark, data_root, tmp_path):
     updates = spark.read.parquet(f"{folder}/reading_updates.parquet")
     stepwise, merged = refresh_features(readings, updates, str(tmp_path / "a"), one_batch_per_step=True)
     at_once, _ = refresh_features(readings, updates, str(tmp_path / "b"), one_batch_per_step=False)
-    refresh_features(readings, updates, str(tmp_path / "c"), max_steps=1)
-    resumed, _ = refresh_features(readings, updates, str(tmp_path / "c"))
+    refresh_features(readings, updates, str(tmp_path / "c"), one_batch_per_step=True, max_steps=1)
+    resumed, _ = refresh_features(readings, updates, str(tmp_path / "c"), one_batch_per_step=True)
     again, _ = refresh_features(readings, updates, str(tmp_path / "c"))
     full = compute_feature_table(merged, ("start",)).drop("anchor")
     assert rows(stepwise) == rows(at_once) == rows(resumed) == rows(again) == rows(full)
