@@ -31,37 +31,40 @@ def _magnitude() -> Column:
 
 
 def peak_flag(ratio: float = params.PEAK_RATIO, truncate: bool = True,
-              y_max: Column | None = None) -> Column:
-    """True when y (truncated toward zero by default) is above ``ratio`` times the window's max y."""
+              y_max: Column | None = None, axis: str = "acc_y") -> Column:
+    """True when the axis value (truncated toward zero by default) is above ``ratio`` times its window max.
+
+    The peak axis is y unless another is named.
+    """
     y_max = F.col("_y_max") if y_max is None else y_max
-    y = F.col("acc_y")
+    y = F.col(axis)
     lhs = trunc_to_long(y) if truncate else y
     return lhs > F.lit(ratio) * y_max
 
 
-def with_window_stats(assigned: DataFrame, group_cols) -> DataFrame:
-    """Add the window means of the axes and the window's largest y to every reading."""
+def with_window_stats(assigned: DataFrame, group_cols, peak_axis: str = "acc_y") -> DataFrame:
+    """Add the window means of the axes and the window's largest peak-axis value to every reading."""
     w = Window.partitionBy(*group_cols)
     return (
         assigned.withColumn("_m_x", F.avg("acc_x").over(w))
         .withColumn("_m_y", F.avg("acc_y").over(w))
         .withColumn("_m_z", F.avg("acc_z").over(w))
-        .withColumn("_y_max", F.max("acc_y").over(w))
+        .withColumn("_y_max", F.max(peak_axis).over(w))
     )
 
 
 def detect_peaks(assigned: DataFrame, group_cols=WINDOW_KEY, ratio: float = params.PEAK_RATIO,
-                 truncate: bool = True) -> DataFrame:
-    """Readings of each window whose truncated y exceeds ``ratio`` times the window's max y."""
+                 truncate: bool = True, axis: str = "acc_y") -> DataFrame:
+    """Readings of each window whose truncated axis value exceeds ``ratio`` times the window's max."""
     group_cols = list(group_cols)
-    d = assigned.select(*group_cols, "timestamp", "acc_y").withColumn(
-        "_y_max", F.max("acc_y").over(Window.partitionBy(*group_cols))
+    d = assigned.select(*group_cols, "timestamp", axis).withColumn(
+        "_y_max", F.max(axis).over(Window.partitionBy(*group_cols))
     )
-    return d.filter(peak_flag(ratio, truncate)).select(*group_cols, "timestamp", "acc_y")
+    return d.filter(peak_flag(ratio, truncate, axis=axis)).select(*group_cols, "timestamp", axis)
 
 
 def window_features(assigned: DataFrame, group_cols=WINDOW_KEY, ratio: float = params.PEAK_RATIO,
-                    truncate: bool = True, extra_keys=("window_lo",)) -> DataFrame:
+                    truncate: bool = True, extra_keys=("window_lo",), peak_axis: str = "acc_y") -> DataFrame:
     """One row per non-empty window with the eleven features and ``n_peaks``.
 
     ``assigned`` holds ``timestamp`` and the three axes per (window, reading).
@@ -70,8 +73,8 @@ def window_features(assigned: DataFrame, group_cols=WINDOW_KEY, ratio: float = p
     fewer than two peaks.
     """
     group_cols = list(group_cols)
-    d = with_window_stats(assigned, group_cols)
-    peak_ts = F.when(peak_flag(ratio, truncate), F.col("timestamp"))
+    d = with_window_stats(assigned, group_cols, peak_axis)
+    peak_ts = F.when(peak_flag(ratio, truncate, axis=peak_axis), F.col("timestamp"))
     aggs = [
         F.avg("acc_x").alias("mean_x"),
         F.avg("acc_y").alias("mean_y"),

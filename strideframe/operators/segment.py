@@ -183,13 +183,15 @@ def sessions_from_segmented(seg: DataFrame, window: int = params.WINDOW_NS, seri
 
 
 def session_intervals(clean: DataFrame, gap: int = params.GAP_NS, window: int = params.WINDOW_NS,
-                      series=SERIES, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+                      series=SERIES, chunk_ns: int = params.CHUNK_NS, drop_empty: bool = False) -> DataFrame:
     """Each session's start, end, number of whole windows and number of readings.
 
     A series without gaps gives one row and one with g gaps g + 1 rows; sessions
-    shorter than a window have ``n_windows`` 0.
+    shorter than a window have ``n_windows`` 0 and are left out with
+    ``drop_empty``. Features are the same either way.
     """
-    return sessions_from_segmented(segment(clean, series, gap, chunk_ns), window, series)
+    out = sessions_from_segmented(segment(clean, series, gap, chunk_ns), window, series)
+    return out.filter(F.col("n_windows") > 0) if drop_empty else out
 
 
 def end_windows(sessions: DataFrame, window: int = params.WINDOW_NS, series=SERIES) -> DataFrame:

@@ -45,10 +45,15 @@ def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples
 def compute_feature_table(readings: DataFrame, anchors=("end", "start"),
                           min_samples: int = params.MIN_SAMPLES, gap: int = params.GAP_NS,
                           window: int = params.WINDOW_NS, ratio: float = params.PEAK_RATIO,
-                          chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """One labelled row of eleven features per non-empty window of every trainable series."""
+                          chunk_ns: int = params.CHUNK_NS, truncate: bool = True,
+                          peak_axis: str = "acc_y") -> DataFrame:
+    """One labelled row of eleven features per non-empty window of every trainable series.
+
+    ``truncate`` and ``peak_axis`` keep the original peak rule by default
+    (truncated y); ``truncate=False`` compares unrounded values.
+    """
     a = assigned_readings(readings, anchors, min_samples, gap, window, chunk_ns)
-    f = feat.window_features(a, KEY, ratio)
+    f = feat.window_features(a, KEY, ratio, truncate, peak_axis=peak_axis)
     return feat.labelled(f).select(*KEY, "window_lo", *FEATURE_COLUMNS, "label")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from ..workspace import new_dir, path_exists
 
 
 def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str, ledger_path: str) -> DataFrame:
-    """Parse upload lines, append accepted rows to a readings table, quarantine the rest.
+    """Parse upload lines, add accepted rows to a readings table, quarantine the rest.
 
     Files already listed in the ledger at ``ledger_path`` are skipped, so a
-    rerun ingests nothing twice. The readings table is partitioned by activity
-    and keeps ``file_name`` and ``line_no``. Returns the rows accepted in this run.
+    rerun ingests nothing twice. The readings table is partitioned by run and
+    activity (the label is also kept as a column, so any text round-trips) and
+    keeps ``file_name`` and ``line_no``. Returns the rows accepted in this run.
     """
     spark = lines.sparkSession
     if path_exists(spark, ledger_path):
@@ -23,12 +26,19 @@ def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str, led
         lines = lines.join(done, "file_name", "left_anti")
     classified = landing.classify_lines(lines).persist()
     try:
+        files = classified.select("file_name").distinct()
+        # A run writes below a folder named after the files it ingests and records
+        # them in the ledger last, so a run that died half way is redone in place.
+        digest = files.agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")), F.count(F.lit(1))).first()
+        run = hashlib.sha1(f"{digest[0]}-{digest[1]}".encode()).hexdigest()[:16]
         accepted = classified.filter(F.col("status") == "accepted").select(*landing.INGEST_COLUMNS)
-        accepted.write.mode("append").partitionBy("activity").parquet(readings_path)
+        accepted.withColumn("activity_part", F.col("activity")).write.mode("overwrite").partitionBy(
+            "activity_part"
+        ).parquet(f"{readings_path}/run={run}")
         classified.filter(F.col("status") == "rejected").select(
             "file_name", "line_no", "line", "reason"
-        ).write.mode("append").parquet(quarantine_path)
-        classified.select("file_name").distinct().write.mode("append").parquet(ledger_path)
+        ).write.mode("overwrite").parquet(f"{quarantine_path}/run={run}")
+        files.write.mode("append").parquet(ledger_path)
     finally:
         classified.unpersist()
     return landing.parse_landing_lines(lines)
