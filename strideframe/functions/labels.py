@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Class code of each activity label, as used by the original training job.
+# Fixed class code of each activity label.
 ACTIVITY_CODES = {
     "Walking": 0.0,
     "Jogging": 1.0,
@@ -15,7 +15,7 @@ ACTIVITY_CODES = {
     "Downstairs": 5.0,
 }
 
-# The six known labels, in the order the original job lists them.
+# The six known activity labels.
 ACTIVITIES = ("Walking", "Jogging", "Upstairs", "Downstairs", "Sitting", "Standing")
 
 

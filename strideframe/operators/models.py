@@ -1,4 +1,4 @@
-"""Decision-tree and random-forest pipelines with the original job's settings."""
+"""Decision-tree and random-forest pipelines with the method's standard settings."""
 
 from __future__ import annotations
 

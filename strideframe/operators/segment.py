@@ -3,8 +3,9 @@
 A series is one ``(user_id, activity)``; live data uses ``user_id`` alone. A
 session is a stretch of a series in time order whose consecutive readings are
 at most ``gap`` nanoseconds apart. Sessions are cut into windows of ``window``
-nanoseconds, anchored either at the session start (tiling the session) or, as
-the original training job does, at the session end.
+nanoseconds, anchored either at the session start (tiling the session) or at
+the session end (the classic end-anchored layout, whose windows can reach
+into later sessions).
 
 Scale design: a window function partitioned by the series key would sort a
 whole series in one task, and one subject may hold a large share of all

@@ -1,7 +1,7 @@
 """Default parameters of the activity-recognition jobs.
 
-The numeric defaults are those of the original training job; callers can
-override every one of them.
+The defaults are the standard settings of the activity-recognition method;
+callers can override every one of them.
 """
 
 # A series is used for training when it holds strictly more readings than this.
@@ -15,7 +15,7 @@ PEAK_RATIO = 0.9
 # Share of labelled windows used for training.
 TRAIN_FRACTION = 0.6
 
-# Model settings of the original job.
+# Model settings: gini trees of depth 9 with 32 bins; forests of 10 trees.
 NUM_CLASSES = 6
 TREE_IMPURITY = "gini"
 TREE_MAX_DEPTH = 9

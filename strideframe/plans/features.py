@@ -49,7 +49,7 @@ def compute_feature_table(readings: DataFrame, anchors=("end", "start"),
                           peak_axis: str = "acc_y") -> DataFrame:
     """One labelled row of eleven features per non-empty window of every trainable series.
 
-    ``truncate`` and ``peak_axis`` keep the original peak rule by default
+    ``truncate`` and ``peak_axis`` keep the standard peak rule by default
     (truncated y); ``truncate=False`` compares unrounded values.
     """
     a = assigned_readings(readings, anchors, min_samples, gap, window, chunk_ns)
@@ -147,7 +147,7 @@ def window_features_start(spark: SparkSession, tables_dir: str, out_path: str |
 
 def window_features_end(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                         overwrite: bool = False) -> DataFrame:
-    """Feature job with windows anchored at each session's end, as the original job cuts them."""
+    """Feature job with end-anchored windows: j spans (end + (j-1)W, end + jW) over the whole series."""
     base = out_path or new_dir(spark, "features-end")
     return write_feature_job(table(spark, tables_dir, "readings"), base, "end",
                              base.rstrip("/") + "_rejected", overwrite)

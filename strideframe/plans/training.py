@@ -134,7 +134,7 @@ def recognize_activity_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def recognize_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original training job on the readings, windows anchored at session ends."""
+    """The classic training job on the readings: end-anchored windows, 60/40 split, tree and forest."""
     return recognize_activity_job(spark, tables_dir)
 
 

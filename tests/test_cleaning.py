@@ -21,6 +21,9 @@ def as_map(frame):
     return {(r.user_id, r.activity, r.timestamp): r for r in frame.collect()}
 
 
+# Rows in these tests are made up, with deliberate duplicates, NaN and bad labels.
+
+
 def test_latest_version_wins_and_ties_prefer_larger_axes(spark):
     rows = [
         (1, "Walking", 5, 1.0, 1.0, 1.0, T1),

@@ -12,6 +12,7 @@ def lines(spark, rows):
     return spark.createDataFrame(rows, "file_name string, line_no long, line string")
 
 
+# The upload lines below are made up for the test; many are deliberately malformed.
 @pytest.mark.parametrize(
     "line, expected",
     [

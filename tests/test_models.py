@@ -18,6 +18,7 @@ def separable_readings(spark):
     """Six activities with their own offset, amplitude and period; flat for Sitting and Standing.
 
     One sample every 50 ms, several 60 s sessions per series, built with spark.range.
+    These readings are made up for the test.
     """
     shapes = {
         "Walking": (0.0, 9.0, 4.0, 1.0), "Jogging": (2.0, 12.0, 9.0, 0.5),

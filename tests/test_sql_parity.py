@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from strideframe.plans import features, ingest, readings, reference_sql as R, windows
+from strideframe.plans import features, ingest, readings, plain_sql as R, windows
 
 CASES = [
     (readings.scan_readings, R.SCAN_READINGS_SQL),
