@@ -250,3 +250,20 @@ def export_feature_archive(spark: SparkSession, tables_dir: str, out_path: str |
     write_feature_csv(start_features(spark, tables_dir), path, overwrite)
     return read_feature_csv(spark, path)
 
+
+
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the eleven features over the training windows.
+
+    Highly correlated pairs carry the same information to the classifiers;
+    the whole matrix is one aggregate (55 ``corr`` values) over all windows.
+    """
+    f = start_features(spark, tables_dir)
+    pairs = [(a, b) for i, a in enumerate(FEATURE_COLUMNS) for b in FEATURE_COLUMNS[i + 1:]]
+    row = f.agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        *[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs],
+    )
+    stack = ", ".join(f"'{a}', '{b}', `{a}__{b}`" for a, b in pairs)
+    return row.selectExpr("n_windows", f"stack({len(pairs)}, {stack}) as (feature_a, feature_b, correlation)") \
+        .select("feature_a", "feature_b", "correlation", "n_windows")

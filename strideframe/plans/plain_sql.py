@@ -393,7 +393,7 @@ STREAM_LATE_ARRIVALS_SQL = f"""
 WITH r AS (
   SELECT *, min(arrived_at) OVER (PARTITION BY user_id, timestamp) AS first_at FROM live_readings
 )
-SELECT user_id, time_bucket(INTERVAL 1 HOUR, arrived_at) AS hour, count(*) AS n_rows,
+SELECT user_id, to_timestamp((epoch_us(arrived_at) // 3600000000) * 3600) AS hour, count(*) AS n_rows,
   count(*) FILTER (WHERE epoch_us(arrived_at) * 1000 - timestamp > {_LATE}) AS n_too_late,
   count(*) FILTER (WHERE first_at < arrived_at) AS n_retries,
   max(CAST(epoch_us(arrived_at) * 1000 - timestamp AS DOUBLE) / 1e9) AS max_delay_s
@@ -434,3 +434,18 @@ INCREMENTAL_FEATURE_REFRESH_SQL = WINDOW_FEATURES_START_SQL.replace(
     + _CLEAN_HEAD.replace("FROM readings", "FROM merged_src"),
 )
 assert "merged_src" in INCREMENTAL_FEATURE_REFRESH_SQL
+
+DAILY_ACTIVITY_MINUTES_SQL = "WITH " + SEGMENTS_CTE + """
+SELECT user_id, DATE '1970-01-01' + CAST(start_ts // 86400000000000 AS INTEGER) AS day, activity,
+  count(*) AS n_sessions,
+  sum(CAST(end_ts - start_ts AS DOUBLE) / 6e10) AS minutes
+FROM sessions GROUP BY ALL"""
+
+_PAIRS = [(a, b) for i, a in enumerate(FEATURE_COLUMNS_SQL.split(", "))
+          for b in FEATURE_COLUMNS_SQL.split(", ")[i + 1:]]
+FEATURE_CORRELATION_SQL = f"""
+WITH f AS ({WINDOW_FEATURES_START_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, corr({a}, {b}) AS correlation, count(*) AS n_windows FROM f"
+    for a, b in _PAIRS
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import params
-from ..functions.values import int_div
+from ..functions.values import floor_div, int_div
 from ..operators import segment as seg_ops
 from ..operators.cleaning import SERIES, clean_readings_chunked
 from ..sources.tables import table
@@ -136,3 +136,17 @@ def series_catalog(spark: SparkSession, tables_dir: str, min_samples: int = para
         (F.col("n_readings") > F.lit(min_samples)).alias("kept"),
         ((F.col("last_ts") - F.col("first_ts")).cast("double") / F.lit(1e9)).alias("span_s"),
     )
+
+
+def daily_activity_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded minutes per subject, UTC day and activity, from the session spans.
+
+    A session is counted on the UTC day of its start; its span is end minus
+    start. Sessions of one reading add no time but are counted.
+    """
+    s = session_intervals(spark, tables_dir)
+    day = F.date_from_unix_date(floor_div(F.col("start_ts"), 86_400_000_000_000).cast("int"))
+    return s.groupBy("user_id", day.alias("day"), "activity").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum((F.col("end_ts") - F.col("start_ts")).cast("double") / F.lit(6e10)).alias("minutes"),
+    )
