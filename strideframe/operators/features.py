@@ -20,7 +20,6 @@ from .. import params
 from ..functions.labels import encode_label
 from ..functions.values import trunc_to_long
 from ..sources.tables import FEATURE_COLUMNS
-from .cleaning import SERIES
 
 WINDOW_KEY = ("anchor", "user_id", "activity", "session_id", "window_idx")
 
@@ -106,25 +105,9 @@ def labelled(features: DataFrame) -> DataFrame:
     return features.withColumn("label", encode_label(F.col("activity")))
 
 
-def feature_columns_out(key_cols, with_label: bool = True) -> list[str]:
-    """Column order of a feature table: keys, ``window_lo``, features and label."""
-    cols = list(key_cols) + ["window_lo", *FEATURE_COLUMNS]
-    return cols + (["label"] if with_label else [])
-
-
 def assemble_features(features: DataFrame, key_cols=WINDOW_KEY) -> DataFrame:
     """Key columns, label and the eleven features packed as an ordered array."""
     return features.select(
         *key_cols, "label", F.array(*[F.col(c) for c in FEATURE_COLUMNS]).alias("features")
     )
 
-
-__all__ = [
-    "WINDOW_KEY",
-    "SERIES",
-    "assemble_features",
-    "detect_peaks",
-    "labelled",
-    "window_features",
-    "with_window_stats",
-]
