@@ -48,35 +48,43 @@ def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.rejection_counts(_readings(spark, tables_dir))
 
 
-def merge_updates(readings: DataFrame, updates: DataFrame, out_path: str, ledger_path: str,
-                  rejected_path: str | None = None) -> DataFrame:
-    """Apply correction batches to readings, write the merged table, record applied batches.
-
-    Batches already in the ledger at ``ledger_path`` are skipped, so a rerun
-    applies nothing twice. Rows with an unknown operation are written to
-    ``rejected_path`` when given. Returns the merged table read back.
+def merge_updates(readings: DataFrame, updates: DataFrame, state_dir: str) -> DataFrame:
+    """Apply correction batches to readings; return the merged table written in ``state_dir``.
+
+    ``state_dir`` holds ``base`` (stored readings, one current version per
+    key), ``readings/v=<n>`` (the merged table after each run), rejected
+    changes per run and the ``applied`` ledger of batch ids, written last. A
+    run merges every batch applied so far into ``base``, so the latest change
+    per key wins however batches were split over runs; a rerun with no new
+    batch returns the current table and applies nothing twice.
     """
     spark = readings.sparkSession
+    if not path_exists(spark, f"{state_dir}/base/_SUCCESS"):
+        cleaning.upsert_readings(readings).write.mode("overwrite").parquet(f"{state_dir}/base")
+    base = spark.read.parquet(f"{state_dir}/base")
+    ledger_path = f"{state_dir}/applied"
+    version, pending = 0, updates
+    applied = None
     if path_exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).select("batch_id").distinct()
-        updates = updates.join(done, "batch_id", "left_anti")
-    if rejected_path is not None:
-        merge.rejected_changes(updates).write.mode("append").parquet(rejected_path)
-    base = cleaning.upsert_readings(readings)
-    merged = merge.apply_changes(base, updates)
-    merged.write.mode("errorifexists").parquet(out_path)
-    valid = updates.filter(F.coalesce(merge.normalized_op().isin(*merge.OPS), F.lit(False)))
-    valid.select("batch_id").distinct().write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(out_path)
-
-
-def merge_reading_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+        applied = spark.read.parquet(ledger_path)
+        version = applied.agg(F.max("version")).first()[0] or 0
+        pending = updates.join(applied.select("batch_id"), "batch_id", "left_anti")
+    new_ids = pending.select("batch_id").distinct()
+    if new_ids.count() == 0:
+        return spark.read.parquet(f"{state_dir}/readings/v={version}") if version else base
+    v = version + 1
+    so_far = new_ids if applied is None else applied.select("batch_id").unionByName(new_ids)
+    merge.rejected_changes(pending).write.mode("overwrite").parquet(f"{state_dir}/rejected/v={v}")
+    merged = merge.apply_changes(base, updates.join(so_far, "batch_id", "left_semi"))
+    merged.write.mode("overwrite").parquet(f"{state_dir}/readings/v={v}")
+    new_ids.withColumn("version", F.lit(v)).write.mode("append").parquet(ledger_path)
+    return spark.read.parquet(f"{state_dir}/readings/v={v}")
+
+
+def merge_reading_updates(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the correction batches of ``reading_updates`` into ``readings``; write and return it."""
-    base = out_dir or new_dir(spark, "merged-readings")
-    return merge_updates(
-        _readings(spark, tables_dir), table(spark, tables_dir, "reading_updates"),
-        f"{base}/readings", f"{base}/applied_batches", f"{base}/rejected_changes",
-    )
+    state = state_dir or new_dir(spark, "merged-readings")
+    return merge_updates(_readings(spark, tables_dir), table(spark, tables_dir, "reading_updates"), state)
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,21 @@ def test_current_versions_are_partitioned_for_sessions(spark):
     rows = [(1, "Walking", t, 1.0, 1.0, 1.0, T1) for t in range(10)]
     plan = cleaning.clean_readings_chunked(df(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id" in plan
+
+
+def test_merge_job_reruns_apply_nothing_twice(spark, scratch):
+    from strideframe.plans.readings import merge_updates
+
+    base = df(spark, [(1, "Walking", 1, 1.0, 1.0, 1.0, T1), (1, "Walking", 2, 1.0, 1.0, 1.0, T1)])
+    first = spark.createDataFrame([(1, "upsert", 1, "Walking", 1, 5.0, 5.0, 5.0, T2)], UPD)
+    second = spark.createDataFrame([(2, "delete", 1, "Walking", 2, None, None, None, T2)], UPD)
+    state = f"{scratch}/state"
+    a = sorted(merge_updates(base, first, state).collect())
+    assert [r.acc_x for r in a] == [5.0, 1.0]
+    assert sorted(merge_updates(base, first, state).collect()) == a
+    both = first.unionByName(second)
+    b = sorted(merge_updates(base, both, state).collect())
+    assert [(r.timestamp, r.acc_x) for r in b] == [(1, 5.0)]
+    assert sorted(merge_updates(base, both, state).collect()) == b
+    ledger = spark.read.parquet(f"{state}/applied").collect()
+    assert sorted((r.batch_id, r.version) for r in ledger) == [(1, 1), (2, 2)]
