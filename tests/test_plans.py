@@ -33,3 +33,12 @@ def test_sessions_never_partition_by_series_alone(spark, tables):
 def test_scan_reads_only_needed_columns(spark, tables):
     p = plan_text(windows.series_catalog(spark, tables))
     assert "ReadSchema" in p
+
+
+def test_command_line_lists_every_job():
+    from strideframe.__main__ import jobs
+
+    names = jobs()
+    for job in ("validate_readings", "feature_table", "recognize_activity", "stream_live_sessions",
+                "incremental_feature_refresh", "approx_daily_distinct_readings"):
+        assert job in names
