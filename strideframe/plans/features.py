@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +20,17 @@ KEY = ["anchor", "user_id", "activity", "session_id", "window_idx"]
 SERIES_WINDOW_KEY = ["user_id", "activity", "session_id", "window_idx"]
 
 
-def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples: int | None = None,
-                      gap: int = params.GAP_NS, window: int = params.WINDOW_NS,
-                      chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """Clean readings in their windows, with ``anchor``; optionally only series above ``min_samples``."""
-    clean = clean_readings_chunked(readings, chunk_ns)
-    seg = seg_ops.segment(clean, SERIES, gap, chunk_ns)
+def segmented(readings: DataFrame, min_samples: int | None = None, gap: int = params.GAP_NS,
+              chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Clean readings with their sessions; optionally only series above ``min_samples``."""
+    seg = seg_ops.segment(clean_readings_chunked(readings, chunk_ns), SERIES, gap, chunk_ns)
     if min_samples is not None:
         seg = seg.filter(F.col("series_readings") > F.lit(min_samples))
+    return seg
+
+
+def assigned_from_segments(seg: DataFrame, anchors=("end", "start"), window: int = params.WINDOW_NS) -> DataFrame:
+    """Segmented readings in their windows under the given anchorings, with ``anchor``."""
     parts = []
     for anchor in anchors:
         if anchor == "end":
@@ -42,6 +46,22 @@ def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples
     return out
 
 
+def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples: int | None = None,
+                      gap: int = params.GAP_NS, window: int = params.WINDOW_NS,
+                      chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Clean readings in their windows, with ``anchor``; optionally only series above ``min_samples``."""
+    return assigned_from_segments(segmented(readings, min_samples, gap, chunk_ns), anchors, window)
+
+
+def features_from_segments(seg: DataFrame, anchors=("end", "start"), window: int = params.WINDOW_NS,
+                           ratio: float = params.PEAK_RATIO, truncate: bool = True,
+                           peak_axis: str = "acc_y") -> DataFrame:
+    """Labelled feature rows of segmented readings (already limited to trainable series)."""
+    a = assigned_from_segments(seg, anchors, window)
+    f = feat.window_features(a, KEY, ratio, truncate, peak_axis=peak_axis)
+    return feat.labelled(f).select(*KEY, "window_lo", *FEATURE_COLUMNS, "label")
+
+
 def compute_feature_table(readings: DataFrame, anchors=("end", "start"),
                           min_samples: int = params.MIN_SAMPLES, gap: int = params.GAP_NS,
                           window: int = params.WINDOW_NS, ratio: float = params.PEAK_RATIO,
@@ -52,9 +72,8 @@ def compute_feature_table(readings: DataFrame, anchors=("end", "start"),
     ``truncate`` and ``peak_axis`` keep the standard peak rule by default
     (truncated y); ``truncate=False`` compares unrounded values.
     """
-    a = assigned_readings(readings, anchors, min_samples, gap, window, chunk_ns)
-    f = feat.window_features(a, KEY, ratio, truncate, peak_axis=peak_axis)
-    return feat.labelled(f).select(*KEY, "window_lo", *FEATURE_COLUMNS, "label")
+    seg = segmented(readings, min_samples, gap, chunk_ns)
+    return features_from_segments(seg, anchors, window, ratio, truncate, peak_axis)
 
 
 def _window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +150,15 @@ def write_feature_job(readings: DataFrame, out_path: str, anchor: str, quarantin
         raise FileExistsError(f"{out_path} exists; pass overwrite=True to replace it")
     mode = "overwrite" if overwrite else "errorifexists"
     cleaning.quarantine_rejected(readings, quarantine_path, mode)
-    ft = compute_feature_table(readings, (anchor,), min_samples, gap, window).drop("anchor")
-    ft.write.mode(mode).parquet(out_path)
+    # The segmented readings feed several branches (end-anchored windows need the
+    # sessions and the readings); keeping them for the length of the write
+    # avoids recomputing the scan and its shuffles per branch.
+    seg = segmented(readings, min_samples, gap).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ft = features_from_segments(seg, (anchor,), window).drop("anchor")
+        ft.write.mode(mode).parquet(out_path)
+    finally:
+        seg.unpersist()
     return spark.read.parquet(out_path)
 
 

@@ -15,7 +15,7 @@ from ..functions.labels import ACTIVITIES, encode_label, label_name
 from ..operators import evaluation, models, splits
 from ..sources.tables import FEATURE_COLUMNS, table
 from ..workspace import new_dir
-from .features import compute_feature_table
+from .features import compute_feature_table, write_feature_job
 
 KEY = ["user_id", "activity", "session_id", "window_idx"]
 
@@ -111,9 +111,8 @@ def recognize_activity_job(spark: SparkSession, tables_dir: str, out_dir: str |
     feature rows nothing is fitted and no row is returned.
     """
     base = out_dir or new_dir(spark, "recognize")
-    feats = compute_feature_table(table(spark, tables_dir, "readings"), (anchor,)).drop("anchor")
-    feats.write.mode("errorifexists").parquet(f"{base}/features")
-    feats = spark.read.parquet(f"{base}/features")
+    feats = write_feature_job(table(spark, tables_dir, "readings"), f"{base}/features", anchor,
+                              f"{base}/rejected")
     split = splits.train_test_split(feats, KEY, params.TRAIN_FRACTION, seed).checkpoint()
     counts = split.agg(
         F.count(F.lit(1)).alias("sample_size"),
