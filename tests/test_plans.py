@@ -42,3 +42,18 @@ def test_command_line_lists_every_job():
     for job in ("validate_readings", "feature_table", "recognize_activity", "stream_live_sessions",
                 "incremental_feature_refresh", "approx_daily_distinct_readings"):
         assert job in names
+
+
+def test_feature_job_writes_once_unless_overwrite(spark, tables, tmp_path):
+    from strideframe.plans.features import window_features_start
+
+    out = str(tmp_path / "features")
+    first = window_features_start(spark, tables, out_path=out)
+    n = first.count()
+    assert n > 0
+    with pytest.raises(FileExistsError):
+        window_features_start(spark, tables, out_path=out)
+    again = window_features_start(spark, tables, out_path=out, overwrite=True)
+    assert again.count() == n
+    rejected = spark.read.parquet(out + "_rejected")
+    assert rejected.filter("reason is null").count() == 0
