@@ -142,3 +142,29 @@ def test_end_range_join_equals_brute_force(spark):
             if inside:
                 expected[(r.session_id, j)] = inside
     assert got == expected
+
+
+def test_hot_series_spreads_over_partitions(spark):
+    """One series with 90% of the rows is split by time chunk, not sent to one task."""
+    from pyspark.sql import functions as F
+
+    from strideframe.operators.cleaning import clean_readings_chunked
+
+    hot = [(7, "Walking", t, 0.0, 1.0, 0.0) for t in range(9000)]
+    rest = [(u, "Sitting", t, 0.0, 1.0, 0.0) for u in range(10) for t in range(100)]
+    df = spark.createDataFrame(hot + rest, "user_id long, activity string, timestamp long, acc_x double, "
+                                           "acc_y double, acc_z double").withColumn(
+        "loaded_at", F.lit("2026-03-02 00:00:00").cast("timestamp"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        clean = clean_readings_chunked(df, chunk_ns=100)
+        sizes = [r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 10_000
+        assert max(sizes) < 0.3 * 10_000
+        got = {r.timestamp: r.session_id for r in seg.segment(clean, SERIES, gap=10, chunk_ns=100)
+               .filter("user_id = 7").collect()}
+        assert set(got.values()) == {0} and len(got) == 9000
+    finally:
+        spark.conf.set(key, before)
