@@ -12,21 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import FEATURE_COLUMNS
 from ..streaming import landing as landing_stream
 from ..streaming import live as live_stream
-from ..workspace import new_dir
+from ..workspace import is_dir, new_dir
 from .training import train_decision_tree_to
 
 
+def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file glob that stream the named table, stored as one file or as a folder."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_dir(spark, path):
+        return path, "*.parquet"
+    return tables_dir, f"{name}.parquet"
+
+
 def stream_ingest_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest ``landing_lines`` as a stream; every accepted line once, rejected lines quarantined."""
     base = out_dir or new_dir(spark, "landing-stream")
-    q = landing_stream.run_landing_stream(spark, tables_dir, f"{base}/out", f"{base}/checkpoint",
-                                          file_glob="landing_lines.parquet")
+    source, glob = table_source(spark, tables_dir, "landing_lines")
+    q = landing_stream.run_landing_stream(spark, source, f"{base}/out", f"{base}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return landing_stream.ingested_readings(spark, f"{base}/out")
 
 
 def _run_live(spark: SparkSession, tables_dir: str, cfg: live_stream.LiveConfig, base: str) -> None:
-    q = live_stream.run_live_stream(spark, tables_dir, f"{base}/checkpoint", cfg, file_glob="live_readings.parquet")
+    source, glob = table_source(spark, tables_dir, "live_readings")
+    q = live_stream.run_live_stream(spark, source, f"{base}/checkpoint", cfg, file_glob=glob)
     q.awaitTermination()
     live_stream.finish_live(spark, cfg)
 

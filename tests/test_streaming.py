@@ -106,3 +106,12 @@ def test_landing_stream_ingests_each_line_once(spark, data_root, tmp_path):
 
     got = landing_stream.ingested_readings(spark, str(tmp_path / "out"))
     assert canon(got) == canon(parse_landing_lines(lines))
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    from strideframe.plans.streams import stream_dedupe_live
+
+    tables = tmp_path / "tables"
+    live = spark.read.parquet(os.path.join(data_root, "sf0.001", "live_readings.parquet"))
+    live.repartition(3).write.parquet(str(tables / "live_readings.parquet"))
+    assert stream_dedupe_live(spark, str(tables)).count() > 0
