@@ -96,9 +96,6 @@ def chunk_summary(df: DataFrame, series=SERIES, gap: int = params.GAP_NS,
         F.coalesce(F.last("_end_cand", ignorenulls=True).over(w_after), F.max("_c_max").over(w_all)),
     )
     s = s.withColumn("_series_n", F.sum("_c_n").over(w_all))
-    s = s.withColumn("_series_min", F.min("_c_min").over(w_all))
-    s = s.withColumn("_series_max", F.max("_c_max").over(w_all))
-    s = s.withColumn("_series_gaps", F.sum(F.col("_bgap") + F.col("_c_gaps")).over(w_all))
     return d, s
 
 
