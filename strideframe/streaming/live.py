@@ -101,7 +101,6 @@ def _dedupe(b: DataFrame, batch_id: int, cfg: LiveConfig, days: list[int]) -> No
     write_batch(out, cfg.path("dedup"), batch_id, ("day",))
 
 
-
 def _latest_progress(spark: SparkSession, cfg: LiveConfig, before: int):
     p = read_batches(spark, cfg.path("progress"), "max_arrived_ns long, batch long", before=before)
     if p is None:
@@ -229,7 +228,11 @@ def run_live_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, c
 
 
 def finish_live(spark: SparkSession, cfg: LiveConfig) -> None:
-    """Input has ended: make every open session final and emit its windows."""
+    """Input has ended: make every open session final and emit its windows.
+
+    Call it once the source will receive no more files; it may be repeated,
+    but a stream restarted afterwards would emit the closed tails again.
+    """
     if cfg.sessions or cfg.windows:
         _advance_sessions(spark, FLUSH_BATCH, cfg, None, None)
 
