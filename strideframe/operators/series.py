@@ -82,9 +82,17 @@ def series_head(clean: DataFrame, user_id: int, activity: str, k: int = 10) -> D
     return s.withColumn("pos", F.row_number().over(w).cast("long"))
 
 
-def project_axes(clean: DataFrame) -> DataFrame:
-    """Key columns and the three axes as one array ``[acc_x, acc_y, acc_z]``."""
-    return clean.select(*SERIES, "timestamp", F.array(*[F.col(a) for a in AXES]).alias("axes"))
+def project_axes(clean: DataFrame, as_vector: bool = False) -> DataFrame:
+    """Key columns and the three axes as one array ``[acc_x, acc_y, acc_z]``.
+
+    With ``as_vector`` the axes are a dense ML vector instead, for ML stages.
+    """
+    axes = F.array(*[F.col(a) for a in AXES])
+    if as_vector:
+        from pyspark.ml.functions import array_to_vector
+
+        axes = array_to_vector(axes)
+    return clean.select(*SERIES, "timestamp", axes.alias("axes"))
 
 
 def project_timed_axis(clean: DataFrame) -> DataFrame:

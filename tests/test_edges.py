@@ -37,3 +37,10 @@ def test_no_examples_fit_no_model(spark, tmp_path):
     out = recognize_activity_job(spark, str(tables), out_dir=str(tmp_path / "run"))
     assert out.count() == 0
     assert not (tmp_path / "run" / "tree").exists()
+
+
+def test_axes_as_array_or_vector(spark):
+    df = spark.createDataFrame([(1, "Walking", 5, 1.0, -2.0, 9.5)], "user_id long, activity string, "
+                               "timestamp long, acc_x double, acc_y double, acc_z double")
+    assert series.project_axes(df).first().axes == [1.0, -2.0, 9.5]
+    assert series.project_axes(df, as_vector=True).first().axes.toArray().tolist() == [1.0, -2.0, 9.5]
