@@ -150,15 +150,19 @@ def write_feature_job(readings: DataFrame, out_path: str, anchor: str, quarantin
         raise FileExistsError(f"{out_path} exists; pass overwrite=True to replace it")
     mode = "overwrite" if overwrite else "errorifexists"
     cleaning.quarantine_rejected(readings, quarantine_path, mode)
-    # The segmented readings feed several branches (end-anchored windows need the
-    # sessions and the readings); keeping them for the length of the write
-    # avoids recomputing the scan and its shuffles per branch.
-    seg = segmented(readings, min_samples, gap).persist(StorageLevel.MEMORY_AND_DISK)
+    seg = segmented(readings, min_samples, gap)
+    # End-anchored windows read the segmented readings twice (their sessions and
+    # the readings themselves); keeping them for the length of the write avoids
+    # recomputing the scan and its shuffles. Start-anchored windows read them once.
+    shared = anchor == "end"
+    if shared:
+        seg = seg.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ft = features_from_segments(seg, (anchor,), window).drop("anchor")
         ft.write.mode(mode).parquet(out_path)
     finally:
-        seg.unpersist()
+        if shared:
+            seg.unpersist()
     return spark.read.parquet(out_path)
 
 
