@@ -171,3 +171,16 @@ def test_merge_job_reruns_apply_nothing_twice(spark, scratch):
     assert sorted(merge_updates(base, both, state).collect()) == b
     ledger = spark.read.parquet(f"{state}/applied").collect()
     assert sorted((r.batch_id, r.version) for r in ledger) == [(1, 1), (2, 2)]
+
+
+def test_validate_job_writes_clean_and_quarantine(spark, scratch):
+    from strideframe.plans.readings import validate_readings_job
+
+    rows = [(1, "Walking", 0, 1.0, 1.0, 1.0, T1), (1, "n/a", 1, 1.0, 1.0, 1.0, T1),
+            (1, "Walking", 2, NAN, 1.0, 1.0, T1), (1, "Walking", 2, NAN, 1.0, 1.0, T1)]
+    tables = f"{scratch}/tables"
+    df(spark, rows).write.parquet(f"{tables}/readings.parquet")
+    counts = validate_readings_job(spark, tables, f"{scratch}/clean", f"{scratch}/quarantine")
+    assert {r.reason: r.n_rows for r in counts.collect()} == {"unknown_activity": 1, "nan_axis": 1}
+    clean = spark.read.parquet(f"{scratch}/clean")
+    assert [(r.activity, r.timestamp) for r in clean.collect()] == [("Walking", 0)]
