@@ -11,7 +11,7 @@ from ..operators import live, models
 from ..operators import segment as seg_ops
 from ..sources.tables import FEATURE_COLUMNS, table
 from ..workspace import new_dir
-from .training import labelled_windows, train_decision_tree_to
+from .training import fit_tree_to, labelled_windows
 
 LIVE_KEY = ["user_id", "session_id", "window_idx"]
 
@@ -47,7 +47,7 @@ def predict_live_windows(spark: SparkSession, tables_dir: str, model_path: str |
     base = new_dir(spark, "live-scored")
     path = model_path or f"{base}/tree"
     if model_path is None:
-        train_decision_tree_to(spark, tables_dir, path).count()
+        fit_tree_to(spark, tables_dir, path)
     return score_live_windows(table(spark, tables_dir, "live_readings"), path, out_path or f"{base}/windows")
 
 

@@ -13,7 +13,7 @@ from ..sources.tables import FEATURE_COLUMNS
 from ..streaming import landing as landing_stream
 from ..streaming import live as live_stream
 from ..workspace import is_dir, new_dir
-from .training import train_decision_tree_to
+from .training import fit_tree_to
 
 
 def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -69,7 +69,7 @@ def stream_live_predictions(spark: SparkSession, tables_dir: str, model_path: st
     base = new_dir(spark, "live-predictions")
     path = model_path or f"{base}/tree"
     if model_path is None:
-        train_decision_tree_to(spark, tables_dir, path).count()
+        fit_tree_to(spark, tables_dir, path)
     cfg = live_stream.LiveConfig(out_dir=f"{base}/out", windows=True, model_path=path)
     _run_live(spark, tables_dir, cfg, base)
     return live_stream.live_windows(spark, cfg).select("user_id", "window_lo", "prediction")

@@ -60,6 +60,14 @@ def train_decision_tree_to(spark: SparkSession, tables_dir: str, model_path: str
     return scored.select(*KEY, "label", "prediction")
 
 
+def fit_tree_to(spark: SparkSession, tables_dir: str, model_path: str, overwrite: bool = False,
+                seed: int = params.SPLIT_SEED) -> str:
+    """Fit the decision tree on the train windows and save it; no scoring pass."""
+    split = split_windows(spark, tables_dir, seed=seed)
+    model = models.fit(models.tree_pipeline(), split.filter(F.col("split") == "train"))
+    return models.save_model(model, model_path, overwrite)
+
+
 def train_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test windows scored by a freshly fitted and saved decision tree."""
     return train_decision_tree_to(spark, tables_dir, new_dir(spark, "tree"))
@@ -154,7 +162,7 @@ def predict_activity(spark: SparkSession, tables_dir: str, model_path: str | Non
     """Archived feature windows scored by the tree fitted on readings-derived windows."""
     path = model_path or new_dir(spark, "tree")
     if model_path is None:
-        train_decision_tree_to(spark, tables_dir, path).count()
+        fit_tree_to(spark, tables_dir, path)
     return predict_archived(spark, tables_dir, path)
 
 

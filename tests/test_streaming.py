@@ -115,3 +115,20 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, data_root, tmp_path):
     live = spark.read.parquet(os.path.join(data_root, "sf0.001", "live_readings.parquet"))
     live.repartition(3).write.parquet(str(tables / "live_readings.parquet"))
     assert stream_dedupe_live(spark, str(tables)).count() > 0
+
+
+def test_stream_predictions_equal_batch_scoring(spark, data_root, live_rows, tmp_path):
+    from strideframe.operators import models
+    from strideframe.plans.training import fit_tree_to
+
+    tree = fit_tree_to(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "tree"))
+    src = tmp_path / "src"
+    src.mkdir()
+    split_files(spark, live_rows, "arrived_at", 3, str(src))
+    cfg = run_live(spark, str(src), str(tmp_path / "run"), dict(windows=True, model_path=tree))
+    streamed = live_stream.live_windows(spark, cfg)
+    features = streamed.drop("prediction")
+    batch = models.score(models.load_model(tree), features)
+    assert canon(streamed.select("user_id", "window_lo", "prediction")) == \
+        canon(batch.select("user_id", "window_lo", "prediction"))
+    assert streamed.count() > 0
