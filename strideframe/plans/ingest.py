@@ -41,7 +41,10 @@ def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str, led
         files.write.mode("append").parquet(ledger_path)
     finally:
         classified.unpersist()
-    return landing.parse_landing_lines(lines)
+    schema = ("file_name string, line_no long, user_id long, activity string, timestamp long, "
+              "acc_x double, acc_y double, acc_z double, activity_part string")
+    written = spark.read.schema(schema).parquet(f"{readings_path}/run={run}")
+    return written.select(*landing.INGEST_COLUMNS)
 
 
 def ingest_landing_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
