@@ -57,3 +57,14 @@ def test_feature_job_writes_once_unless_overwrite(spark, tables, tmp_path):
     assert again.count() == n
     rejected = spark.read.parquet(out + "_rejected")
     assert rejected.filter("reason is null").count() == 0
+
+
+def test_start_features_scan_readings_once(spark, tables):
+    from strideframe.plans.features import compute_feature_table
+    from strideframe.sources.tables import table
+
+    df = compute_feature_table(table(spark, tables, "readings"), ("start",))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
