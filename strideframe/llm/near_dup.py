@@ -29,6 +29,8 @@ BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 #: Bits kept of each minimum, and how far an estimate may lie below the threshold: five standard deviations.
 LOW_BITS, SLACK = 4, 0.2
+#: Minima of the closer estimate, of which one bit is kept, and five standard deviations of it.
+FINE, FINE_SLACK = 2048, 0.075
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * np.uint64(0x8CB92BA72F3D8DD7)) | np.uint64(1)
 _BLOCK = 2048
 
@@ -98,7 +100,25 @@ def may_reach(a: Column, b: Column, percent: int) -> Column:
     return equal >= MINIMA * (chance + (1 - chance) * (percent / 100 - SLACK))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def fine_sketch(full: DataFrame) -> DataFrame:
+    """``doc_id`` and one bit of each of ``FINE`` minima, for the few documents that need a closer estimate."""
+    factors = mix(np.arange(1, FINE + 1, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for found in batch.column(1):
+                hashes = found.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                minima = np.full(FINE, 2**64 - 1, np.uint64)
+                for k in range(0, len(hashes), 256):
+                    minima = np.minimum(minima, (factors[:, None] * hashes[None, k : k + 256]).min(axis=1))
+                rows.append(np.packbits((minima >> np.uint64(32)).astype(np.uint8) & 1).view(np.int64))
+            yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], ["doc_id", "fine"])
+
+    return full.mapInArrow(run, "doc_id long, fine array<long>")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs ``(a, b)`` whose full shingle sets are similar enough."""
     bits = sets.select("doc_id", "bits")
     likely = written(
@@ -109,17 +129,10 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, perce
         .select("a", "b"),
         "near-pairs",
     )
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = shingle_sets(docs.join(ids, docs["doc_id"] == ids["id"], "left_semi"), words)
     shared = F.size(F.array_intersect("a_set", "b_set"))
     both = F.size("a_set") + F.size("b_set") - shared
-    return (
-        likely.join(full.toDF("a", "a_set"), "a")
-        .join(full.toDF("b", "b_set"), "b")
-        .where(100 * shared >= percent * both)
-        .select("a", "b")
-        .distinct()
-    )
+    found = likely.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b").where(100 * shared >= percent * both)
+    return written(found.select("a", "b").distinct(), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -163,50 +176,57 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         .agg(F.min_by(F.struct("doc_id", "bands", "bits"), "doc_id").alias("s"))
     )
     sets = written(folded.select("set_id", "s.*"), "shingle-sets")
-    buckets = sets.select("doc_id", F.posexplode("bands").alias("band", "bucket")).drop("band")
-
-    def hubs(rows: DataFrame, turn: int) -> DataFrame:
-        """Each document of a bucket with the bucket's hub of this turn."""
-        hub = (
-            rows.groupBy("bucket")
-            .agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn))).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1")
-        )
-        pairs = rows.join(hub, "bucket").where("doc_id <> hub")
-        return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+    # Only buckets with several documents matter. The merge hints keep the plan the same at every size.
+    buckets = sets.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = written(buckets.join(several.hint("merge"), "bucket"), "buckets")
+    ids = buckets.select(F.col("doc_id").alias("id")).distinct().hint("merge")
+    full = written(shingle_sets(docs.join(ids, docs["doc_id"] == ids["id"], "left_semi"), words), "full-sets")
+
+    def hubs(rows: DataFrame, order: Column) -> DataFrame:
+        """Each document with the first one of its bucket, where they are still apart."""
+        hub = rows.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "component"), order).alias("hub"))
+        pairs = rows.join(hub, "bucket").where("component <> hub.component")
+        return pairs.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
 
     def apart(found: DataFrame) -> DataFrame:
         """The rows of buckets of three or more documents that lie in several components."""
-        rows = buckets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
+        rows = (
+            buckets.where("n > 2")
+            .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id"))
         )
-        open_buckets = (
+        split = (
             rows.groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("n > 2 and low < high")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high")
             .select("bucket")
         )
-        return written(rows.join(open_buckets, "bucket"), "open-buckets")
+        return written(rows.join(split, "bucket"), "open-buckets")
 
-    links = written(_links(hubs(buckets, 0), sets, docs, words, percent), "links")
+    links = _links(hubs(buckets.withColumn("component", F.col("doc_id")), F.col("doc_id")), sets, full, percent)
     found = components(links)
     left = apart(found)
     if not left.isEmpty():
-        links = links.unionByName(written(_links(hubs(left, 1), sets, docs, words, percent), "links"))
+        links = links.unionByName(_links(hubs(left, F.xxhash64("component", "doc_id")), sets, full, percent))
         found = components(links)
         left = apart(found)
     if not left.isEmpty():
-        rows = left.join(sets.select("doc_id", "bits"), "doc_id")
+        # All that are still apart are compared, each pair in the first bucket that it shares.
+        fine = fine_sketch(full.join(left.select("doc_id").distinct(), "doc_id", "left_semi"))
+        rows = written(left.join(sets.select("doc_id", "bands"), "doc_id").join(fine, "doc_id"), "open-rows")
         a, b = rows.alias("a"), rows.alias("b")
+        differing = sum(F.bit_count(F.col("a.fine")[k].bitwiseXOR(F.col("b.fine")[k])) for k in range(FINE // 64))
+        shared = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
         pairs = a.join(
             b,
             (F.col("a.bucket") == F.col("b.bucket"))
             & (F.col("a.doc_id") < F.col("b.doc_id"))
             & (F.col("a.component") != F.col("b.component"))
-            & may_reach(F.col("a.bits"), F.col("b.bits"), percent),
+            & (2 * differing <= FINE * (1 - percent / 100 + FINE_SLACK))
+            & (F.array_position(shared, True) == F.col("a.band") + 1),
         ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-        links = links.unionByName(written(_links(pairs, sets, docs, words, percent), "links"))
-        found = components(links)
+        found = components(links.unionByName(_links(pairs, sets, full, percent)))
     of_set = (
         sets.select("set_id", "doc_id")
         .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
