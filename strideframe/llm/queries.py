@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideframe.llm import decontaminate, html_text, line_dedup, near_dup, packing, quality, url_filter
+from strideframe.llm import decontaminate, html_text, line_dedup, near_dup, packing, pii, quality, url_filter
 from strideframe.llm.shared import written
 from strideframe.sources.tables import table
 
@@ -52,3 +52,15 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     return html_text.extract_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, a digest and all places of personal data in every document."""
+    found = pii.find_personal_data(table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, pii.PATTERNS),
+        F.sha2(F.encode(pii.span_list(F.col("base")), "UTF-8"), 256).alias("base_sha256"),
+        pii.span_list(F.array_sort(F.concat("base", "added"))).alias("spans"),
+    )
