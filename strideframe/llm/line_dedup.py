@@ -10,7 +10,7 @@ the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,32 +36,38 @@ def _text_keys(text: str | None, min_chars: int) -> list[bytes]:
     return [line_key(x, min_chars) for x in (text or "").encode("utf-8", "surrogatepass").split(b"\n")]
 
 
-def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of each hash."""
-    return hashes % np.uint64(bits), (hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) % np.uint64(bits)
-
-
-def _has(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
+def _places(hashes: np.ndarray, bits: int, n: int) -> list[np.ndarray]:
+    """The ``n`` filter bits of each hash, one or two."""
+    return [hashes % np.uint64(bits), (hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) % np.uint64(bits)][:n]
 
 
 def _put(bitmap: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(bitmap, places >> np.uint64(3), np.uint8(1) << (places & np.uint64(7)).astype(np.uint8))
 
 
-def _seen_twice(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
-    """The bitmap of the filter of keys found in two documents at least, merged over all tasks."""
+def maybe_repeated(bitmap: np.ndarray, hashes: np.ndarray, n: int = 2) -> np.ndarray:
+    """Which hashes have all their ``n`` bits in the filter."""
+    found = np.ones(len(hashes), bool)
+    for places in _places(hashes, 8 * len(bitmap), n):
+        found &= (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return found
+
+
+def seen_twice(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, n: int = 2) -> np.ndarray:
+    """The bitmap of the filter of hashes found in two documents at least, merged over all tasks.
+
+    ``hashes_of`` gives a batch's hashes, each once for each document that holds it.
+    """
+    if bits % _SEGMENT_BITS:
+        raise ValueError(f"the filter's bits must be a multiple of {_SEGMENT_BITS}")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            found = [xxhash.xxh3_64_intdigest(k) for t in batch.column(0).to_pylist() for k in set(_text_keys(t, min_chars)) if k]
-            hashes, counts = np.unique(np.array(found, np.uint64), return_counts=True)
-            a, b = _places(hashes, bits)
-            again = (counts > 1) | (_has(once, a) & _has(once, b))
-            for places in (a, b):
+            hashes, counts = np.unique(hashes_of(batch), return_counts=True)
+            again = (counts > 1) | maybe_repeated(once, hashes, n)
+            for places in _places(hashes, bits, n):
                 _put(twice, places[again])
-            for places in (a, b):
                 _put(once, places)
         size = _SEGMENT_BITS // 8
         for k in range(0, bits // 8, size):
@@ -91,8 +97,7 @@ def _seen_twice(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
             yield pa.record_batch({"segment": pa.array([k], pa.int32()), "twice": pa.array([twice.tobytes()])})
 
     segments = (
-        docs.select("text")
-        .mapInArrow(fill, "segment int, places binary, once binary, twice binary")
+        docs.mapInArrow(fill, "segment int, places binary, once binary, twice binary")
         .repartition("segment")
         .mapInArrow(merge, "segment int, twice binary")
     )
@@ -105,11 +110,13 @@ def _seen_twice(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
 
 def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int = FILTER_BITS) -> DataFrame:
     """For each document that loses lines: ``doc_id`` and the hashes of the line keys that it loses."""
-    if filter_bits % _SEGMENT_BITS:
-        raise ValueError(f"filter_bits must be a multiple of {_SEGMENT_BITS}")
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    # At most filter_bits / 8 bytes.
-    bitmap = docs.sparkSession.sparkContext.broadcast(_seen_twice(docs, min_chars, filter_bits))
+
+    def key_hashes(batch: pa.RecordBatch) -> np.ndarray:
+        texts = batch.column(1).to_pylist()
+        return np.array([xxhash.xxh3_64_intdigest(k) for t in texts for k in set(_text_keys(t, min_chars)) if k], np.uint64)
+
+    bitmap = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, key_hashes, filter_bits))  # filter_bits / 8 bytes
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,8 +128,7 @@ def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int =
                         keys.append(key)
                         hashes.append(xxhash.xxh3_64_intdigest(key))
             found = np.array(hashes, np.uint64)
-            a, b = _places(found, filter_bits)
-            hit = pa.array(_has(bitmap.value, a) & _has(bitmap.value, b))
+            hit = pa.array(maybe_repeated(bitmap.value, found))
             yield pa.record_batch(
                 {"doc_id": pa.array(ids, pa.int64()), "line_key": pa.array(keys, pa.binary()), "line_hash": pa.array(found.view(np.int64))}
             ).filter(hit)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideframe.llm import decontaminate, html_text, line_dedup, near_dup, packing, pii, quality, url_filter
+from strideframe.llm import decontaminate, html_text, line_dedup, near_dup, packing, pii, quality, repeated_text, url_filter
 from strideframe.llm.shared import written
 from strideframe.sources.tables import table
 
@@ -64,3 +64,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.encode(pii.span_list(F.col("base")), "UTF-8"), 256).alias("base_sha256"),
         pii.span_list(F.array_sort(F.concat("base", "added"))).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that earlier documents hold."""
+    left = repeated_text.drop_repeated_text(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("bytes", 256).alias("kept_sha256"))

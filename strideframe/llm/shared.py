@@ -33,6 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_ANY_BYTE = _BYTE.copy()
 _BYTE[list(SPACE_BYTES)] = 0
 _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[65:91] = _BYTE[97:123]
@@ -51,6 +52,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix hashes of bytes, with the factors that make them independent of place.
+
+    The hash of ``data[a:b]`` is ``(sums[b] - sums[a]) * factors[a]``.
+    """
+    power, inverse = _power_tables(len(data) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_ANY_BYTE[data] * power[: len(data)])]), inverse
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array and the offsets of its texts; a null is an empty text."""
     if not pa.types.is_large_string(texts.type):
