@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 HEADER = "user_id,activity,timestamp,acc_x,acc_y,acc_z"
 
+# ``\z`` is the very end; ``$`` would also match before a last line break.
 # Base-10 integer with optional sign; decimal number with optional sign, point and exponent.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def stripped(line: Column) -> Column:
     """The line without byte-order mark, trailing carriage return and one trailing ';'."""
     no_bom = F.regexp_replace(line, "^\ufeff", "")
-    no_cr = F.regexp_replace(no_bom, "\r$", "")
-    return F.regexp_replace(no_cr, ";$", "")
+    no_cr = F.regexp_replace(no_bom, r"\r\z", "")
+    return F.regexp_replace(no_cr, r";\z", "")
 
 
 def is_blank(text: Column) -> Column:
@@ -36,7 +37,7 @@ def is_header(text: Column, line_no: Column) -> Column:
 
 
 def _field(fields: Column, i: int) -> Column:
-    return F.regexp_replace(F.get(fields, i), "^ +| +$", "")
+    return F.regexp_replace(F.get(fields, i), r"\A +| +\z", "")
 
 
 def parsed_fields(text: Column) -> Column:

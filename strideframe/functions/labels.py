@@ -44,6 +44,11 @@ def is_known_activity(activity: Column) -> Column:
     return F.coalesce(activity.isin(*ACTIVITIES), F.lit(False))
 
 
+def label_folder(activity: Column) -> Column:
+    """A short name to partition files by: one of the six labels, or ``other`` for any other text or null."""
+    return F.when(is_known_activity(activity), activity).otherwise(F.lit("other"))
+
+
 def folded_label(activity: Column) -> Column:
     """The label a text matches after trimming spaces and tabs and ignoring case, else null."""
     trimmed = F.lower(F.regexp_replace(activity, r"^[ \t]+|[ \t]+$", ""))

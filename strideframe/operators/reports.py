@@ -26,24 +26,16 @@ def duplicate_key_report(readings: DataFrame) -> DataFrame:
     """
     versions = readings.groupBy(*KEY, *AXES, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
     triple = F.struct(*[F.col(a) for a in AXES])
-    per_key = versions.groupBy(*KEY).agg(
+    per_time = versions.groupBy(*KEY, "loaded_at").agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_trips"), F.min(triple).alias("_low"), F.max(triple).alias("_high")
+    )
+    per_key = per_time.groupBy(*KEY).agg(
         F.sum("_n").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.countDistinct(triple).alias("_n_triples"),
-    ).filter(F.col("n_rows") >= 2)
-    per_time = versions.groupBy(*KEY, "loaded_at").agg(F.count(F.lit(1)).alias("_trips"))
-    top = per_time.groupBy(*KEY).agg(F.max_by("_trips", "loaded_at").alias("_n_top"))
-    top = top.select(*[F.col(k).alias(f"_t_{k}") for k in KEY], "_n_top")
-    # Null activity is a key value of its own, so the keys are matched null-safely.
-    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in KEY]
-    out = per_key.join(top, cond, "inner")
-    return out.select(
-        *KEY,
-        "n_rows",
-        "n_versions",
-        (F.col("_n_triples") >= 2).alias("conflicting"),
-        (F.col("_n_top") >= 2).alias("same_instant"),
+        F.sum("_trips").alias("n_versions"),
+        (F.min("_low") < F.max("_high")).alias("conflicting"),
+        (F.max_by("_trips", "loaded_at") >= 2).alias("same_instant"),
     )
+    return per_key.filter(F.col("n_rows") >= 2)
 
 
 def reading_quality_report(readings: DataFrame) -> DataFrame:

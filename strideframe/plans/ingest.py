@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.labels import label_folder
 from ..sources import landing
 from ..sources.tables import table
 from ..workspace import new_dir, path_exists
@@ -17,7 +18,7 @@ def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str, led
 
     Files already listed in the ledger at ``ledger_path`` are skipped, so a
     rerun ingests nothing twice. The readings table is partitioned by run and
-    activity (the label is also kept as a column, so any text round-trips) and
+    known label, with one folder for the rest (the text is a column of its own), and
     keeps ``file_name`` and ``line_no``. Returns the rows accepted in this run.
     """
     spark = lines.sparkSession
@@ -32,7 +33,7 @@ def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str, led
         digest = files.agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")), F.count(F.lit(1))).first()
         run = hashlib.sha1(f"{digest[0]}-{digest[1]}".encode()).hexdigest()[:16]
         accepted = classified.filter(F.col("status") == "accepted").select(*landing.INGEST_COLUMNS)
-        accepted.withColumn("activity_part", F.col("activity")).write.mode("overwrite").partitionBy(
+        accepted.withColumn("activity_part", label_folder(F.col("activity"))).write.mode("overwrite").partitionBy(
             "activity_part"
         ).parquet(f"{readings_path}/run={run}")
         classified.filter(F.col("status") == "rejected").select(

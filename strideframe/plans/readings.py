@@ -51,33 +51,34 @@ def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_updates(readings: DataFrame, updates: DataFrame, state_dir: str) -> DataFrame:
     """Apply correction batches to readings; return the merged table written in ``state_dir``.
 
-    ``state_dir`` holds ``base`` (stored readings, one current version per
-    key), ``readings/v=<n>`` (the merged table after each run), rejected
-    changes per run and the ``applied`` ledger of batch ids, written last. A
-    run merges every batch applied so far into ``base``, so the latest change
-    per key wins however batches were split over runs; a rerun with no new
-    batch returns the current table and applies nothing twice.
+    ``state_dir`` holds ``readings/v=<n>`` (the merged table after each run), rejected
+    changes per run, the ``applied`` ledger of batch ids and, written last, ``runs`` with
+    a digest of the readings that each run saw. A run merges every batch into the
+    current version of the readings as they are now, so rows that landed since the
+    last run are in, and the latest change per key wins however batches were split
+    over runs. A rerun with no new batch and unchanged readings returns the current
+    table.
     """
     spark = readings.sparkSession
-    if not path_exists(spark, f"{state_dir}/base/_SUCCESS"):
-        cleaning.upsert_readings(readings).write.mode("overwrite").parquet(f"{state_dir}/base")
-    base = spark.read.parquet(f"{state_dir}/base")
-    ledger_path = f"{state_dir}/applied"
-    version, pending = 0, updates
-    applied = None
-    if path_exists(spark, ledger_path):
-        applied = spark.read.parquet(ledger_path)
-        version = applied.agg(F.max("version")).first()[0] or 0
-        pending = updates.join(applied.select("batch_id"), "batch_id", "left_anti")
+    # One scan without a shuffle; landed rows change it, their order does not.
+    seen = readings.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*readings.columns).cast("decimal(38,0)")).alias("digest")).first()
+    ledger_path, runs_path = f"{state_dir}/applied", f"{state_dir}/runs"
+    version, pending, last = 0, updates, None
+    if path_exists(spark, runs_path):
+        last = spark.read.parquet(runs_path).orderBy(F.desc("version")).first()
+        version = last["version"]
+        done = spark.read.parquet(ledger_path).where(F.col("version") <= version).select("batch_id")
+        pending = updates.join(done, "batch_id", "left_anti")
     new_ids = pending.select("batch_id").distinct()
-    if new_ids.count() == 0:
-        return spark.read.parquet(f"{state_dir}/readings/v={version}") if version else base
+    if last is not None and (last["n"], last["digest"]) == (seen["n"], seen["digest"]) and new_ids.isEmpty():
+        return spark.read.parquet(f"{state_dir}/readings/v={version}")
     v = version + 1
-    so_far = new_ids if applied is None else applied.select("batch_id").unionByName(new_ids)
     merge.rejected_changes(pending).write.mode("overwrite").parquet(f"{state_dir}/rejected/v={v}")
-    merged = merge.apply_changes(base, updates.join(so_far, "batch_id", "left_semi"))
+    merged = merge.apply_changes(cleaning.upsert_readings(readings), updates)
     merged.write.mode("overwrite").parquet(f"{state_dir}/readings/v={v}")
     new_ids.withColumn("version", F.lit(v)).write.mode("append").parquet(ledger_path)
+    run = spark.createDataFrame([(v, seen["n"], seen["digest"])], "version int, n long, digest decimal(38,0)")
+    run.coalesce(1).write.mode("append").parquet(runs_path)
     return spark.read.parquet(f"{state_dir}/readings/v={v}")
 
 

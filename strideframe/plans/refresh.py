@@ -2,10 +2,14 @@
 
 State lives in one folder:
 
-* ``base``: the stored readings, one current version per key, written once;
+* ``base/v=<n>``: the stored readings, one current version per key, as of step n;
+* ``series/v=<n>``: a digest of each series' stored rows, which tells where rows landed since;
 * ``readings/v=<n>``: the merged readings after step n;
 * ``features/v=<n>``: the feature table after step n (``v=0`` before any batch);
-* ``applied``: the ledger of applied batch ids with the step that applied them.
+* ``landings`` and ``applied``: the ledgers of steps that took in landed rows, and of
+  applied batch ids with the step that applied them.
+
+A call first takes in readings that landed since the last one, then pending batches.
 
 A step merges every batch applied so far into ``base`` (so applying batches
 at once, one by one or across restarts gives the same readings: the latest
@@ -32,17 +36,57 @@ def _start_features(readings: DataFrame) -> DataFrame:
     return compute_feature_table(readings, ("start",)).drop("anchor")
 
 
-def _ensure_initial_state(readings: DataFrame, state_dir: str) -> None:
-    spark = readings.sparkSession
-    if not path_exists(spark, f"{state_dir}/base/_SUCCESS"):
-        cleaning.upsert_readings(readings).write.mode("overwrite").parquet(f"{state_dir}/base")
-    if not path_exists(spark, f"{state_dir}/features/v=0/_SUCCESS"):
-        base = spark.read.parquet(f"{state_dir}/base")
-        _start_features(base).write.mode("overwrite").parquet(f"{state_dir}/features/v=0")
+def _series_digests(readings: DataFrame) -> DataFrame:
+    """Per series a row count and a digest of its stored rows; only sums, combined map-side."""
+    digest = F.sum(F.xxhash64(*readings.columns).cast("decimal(38,0)")).alias("digest")
+    return readings.groupBy(*SERIES).agg(F.count("*").alias("n"), digest)
+
+
+def _changed_series(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Series that are new, gone or hold other rows than before."""
+    alike = [F.col(f"now.{c}").eqNullSafe(F.col(f"old.{c}")) for c in SERIES]
+    both = now.alias("now").join(before.alias("old"), alike, "full_outer")
+    other = ~(F.col("now.n").eqNullSafe(F.col("old.n")) & F.col("now.digest").eqNullSafe(F.col("old.digest")))
+    return both.where(other).select(*(F.coalesce(f"now.{c}", f"old.{c}").alias(c) for c in SERIES)).distinct()
 
 
-def _ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    path = f"{state_dir}/applied"
+def _take_landed(readings: DataFrame, updates: DataFrame, state_dir: str) -> tuple[int, int]:
+    """Bring the state up to the readings as they are now; returns the latest version and the base's.
+
+    When rows landed since the last call, the base is written anew, the batches
+    applied so far are merged into it again, and only the changed series' features are
+    computed. The ``landings`` ledger is written last.
+    """
+    spark = readings.sparkSession
+    landings, ledger = _ledger(spark, state_dir, "landings"), _ledger(spark, state_dir)
+    base_version = landings.agg(F.max("version")).first()[0] if landings is not None else None
+    version = max([base_version or 0] + ([ledger.agg(F.max("version")).first()[0] or 0] if ledger is not None else []))
+    v = 0 if base_version is None else version + 1
+    digests = f"{state_dir}/series/v={v}"
+    _series_digests(readings).write.mode("overwrite").parquet(digests)
+    now = spark.read.parquet(digests)
+    if base_version is not None:
+        changed = _changed_series(now, spark.read.parquet(f"{state_dir}/series/v={base_version}"))
+        if changed.isEmpty():
+            return version, base_version
+    cleaning.upsert_readings(readings).write.mode("overwrite").parquet(f"{state_dir}/base/v={v}")
+    merged = spark.read.parquet(f"{state_dir}/base/v={v}")
+    if ledger is not None:
+        merged = merge.apply_changes(merged, updates.join(ledger.select("batch_id"), "batch_id", "left_semi"))
+    merged.write.mode("overwrite").parquet(f"{state_dir}/readings/v={v}")
+    merged = spark.read.parquet(f"{state_dir}/readings/v={v}")
+    if base_version is None:
+        features = _start_features(merged)
+    else:
+        kept = spark.read.parquet(f"{state_dir}/features/v={version}").join(changed, SERIES, "left_anti")
+        features = kept.unionByName(_start_features(merged.join(changed, SERIES, "left_semi")))
+    features.write.mode("overwrite").parquet(f"{state_dir}/features/v={v}")
+    spark.createDataFrame([(v,)], "version int").coalesce(1).write.mode("append").parquet(f"{state_dir}/landings")
+    return v, v
+
+
+def _ledger(spark: SparkSession, state_dir: str, name: str = "applied") -> DataFrame | None:
+    path = f"{state_dir}/{name}"
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
@@ -55,13 +99,11 @@ def refresh_features(readings: DataFrame, updates: DataFrame, state_dir: str, on
     run would); calling again resumes from the ledger.
     """
     spark = readings.sparkSession
-    _ensure_initial_state(readings, state_dir)
-    base = spark.read.parquet(f"{state_dir}/base")
+    version, base_version = _take_landed(readings, updates, state_dir)
+    base = spark.read.parquet(f"{state_dir}/base/v={base_version}")
     ledger = _ledger(spark, state_dir)
-    version = 0
     pending = updates
     if ledger is not None:
-        version = ledger.agg(F.max("version")).first()[0] or 0
         pending = updates.join(ledger.select("batch_id"), "batch_id", "left_anti")
     # One row per pending batch: the list is as long as the number of batches, not rows.
     order = pending.groupBy("batch_id").agg(F.min("loaded_at").alias("t")).orderBy("t", "batch_id").collect()
@@ -86,8 +128,7 @@ def refresh_features(readings: DataFrame, updates: DataFrame, state_dir: str, on
         applied = so_far
         version = v
     feats = spark.read.parquet(f"{state_dir}/features/v={version}")
-    merged_path = f"{state_dir}/readings/v={version}" if version else f"{state_dir}/base"
-    return feats, spark.read.parquet(merged_path)
+    return feats, spark.read.parquet(f"{state_dir}/readings/v={version}")
 
 
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

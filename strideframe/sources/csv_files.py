@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.labels import label_folder
 from ..workspace import path_exists
 from .tables import FEATURE_COLUMNS, READING_SCHEMA
 
@@ -37,19 +38,24 @@ FEATURE_SCHEMA = T.StructType(
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed six-column readings CSV folder with the fixed schema; a bad line fails the read."""
-    df = spark.read.schema(READING_SCHEMA).options(header="true", mode="FAILFAST", **_KEEP_SPACE).csv(path)
+    # With a null value that no field holds, a quoted empty label stays empty; an unquoted one is null.
+    options = {"header": "true", "mode": "FAILFAST", "nullValue": "\0", **_KEEP_SPACE}
+    df = spark.read.schema(READING_SCHEMA).options(**options).csv(path)
     return df.select(*READING_SCHEMA.fieldNames())
 
 
 def load_csv_readings(spark: SparkSession, csv_path: str, out_path: str,
                       mode: str = "errorifexists") -> DataFrame:
-    """Bulk-load a headed readings CSV into a Parquet table partitioned by activity.
+    """Bulk-load a headed readings CSV into a Parquet table partitioned by known label.
+
+    The label's text stays a column of its own, so that any text comes back unchanged.
 
     Returns the written table read back, in the six-column order.
     """
-    read_readings_csv(spark, csv_path).write.mode(mode).partitionBy("activity").parquet(out_path)
-    back = spark.read.parquet(out_path)
-    return back.select(*[F.col(f.name).cast(f.dataType) for f in READING_SCHEMA.fields])
+    rows = read_readings_csv(spark, csv_path).withColumn("activity_part", label_folder(F.col("activity")))
+    rows.write.mode(mode).partitionBy("activity_part").parquet(out_path)
+    schema = T.StructType([*READING_SCHEMA.fields, T.StructField("activity_part", T.StringType())])
+    return spark.read.schema(schema).parquet(out_path).select(*READING_SCHEMA.fieldNames())
 
 
 def write_readings_csv(df: DataFrame, path: str, split_by: str | None = None) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.labels import label_folder
 from ..sources import landing
 from .sinks import read_batches, write_batch
 
@@ -20,7 +21,7 @@ def _ingest_batch(out_dir: str):
         classified = landing.classify_lines(lines).persist()
         try:
             accepted = classified.filter(F.col("status") == "accepted").select(*landing.INGEST_COLUMNS)
-            write_batch(accepted.withColumn("activity_part", F.col("activity")), f"{out_dir}/readings",
+            write_batch(accepted.withColumn("activity_part", label_folder(F.col("activity"))), f"{out_dir}/readings",
                         batch_id, ("activity_part",))
             rejected = classified.filter(F.col("status") == "rejected").select(
                 "file_name", "line_no", "line", "reason"
