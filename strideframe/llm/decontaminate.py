@@ -31,7 +31,9 @@ CLASS_RATIO = 1.5
 #: Shingles of the items of one pass: 8 bytes each, besides 16 for each item and minimum.
 SHINGLES_A_PASS = 2_000_000
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
-_BLOCK = 1 << 17
+_OFFSETS = np.arange(MINIMA, dtype=np.uint64) * np.uint64((1 << 32) + 0x9E3779B1)
+#: Shingles searched at a time, few enough for a processor's cache.
+_BLOCK = 1 << 13
 
 _FOUND = "doc_id long, item_id long, item_shingles long, shared_shingles long"
 
@@ -60,7 +62,10 @@ class ItemIndex:
         found = set()
         for size, keys, owners, table in self.classes:
             step = max(1, size // 4)
-            blocks = np.minimum.reduceat(hashes, np.arange(0, len(runs), step), axis=0) if step > 1 else hashes
+            blocks = hashes[::step].copy()
+            for k in range(1, step):
+                part = hashes[k::step]
+                np.minimum(blocks[: len(part)], part, out=blocks[: len(part)])
             across = -(-size // step) + 1
             windows = blocks
             for k in range(1, min(across, len(blocks))):
@@ -75,8 +80,8 @@ class ItemIndex:
 
 
 def _keyed(minima: np.ndarray) -> np.ndarray:
-    """Minima made unlike those of the other hash functions, with all bits in use."""
-    return mix(minima + (np.arange(1, MINIMA + 1, dtype=np.uint64) << np.uint64(32)))
+    """Minima, which have 32 bits, made unlike those of the other hash functions, in their low bits too."""
+    return minima + _OFFSETS
 
 
 def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
