@@ -188,8 +188,17 @@ def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataF
             for row in rows:
                 key = (row[0], row[3], row[4])
                 seen[key] = min(row[1], seen.get(key, row[1]))
-            # Of equal rows only the first document's needs its bytes; the others are already known to repeat.
-            rows = [r if r[1] == seen[r[0], r[3], r[4]] else (None, r[1], r[2], len(r[4]), None) for r in rows]
+            # Of equal rows only the first document's needs its bytes; the others already repeat and travel as whole stretches.
+            kept, known = [], []
+            for row in rows:
+                anchor, doc_id, at, place, text = row
+                if doc_id == seen[anchor, place, text]:
+                    kept.append(row)
+                elif known and known[-1][0] == doc_id and at <= known[-1][2]:
+                    known[-1][2] = at + len(text)
+                else:
+                    known.append([doc_id, at, at + len(text)])
+            rows = kept + [(hash((doc_id, start)), doc_id, start, end - start, None) for doc_id, start, end in known]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in _FOUND.split(", ")])
@@ -198,7 +207,9 @@ def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataF
         held: list[tuple] = []
 
         def cut(rows: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*_later(rows), strict=True)) or [[]] * 3
+            cuts = [(doc_id, at, at + size) for _, doc_id, at, size, text in rows if text is None]
+            cuts += _later([row for row in rows if row[4] is not None])
+            columns = list(zip(*cuts, strict=True)) or [[]] * 3
             return pa.record_batch([pa.array(c, pa.int64()) for c in columns], [x.split()[0] for x in _CUTS.split(", ")])
 
         for batch in batches:
@@ -210,9 +221,7 @@ def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataF
         yield cut(held)
 
     found = docs.mapInArrow(suspects, _FOUND)
-    shared = found.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, _CUTS)
-    known = found.where("anchor is null").select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("place")).alias("end"))
-    return shared.unionByName(known)
+    return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, _CUTS)
 
 
 _LEFT = T.StructType(
