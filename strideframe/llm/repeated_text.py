@@ -28,6 +28,7 @@ FILTER_BITS = 1 << 28
 _SPAN = LENGTH - GRAM + 1
 _SLICE = 1 << 20
 _CHUNK = 20_000
+_SLOTS = 1 << 22
 
 _FOUND = "anchor long, doc_id long, at long, place int, bytes binary"
 _CUTS = "doc_id long, start long, end long"
@@ -149,15 +150,22 @@ def _later(rows: list[tuple]) -> list[tuple[int, int, int]]:
     counts = sizes - LENGTH + 1
     owner = np.repeat(np.arange(len(flat)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    group_counts = np.add.reduceat(counts, np.cumsum([0, *(len(g) for g in work[:-1])]))
-    size = np.repeat(group_counts, group_counts)
-    first = np.repeat(np.cumsum(group_counts) - group_counts, group_counts)
-    source, equal = suffix_order(data, begins[owner] + offset, first, size)
+    group = np.repeat(np.arange(len(work)), [len(g) for g in work])[owner]
+    # A string whose hash no other has needs no place in the order.
+    sums, factors = byte_sums(data)
+    starts = begins[owner] + offset
+    slots = (mix((sums[starts + LENGTH] - sums[starts]) * factors[starts]) % np.uint64(_SLOTS)).astype(np.int64)
+    again = np.bincount(slots, minlength=_SLOTS)[slots] > 1
+    if not again.any():
+        return cuts
+    owner, offset, group, starts = owner[again], offset[again], group[again], starts[again]
+    size = np.bincount(group)[group]
+    source, equal = suffix_order(data, starts, np.searchsorted(group, group), size)
     ids = np.array([same[0][1] for same in flat])[owner][source]
     classes = np.flatnonzero(~equal)
     smallest = np.repeat(np.minimum.reduceat(ids, classes), np.diff(np.r_[classes, len(ids)]))
     gone = np.sort(source[ids > smallest])
-    breaks = np.flatnonzero(np.r_[True, (np.diff(gone) > 1) | (np.diff(owner[gone]) > 0)]) if len(gone) else gone
+    breaks = np.flatnonzero(np.r_[True, (np.diff(offset[gone]) != 1) | (np.diff(owner[gone]) > 0)]) if len(gone) else gone
     for a, b in zip(breaks.tolist(), [*breaks[1:].tolist(), len(gone)], strict=True):
         for _, doc_id, at, _, _ in flat[owner[gone[a]]]:
             cuts.append((doc_id, at + int(offset[gone[a]]), at + int(offset[gone[b - 1]]) + LENGTH))
