@@ -76,36 +76,24 @@ def is_clean(activity: Column | None = None) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def current_versions_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """Current version of every key, hash-partitioned by series and time chunk.
+def current_readings(readings: DataFrame) -> DataFrame:
+    """Current version of every reading that has a subject and a time, with ``loaded_at``.
 
-    The result keeps ``loaded_at`` and a ``_chunk`` column and is laid out by
-    ``(user_id, activity, _chunk)``, the layout the session operators need. A
-    chunk holds a bounded stretch of one series (keys are unique by now), so a
-    very large series is spread over many tasks.
+    The tests for nulls in the key are stated here, so that every plan over
+    the readings filters the scan alike and Spark can reuse its shuffle.
     """
-    cols = list(READING_COLUMNS) + ["loaded_at"]
-    current = latest_by(readings, KEY, ["loaded_at", *AXES]).select(*cols)
-    chunked = current.withColumn(CHUNK, floor_div(F.col("timestamp"), chunk_ns))
-    # Stated here so every consumer sees the same filter below the shuffle and
-    # Spark can reuse it (joins on the chunk would otherwise infer it on one side).
-    chunked = chunked.filter(F.col(CHUNK).isNotNull() & F.col("user_id").isNotNull())
-    return chunked.repartition(*SERIES, CHUNK)
+    return upsert_readings(readings.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()))
 
 
-def clean_readings_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """Clean readings with the internal ``_chunk`` column, partitioned by series and chunk.
+def in_chunks(clean: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Readings with a ``_chunk`` column, laid out by ``(user_id, activity, _chunk)`` for the session operators.
 
-    The activity is part of the key, so every version of a key has the same
-    label and the label test can run before the version choice, where Spark
-    pushes it into the scan. The axis test needs the chosen version.
+    A chunk holds a bounded stretch of one series (keys are unique by now), so a
+    very large series is spread over many tasks.
     """
-    known = readings.filter(F.col("activity").isin(*ACTIVITIES))
-    cur = current_versions_chunked(known, chunk_ns)
-    finite = F.lit(True)
-    for a in AXES:
-        finite = finite & is_finite(F.col(a))
-    return cur.filter(finite).select(*READING_COLUMNS, CHUNK)
+    # Times are never null here; saying so keeps null tests on the chunk out of the scan.
+    chunk = F.coalesce(floor_div(F.col("timestamp"), chunk_ns), F.lit(0))
+    return clean.withColumn(CHUNK, chunk).repartition(*SERIES, CHUNK)
 
 
 def validate_readings(readings: DataFrame) -> DataFrame:
@@ -114,14 +102,34 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     A kept row is rejected when its activity is not exactly one of the six
     labels (null included) or an axis is null, NaN or infinite. Timestamp 0 is
     accepted. Output keys are unique and ``loaded_at`` is dropped.
+
+    The activity is part of the key, so every version of a key has the same
+    label and the label test can run before the version choice, where Spark
+    pushes it into the scan. The axis test needs the chosen version.
+    """
+    known = readings.filter(F.col("activity").isNotNull() & F.col("activity").isin(*ACTIVITIES))
+    return current_readings(known).filter(is_clean()).select(*READING_COLUMNS)
+
+
+def clean_readings_chunked(readings: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Clean readings with the internal ``_chunk`` column, partitioned by series and chunk."""
+    return in_chunks(validate_readings(readings), chunk_ns)
+
+
+def write_judged(readings: DataFrame, path: str) -> DataFrame:
+    """Write the current versions with their reject ``reason``, clean and rejected rows in separate folders; read them back.
+
+    Jobs that need both kinds of rows read the result instead of choosing the versions twice.
     """
-    return clean_readings_chunked(readings).drop(CHUNK)
+    judged = current_readings(readings).withColumn("reason", reject_reason())
+    judged = judged.withColumn("rejected", F.col("reason").isNotNull())
+    judged.write.partitionBy("rejected").parquet(path)
+    return readings.sparkSession.read.schema(judged.schema).parquet(path)
 
 
 def rejected_readings(readings: DataFrame) -> DataFrame:
     """Current versions that fail validation, with the reason in ``reason``."""
-    cur = current_versions_chunked(readings).drop(CHUNK)
-    return cur.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
+    return current_readings(readings).withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
 
 
 def rejection_counts(readings: DataFrame) -> DataFrame:

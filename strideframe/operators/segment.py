@@ -263,13 +263,15 @@ def assign_start(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
 
 
 def assign_end(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
-               extra=("acc_x", "acc_y", "acc_z")) -> DataFrame:
+               extra=("acc_x", "acc_y", "acc_z"), readings: DataFrame | None = None) -> DataFrame:
     """Readings of the whole series inside the end-anchored windows (open bounds).
 
     A range join: each window of length W meets at most two cells of a W-wide
     grid, so windows are listed under those two cells and joined to readings
     on ``(series, cell)`` before the open-range test. A reading may fall in
-    several windows, also of other sessions.
+    several windows, also of other sessions. ``readings`` are the rows that
+    ``seg`` was made from: only windows need sessions, so giving them spares the
+    readings the way through segmentation.
     """
     series = list(series)
     sessions = sessions_from_segmented(seg, window, series)
@@ -279,8 +281,9 @@ def assign_end(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
         *series, "session_id", "window_idx", "window_lo", "window_hi",
         F.explode(F.array(cell0, cell0 + F.lit(1))).alias("_cell"),
     )
-    reads = seg.select(*series, "timestamp", *extra,
-                       floor_div(F.col("timestamp"), window).alias("_cell"))
+    # Never null, which keeps null tests on the cell out of the scan.
+    cell = F.coalesce(floor_div(F.col("timestamp"), window), F.lit(0))
+    reads = (seg if readings is None else readings).select(*series, "timestamp", *extra, cell.alias("_cell"))
     j = reads.join(wins, [*series, "_cell"], "inner").filter(
         (F.col("timestamp") > F.col("window_lo")) & (F.col("timestamp") < F.col("window_hi"))
     )
@@ -288,10 +291,10 @@ def assign_end(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
 
 
 def assign_windows(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
-                   extra=("acc_x", "acc_y", "acc_z")) -> DataFrame:
+                   extra=("acc_x", "acc_y", "acc_z"), readings: DataFrame | None = None) -> DataFrame:
     """Readings in the windows that contain them, both anchorings, with an ``anchor`` column."""
     series = list(series)
-    end = assign_end(seg, window, series, extra).withColumn("anchor", F.lit("end"))
+    end = assign_end(seg, window, series, extra, readings).withColumn("anchor", F.lit("end"))
     start = assign_start(seg, window, series, extra).withColumn("anchor", F.lit("start"))
     cols = ["anchor", *series, "session_id", "window_idx", "window_lo", "timestamp", *extra]
     return end.select(*cols).unionByName(start.select(*cols))

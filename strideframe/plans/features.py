@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,67 +14,55 @@ from ..operators import cleaning
 from ..operators import features as feat
 from ..operators import segment as seg_ops
 from ..operators.cleaning import SERIES, clean_readings_chunked
-from ..sources.tables import FEATURE_COLUMNS, table
+from ..sources.tables import FEATURE_COLUMNS, READING_COLUMNS, table
 from ..workspace import new_dir, path_exists
 
 KEY = ["anchor", "user_id", "activity", "session_id", "window_idx"]
 SERIES_WINDOW_KEY = ["user_id", "activity", "session_id", "window_idx"]
 
 
-def segmented(readings: DataFrame, min_samples: int | None = None, gap: int = params.GAP_NS,
-              chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """Clean readings with their sessions; optionally only series above ``min_samples``."""
-    seg = seg_ops.segment(clean_readings_chunked(readings, chunk_ns), SERIES, gap, chunk_ns)
+def assigned_from_clean(clean: DataFrame, anchors=("end", "start"), min_samples: int | None = None,
+                        gap: int = params.GAP_NS, window: int = params.WINDOW_NS,
+                        chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Clean readings in their windows, with ``anchor``; optionally only series above ``min_samples``."""
+    seg = seg_ops.segment(cleaning.in_chunks(clean, chunk_ns), SERIES, gap, chunk_ns)
     if min_samples is not None:
         seg = seg.filter(F.col("series_readings") > F.lit(min_samples))
-    return seg
-
-
-def assigned_from_segments(seg: DataFrame, anchors=("end", "start"), window: int = params.WINDOW_NS) -> DataFrame:
-    """Segmented readings in their windows under the given anchorings, with ``anchor``."""
     parts = []
     for anchor in anchors:
         if anchor == "end":
-            a = seg_ops.assign_end(seg, window)
+            a = seg_ops.assign_end(seg, window, readings=clean)
         elif anchor == "start":
             a = seg_ops.assign_start(seg, window)
         else:
             raise ValueError(f"unknown anchor {anchor!r}; use 'start' or 'end'")
         parts.append(a.withColumn("anchor", F.lit(anchor)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples: int | None = None,
-                      gap: int = params.GAP_NS, window: int = params.WINDOW_NS,
-                      chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """Clean readings in their windows, with ``anchor``; optionally only series above ``min_samples``."""
-    return assigned_from_segments(segmented(readings, min_samples, gap, chunk_ns), anchors, window)
+def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples: int | None = None) -> DataFrame:
+    """Raw readings, cleaned, in their windows."""
+    return assigned_from_clean(cleaning.validate_readings(readings), anchors, min_samples)
 
 
-def features_from_segments(seg: DataFrame, anchors=("end", "start"), window: int = params.WINDOW_NS,
-                           ratio: float = params.PEAK_RATIO, truncate: bool = True,
-                           peak_axis: str = "acc_y") -> DataFrame:
-    """Labelled feature rows of segmented readings (already limited to trainable series)."""
-    a = assigned_from_segments(seg, anchors, window)
-    f = feat.window_features(a, KEY, ratio, truncate, peak_axis=peak_axis)
-    return feat.labelled(f).select(*KEY, "window_lo", *FEATURE_COLUMNS, "label")
-
-
-def compute_feature_table(readings: DataFrame, anchors=("end", "start"),
-                          min_samples: int = params.MIN_SAMPLES, gap: int = params.GAP_NS,
-                          window: int = params.WINDOW_NS, ratio: float = params.PEAK_RATIO,
-                          chunk_ns: int = params.CHUNK_NS, truncate: bool = True,
-                          peak_axis: str = "acc_y") -> DataFrame:
+def features_from_clean(clean: DataFrame, anchors=("end", "start"), min_samples: int = params.MIN_SAMPLES,
+                        gap: int = params.GAP_NS, window: int = params.WINDOW_NS,
+                        ratio: float = params.PEAK_RATIO, chunk_ns: int = params.CHUNK_NS,
+                        truncate: bool = True, peak_axis: str = "acc_y") -> DataFrame:
     """One labelled row of eleven features per non-empty window of every trainable series.
 
     ``truncate`` and ``peak_axis`` keep the standard peak rule by default
     (truncated y); ``truncate=False`` compares unrounded values.
     """
-    seg = segmented(readings, min_samples, gap, chunk_ns)
-    return features_from_segments(seg, anchors, window, ratio, truncate, peak_axis)
+    a = assigned_from_clean(clean, anchors, min_samples, gap, window, chunk_ns)
+    f = feat.window_features(a, KEY, ratio, truncate, peak_axis=peak_axis)
+    return feat.labelled(f).select(*KEY, "window_lo", *FEATURE_COLUMNS, "label")
+
+
+def compute_feature_table(readings: DataFrame, anchors=("end", "start"), min_samples: int = params.MIN_SAMPLES,
+                          gap: int = params.GAP_NS, window: int = params.WINDOW_NS, **options) -> DataFrame:
+    """The labelled features of raw readings; further options as in ``features_from_clean``."""
+    return features_from_clean(cleaning.validate_readings(readings), anchors, min_samples, gap, window, **options)
 
 
 def _window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,27 +131,22 @@ def write_feature_job(readings: DataFrame, out_path: str, anchor: str, quarantin
                       gap: int = params.GAP_NS, window: int = params.WINDOW_NS) -> DataFrame:
     """Raw readings to a written feature table for one anchoring, rejected rows quarantined.
 
-    The output is written only when absent, unless ``overwrite``; no examples
-    give an empty table. Returns the written table read back.
+    Versions are chosen once; features and quarantine both read that table. The
+    output is written only when absent, unless ``overwrite``; no examples give
+    an empty table. The quarantine is written last: a job that stopped before
+    it can be run again and adds what is missing. Returns the written features.
     """
     spark = readings.sparkSession
-    if path_exists(spark, out_path) and not overwrite:
+    present = path_exists(spark, out_path) and not overwrite
+    if present and path_exists(spark, quarantine_path):
         raise FileExistsError(f"{out_path} exists; pass overwrite=True to replace it")
     mode = "overwrite" if overwrite else "errorifexists"
-    cleaning.quarantine_rejected(readings, quarantine_path, mode)
-    seg = segmented(readings, min_samples, gap)
-    # End-anchored windows read the segmented readings twice (their sessions and
-    # the readings themselves); keeping them for the length of the write avoids
-    # recomputing the scan and its shuffles. Start-anchored windows read them once.
-    shared = anchor == "end"
-    if shared:
-        seg = seg.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ft = features_from_segments(seg, (anchor,), window).drop("anchor")
-        ft.write.mode(mode).parquet(out_path)
-    finally:
-        if shared:
-            seg.unpersist()
+    judged = cleaning.write_judged(readings, new_dir(spark, "judged-readings"))
+    if not present:
+        clean = judged.filter(~F.col("rejected")).select(*READING_COLUMNS)
+        features = features_from_clean(clean, (anchor,), min_samples, gap, window)
+        features.drop("anchor").write.mode(mode).parquet(out_path)
+    judged.filter("rejected").drop("rejected").write.mode(mode).parquet(quarantine_path)
     return spark.read.parquet(out_path)
 
 

@@ -29,9 +29,18 @@ def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.upsert_readings(_readings(spark, tables_dir))
 
 
-def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean readings every downstream job uses."""
-    return _clean(spark, tables_dir)
+def validate_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean readings every downstream job uses, with the rejected ones set aside.
+
+    Writes the current versions below ``out_dir`` in one pass: clean rows to
+    ``versions/rejected=false``, the others with their ``reason`` to
+    ``versions/rejected=true``, and the rows per reason to ``rejection_counts``.
+    """
+    base = out_dir or new_dir(spark, "validated")
+    judged = cleaning.write_judged(_readings(spark, tables_dir), f"{base}/versions")
+    counts = judged.filter("rejected").groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts.write.parquet(f"{base}/rejection_counts")
+    return judged.filter(~F.col("rejected")).select(*READING_COLUMNS)
 
 
 def validate_readings_job(spark: SparkSession, tables_dir: str, out_path: str,
@@ -152,7 +161,7 @@ def project_timed_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_series(spark: SparkSession, tables_dir: str, ascending: bool = True) -> DataFrame:
     """Every clean reading with its 1-based rank in its series by time."""
-    return series.rank_in_series(_clean(spark, tables_dir), ascending=ascending)
+    return series.rank_in_series(cleaning.clean_readings_chunked(_readings(spark, tables_dir)), ascending=ascending)
 
 
 def series_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import params
 from ..functions.values import floor_div, int_div
 from ..operators import segment as seg_ops
-from ..operators.cleaning import SERIES, clean_readings_chunked
+from ..operators.cleaning import SERIES, clean_readings_chunked, in_chunks, validate_readings
 from ..sources.tables import table
 
 
@@ -62,8 +62,9 @@ def generate_windows(spark: SparkSession, tables_dir: str, gap: int = params.GAP
 def assign_windows(spark: SparkSession, tables_dir: str, gap: int = params.GAP_NS,
                    window: int = params.WINDOW_NS) -> DataFrame:
     """Readings matched to the windows containing them, both anchorings."""
-    seg = segmented_readings(spark, tables_dir, gap)
-    return seg_ops.assign_windows(seg, window).drop("window_lo")
+    clean = validate_readings(table(spark, tables_dir, "readings"))
+    seg = seg_ops.segment(in_chunks(clean), SERIES, gap)
+    return seg_ops.assign_windows(seg, window, readings=clean).drop("window_lo")
 
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 from strideframe.operators import cleaning, merge, reports
 
@@ -152,7 +153,7 @@ def test_label_variants_fold_case_and_space(spark):
 def test_current_versions_are_partitioned_for_sessions(spark):
     rows = [(1, "Walking", t, 1.0, 1.0, 1.0, T1) for t in range(10)]
     plan = cleaning.clean_readings_chunked(df(spark, rows))._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(user_id" in plan
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, activity#\d+, _chunk#", plan)
 
 
 def test_merge_job_reruns_apply_nothing_twice(spark, scratch):
@@ -173,6 +174,21 @@ def test_merge_job_reruns_apply_nothing_twice(spark, scratch):
     assert sorted((r.batch_id, r.version) for r in ledger) == [(1, 1), (2, 2)]
 
 
+def test_validation_sets_rejected_rows_aside_and_counts_them(spark, scratch):
+    from strideframe.plans.readings import validate_readings
+
+    rows = [(1, "Walking", 0, 1.0, 1.0, 1.0, T1), (1, "n/a", 1, 1.0, 1.0, 1.0, T1), (1, None, 1, 1.0, 1.0, 1.0, T1),
+            (1, "Walking", 2, 1.0, 1.0, 1.0, T1), (1, "Walking", 2, NAN, 1.0, 1.0, T2)]
+    df(spark, rows).write.parquet(f"{scratch}/t/readings.parquet")
+    clean = validate_readings(spark, f"{scratch}/t", f"{scratch}/validated")
+    assert [(r.activity, r.timestamp) for r in clean.collect()] == [("Walking", 0)]
+    reasons = {"unknown_activity": 1, "null_activity": 1, "nan_axis": 1}
+    aside = spark.read.parquet(f"{scratch}/validated/versions/rejected=true").collect()
+    assert sorted(r.reason for r in aside) == sorted(reasons)
+    counts = spark.read.parquet(f"{scratch}/validated/rejection_counts").collect()
+    assert {r.reason: r.n_rows for r in counts} == reasons
+
+
 def test_validate_job_writes_clean_and_quarantine(spark, scratch):
     from strideframe.plans.readings import validate_readings_job
 

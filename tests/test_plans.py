@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strideframe.plans import features, windows
+from strideframe.plans import features, readings, windows
 
 
 def plan_text(df):
@@ -59,12 +59,26 @@ def test_feature_job_writes_once_unless_overwrite(spark, tables, tmp_path):
     assert rejected.filter("reason is null").count() == 0
 
 
-def test_start_features_scan_readings_once(spark, tables):
-    from strideframe.plans.features import compute_feature_table
-    from strideframe.sources.tables import table
-
-    df = compute_feature_table(table(spark, tables, "readings"), ("start",))
+def final_plan(df):
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("job", [features.start_features, features.feature_table, windows.assign_windows])
+def test_window_jobs_scan_readings_once(spark, tables, job):
+    final = final_plan(job(spark, tables))
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_projections_shuffle_readings_once(spark, tables):
+    assert final_plan(readings.project_axes(spark, tables)).count("Exchange hashpartitioning") == 1
+
+
+def test_a_stopped_feature_job_can_be_repeated(spark, tables, tmp_path):
+    rows = spark.read.parquet(f"{tables}/readings.parquet")
+    out = str(tmp_path / "features")
+    n = features.write_feature_job(rows, out, "end", str(tmp_path / "first")).count()
+    # As after a stop between the two writes: features are there, this quarantine is not.
+    assert features.write_feature_job(rows, out, "end", str(tmp_path / "second")).count() == n
+    assert spark.read.parquet(str(tmp_path / "second")).count() == spark.read.parquet(str(tmp_path / "first")).count() > 0
