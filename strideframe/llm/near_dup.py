@@ -7,8 +7,9 @@ equal positions, corrected for chance matches; what may reach the threshold is
 compared exactly. Documents with equal shingle sets are first folded into one.
 
 Pairs within a bucket are not listed. Each bucket links its documents to one of
-them; buckets that then lie in one component are done. Others get another hub,
-and only what is still apart after that is compared document by document.
+them; buckets that then lie in one component are done. Others get another hub.
+What is still apart after that is compared where two documents share one of their
+rarest shingles, which every pair of similar sets does.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 #: Bits kept of each minimum, and how far an estimate may lie below the threshold: five standard deviations.
 LOW_BITS, SLACK = 4, 0.2
-#: Minima of the closer estimate, of which one bit is kept, and five standard deviations of it.
-FINE, FINE_SLACK = 2048, 0.075
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * np.uint64(0x8CB92BA72F3D8DD7)) | np.uint64(1)
 _BLOCK = 2048
 
@@ -100,22 +99,32 @@ def may_reach(a: Column, b: Column, percent: int) -> Column:
     return equal >= MINIMA * (chance + (1 - chance) * (percent / 100 - SLACK))
 
 
-def fine_sketch(full: DataFrame) -> DataFrame:
-    """``doc_id`` and one bit of each of ``FINE`` minima, for the few documents that need a closer estimate."""
-    factors = mix(np.arange(1, FINE + 1, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)) | np.uint64(1)
+def rare_partners(full: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of documents in different components that share one of their rarest shingles.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for found in batch.column(1):
-                hashes = found.values.to_numpy(zero_copy_only=False).view(np.uint64)
-                minima = np.full(FINE, 2**64 - 1, np.uint64)
-                for k in range(0, len(hashes), 256):
-                    minima = np.minimum(minima, (factors[:, None] * hashes[None, k : k + 256]).min(axis=1))
-                rows.append(np.packbits((minima >> np.uint64(32)).astype(np.uint8) & 1).view(np.int64))
-            yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], ["doc_id", "fine"])
-
-    return full.mapInArrow(run, "doc_id long, fine array<long>")
+    ``full`` holds ``doc_id``, ``component`` and ``shingles``. Of two sets of ``n`` shingles that
+    reach the similarity, the ``n - ceil(percent * n / 100) + 1`` rarest of each have one in common,
+    so no link is missed. A passage that many documents share is common and proposes nothing.
+    """
+    rows = full.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = rows.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    # Shingles of a single document come first in the order and match nothing, so only their number counts.
+    rare = F.expr(f"size(found) + 1 - ({percent} * n + 99) div 100").cast("int")
+    firsts = written(
+        rows.join(held.hint("merge"), "shingle")
+        .groupBy("doc_id", "component", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("found"))
+        .where(rare > 0)
+        .select("doc_id", "component", "n", F.size("found").alias("size"), F.posexplode(F.slice("found", F.lit(1), rare)).alias("k", "s"))
+        .select("doc_id", "component", "n", (F.col("size") - F.col("k")).alias("left"), "s.shingle"),
+        "rare-shingles",
+    )
+    a, b = firsts.alias("a"), firsts.alias("b")
+    # From the first shingle that two sets share on, both must hold as many as they have to share.
+    enough = F.least("a.left", "b.left") * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
+    apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & enough)
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -212,20 +221,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         found = components(links)
         left = apart(found)
     if not left.isEmpty():
-        # All that are still apart are compared, each pair in the first bucket that it shares.
-        fine = fine_sketch(full.join(left.select("doc_id").distinct(), "doc_id", "left_semi"))
-        rows = written(left.join(sets.select("doc_id", "bands"), "doc_id").join(fine, "doc_id"), "open-rows")
-        a, b = rows.alias("a"), rows.alias("b")
-        differing = sum(F.bit_count(F.col("a.fine")[k].bitwiseXOR(F.col("b.fine")[k])) for k in range(FINE // 64))
-        shared = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
-        pairs = a.join(
-            b,
-            (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.doc_id") < F.col("b.doc_id"))
-            & (F.col("a.component") != F.col("b.component"))
-            & (2 * differing <= FINE * (1 - percent / 100 + FINE_SLACK))
-            & (F.array_position(shared, True) == F.col("a.band") + 1),
-        ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+        open_sets = full.join(left.select("doc_id", "component").distinct(), "doc_id")
+        pairs = rare_partners(open_sets, percent)
         found = components(links.unionByName(_links(pairs, sets, full, percent)))
     of_set = (
         sets.select("set_id", "doc_id")

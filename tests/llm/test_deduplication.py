@@ -1,3 +1,4 @@
+import random
 import re
 
 from strideframe.llm import decontaminate, line_dedup, near_dup, repeated_text
@@ -53,6 +54,22 @@ def test_near_duplicates_match_all_pairs(docs):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_rare_shingles_propose_every_similar_pair(spark):
+    rng = random.Random(3)
+    common = set(range(40))
+    sets = {k: common | {100 * k + i for i in range(rng.randint(8, 30))} for k in range(1, 40)}
+    for k in range(40, 60):  # near copies of various sizes, similar or just not
+        base = sorted(sets[k - 30])
+        sets[k] = set(base[rng.randint(0, 14) :]) | {-k, -100 * k}
+    sets[60], sets[61] = {7}, {7}
+    full = spark.createDataFrame([(k, k % 7, sorted(s)) for k, s in sets.items()], "doc_id long, component long, shingles array<long>")
+    pairs = {(r.a, r.b) for r in near_dup.rare_partners(full, 75).collect()}
+    apart = {(a, b) for a in sets for b in sets if a < b and a % 7 != b % 7}
+    similar = {(a, b) for a, b in apart if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(similar) > 5 and similar <= pairs <= apart
+    assert len(pairs) < len(apart) / 4  # a passage that all share proposes few
+
+
 def test_items_are_found_inside_documents(spark, docs):
     texts = texts_of(docs)
     parts = [" ".join(texts[k].split()[a : a + n]) for k, a, n in ((4, 3, 12), (5, 20, 30), (6, 0, 55), (7, 30, 18))]
