@@ -112,15 +112,25 @@ def test_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recognize_activity_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           anchor: str = "end", seed: int = params.SPLIT_SEED) -> DataFrame:
+                           anchor: str = "end", seed: int = params.SPLIT_SEED,
+                           user_lo: int | None = None, user_hi: int | None = None,
+                           min_samples: int = params.MIN_SAMPLES, gap: int = params.GAP_NS,
+                           window: int = params.WINDOW_NS, readings: DataFrame | None = None) -> DataFrame:
     """The whole training job: features, 60/40 split, tree and forest, one report row.
 
     Writes the feature table and both fitted models below ``out_dir``. With no
-    feature rows nothing is fitted and no row is returned.
+    feature rows nothing is fitted and no row is returned. Only subjects from
+    ``user_lo`` to ``user_hi`` take part, where given. ``readings`` replaces the
+    folder's table, for instance with a frame from another Spark source.
     """
     base = out_dir or new_dir(spark, "recognize")
-    feats = write_feature_job(table(spark, tables_dir, "readings"), f"{base}/features", anchor,
-                              f"{base}/rejected")
+    rows = table(spark, tables_dir, "readings") if readings is None else readings
+    if user_lo is not None:
+        rows = rows.filter(F.col("user_id") >= user_lo)
+    if user_hi is not None:
+        rows = rows.filter(F.col("user_id") <= user_hi)
+    feats = write_feature_job(rows, f"{base}/features", anchor, f"{base}/rejected",
+                              min_samples=min_samples, gap=gap, window=window)
     split = splits.train_test_split(feats, KEY, params.TRAIN_FRACTION, seed).checkpoint()
     counts = split.agg(
         F.count(F.lit(1)).alias("sample_size"),

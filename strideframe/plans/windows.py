@@ -44,9 +44,10 @@ def sessionize(spark: SparkSession, tables_dir: str, gap: int = params.GAP_NS) -
 
 
 def session_intervals(spark: SparkSession, tables_dir: str, gap: int = params.GAP_NS,
-                      window: int = params.WINDOW_NS) -> DataFrame:
-    """Every session's start, end, whole windows and readings."""
-    return seg_ops.sessions_from_segmented(segmented_readings(spark, tables_dir, gap), window)
+                      window: int = params.WINDOW_NS, drop_empty: bool = False) -> DataFrame:
+    """Every session's start, end, whole windows and readings; ``drop_empty`` leaves out those without a window."""
+    sessions = seg_ops.sessions_from_segmented(segmented_readings(spark, tables_dir, gap), window)
+    return sessions.filter(F.col("n_windows") > 0) if drop_empty else sessions
 
 
 def generate_windows(spark: SparkSession, tables_dir: str, gap: int = params.GAP_NS,
