@@ -2,7 +2,8 @@
 
 Each job streams one table file of a folder (selected with a file glob) and
 stops when everything present has been read; the same functions of
-``strideframe.streaming`` serve folders where new files keep arriving.
+``strideframe.streaming`` serve folders where new files keep arriving. A job that was
+stopped goes on where it was when it is started again with the same ``out_dir``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import FEATURE_COLUMNS
 from ..streaming import landing as landing_stream
 from ..streaming import live as live_stream
-from ..workspace import is_dir, new_dir
+from ..workspace import is_dir, new_dir, path_exists
 from .training import fit_tree_to
 
 
@@ -40,44 +41,45 @@ def _run_live(spark: SparkSession, tables_dir: str, cfg: live_stream.LiveConfig,
     live_stream.finish_live(spark, cfg)
 
 
-def stream_dedupe_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedupe_live(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live readings with retries and too-late rows removed, each reading emitted once."""
-    base = new_dir(spark, "live-dedupe")
+    base = out_dir or new_dir(spark, "live-dedupe")
     cfg = live_stream.LiveConfig(out_dir=f"{base}/out")
     _run_live(spark, tables_dir, cfg, base)
     return live_stream.deduped_live(spark, cfg)
 
 
-def stream_live_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_live_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each subject's recording sessions maintained from the live stream."""
-    base = new_dir(spark, "live-sessions")
+    base = out_dir or new_dir(spark, "live-sessions")
     cfg = live_stream.LiveConfig(out_dir=f"{base}/out", sessions=True)
     _run_live(spark, tables_dir, cfg, base)
     return live_stream.live_sessions(spark, cfg)
 
 
-def stream_live_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_live_window_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Window features of live sessions, each window emitted once it can no longer change."""
-    base = new_dir(spark, "live-windows")
+    base = out_dir or new_dir(spark, "live-windows")
     cfg = live_stream.LiveConfig(out_dir=f"{base}/out", windows=True)
     _run_live(spark, tables_dir, cfg, base)
     return live_stream.live_windows(spark, cfg).select("user_id", "window_lo", *FEATURE_COLUMNS)
 
 
-def stream_live_predictions(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """The saved tree's prediction for each live window as the stream arrives."""
-    base = new_dir(spark, "live-predictions")
+def stream_live_predictions(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """The saved tree's prediction for each live window as the stream arrives; a tree in ``out_dir`` is used again."""
+    base = out_dir or new_dir(spark, "live-predictions")
     path = model_path or f"{base}/tree"
-    if model_path is None:
+    if model_path is None and not path_exists(spark, path):
         fit_tree_to(spark, tables_dir, path)
     cfg = live_stream.LiveConfig(out_dir=f"{base}/out", windows=True, model_path=path)
     _run_live(spark, tables_dir, cfg, base)
     return live_stream.live_windows(spark, cfg).select("user_id", "window_lo", "prediction")
 
 
-def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live rows, too-late rows, retries and largest delay per subject and arrival hour."""
-    base = new_dir(spark, "live-delays")
+    base = out_dir or new_dir(spark, "live-delays")
     cfg = live_stream.LiveConfig(out_dir=f"{base}/out", dedupe=False, late_stats=True)
     _run_live(spark, tables_dir, cfg, base)
     return live_stream.delay_stats(spark, cfg)
