@@ -7,6 +7,10 @@ closer look. They are shuffled with the bytes of their strings. The suffixes tha
 share an anchor are then merge-sorted; two suffixes are compared by a binary search
 over prefix hashes for the length that they share. Neighbours that agree over
 ``LENGTH`` bytes are checked byte by byte.
+
+At the edges of a passage that very many documents share, an anchor meets other bytes
+in each of them. The strings of such crowded anchors are shuffled one by one, by their
+own hash, so that no task gets all of them.
 """
 
 from __future__ import annotations
@@ -15,20 +19,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strideframe.llm.line_dedup import maybe_repeated, seen_twice
-from strideframe.llm.shared import byte_sums, mix, text_bytes
+from strideframe.llm.shared import byte_sums, mix, text_bytes, written
 
 LENGTH, GRAM = 50, 20
 #: Bits of the filter of anchors, of which a text has one for about 16 bytes.
 FILTER_BITS = 1 << 28
+#: Places from which an anchor is crowded, as estimated from one document in ``_SAMPLE``; no more anchors than ``_MOST`` are.
+CROWDED = 512
+_SAMPLE, _MOST = 16, 1 << 20
 _SPAN = LENGTH - GRAM + 1
 _SLICE = 1 << 20
 _CHUNK = 20_000
 _SLOTS = 1 << 22
+#: Documents that are searched for suspected strings at a time, and rows that a task remembers to fold equal ones.
+_DOCS, _KNOWN = 1000, 1 << 18
 
 _FOUND = "anchor long, doc_id long, at long, place int, bytes binary"
 _CUTS = "doc_id long, start long, end long"
@@ -165,27 +175,73 @@ def _later(rows: list[tuple]) -> list[tuple[int, int, int]]:
     classes = np.flatnonzero(~equal)
     smallest = np.repeat(np.minimum.reduceat(ids, classes), np.diff(np.r_[classes, len(ids)]))
     gone = np.sort(source[ids > smallest])
-    breaks = np.flatnonzero(np.r_[True, (np.diff(offset[gone]) != 1) | (np.diff(owner[gone]) > 0)]) if len(gone) else gone
+    if not len(gone):
+        return cuts
+    breaks = np.flatnonzero(np.r_[True, (np.diff(offset[gone]) != 1) | (np.diff(owner[gone]) > 0)])
     for a, b in zip(breaks.tolist(), [*breaks[1:].tolist(), len(gone)], strict=True):
         for _, doc_id, at, _, _ in flat[owner[gone[a]]]:
             cuts.append((doc_id, at + int(offset[gone[a]]), at + int(offset[gone[b - 1]]) + LENGTH))
     return cuts
 
 
-def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of stretches of bytes that documents with smaller ids hold too; they may overlap."""
-    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+def crowded_anchors(docs: DataFrame, bitmap, crowded: int = CROWDED, sample: int = _SAMPLE) -> np.ndarray:
+    """The suspected anchors that stand in about ``crowded`` places or more, estimated from one document in ``sample``."""
 
-    def hashes(batch: pa.RecordBatch) -> np.ndarray:
-        found = [np.unique(np.concatenate([anchors(part)[2] for _, part in _parts(data)])) for _, data in _texts(batch)]
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([np.zeros(0, np.uint64), *(anchors(part)[2] for _, data in _texts(batch) for _, part in _parts(data))])
+            hashes, counts = np.unique(found[maybe_repeated(bitmap.value, found, 1)], return_counts=True)
+            yield pa.record_batch({"anchor": pa.array(hashes.view(np.int64)), "n": pa.array(counts, pa.int64())})
 
-    bitmap = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, hashes, filter_bits, 1))  # filter_bits / 8 bytes
+    sampled = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample)) == 0).mapInArrow(count, "anchor long, n long")
+    counts = written(sampled.groupBy("anchor").agg(F.sum("n").alias("n")), "anchor-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # At most _MOST anchors can have that share of all places.
+    return np.array([r[0] for r in counts.where(F.col("n") >= max(crowded / sample, total / _MOST)).select("anchor").collect()], np.int64)
+
+
+def _strings(rows: list[tuple]) -> Iterator[tuple]:
+    """Each string of the rows as a row of its own, under its own hash."""
+    for _, doc_id, at, place, text in rows:
+        for k in range(len(text) - LENGTH + 1):
+            string = text[k : k + LENGTH]
+            yield xxhash.xxh3_64_intdigest(string) - (1 << 63), doc_id, at + k, place - k, string
+
+
+def _fold(rows: list[tuple], least: dict[tuple, int]) -> tuple[list[tuple], list[tuple]]:
+    """Rows that must travel with their bytes, and whole stretches that a smaller ``doc_id`` is known to hold.
+
+    ``least`` has the smallest ``doc_id`` that sent the same bytes so far, and is kept up to date.
+    """
+    for anchor, doc_id, _, place, text in rows:
+        key = (anchor, place, text)
+        least[key] = min(doc_id, least.get(key, doc_id))
+    kept, known = [], []
+    for row in rows:
+        anchor, doc_id, at, place, text = row
+        if doc_id == least[anchor, place, text]:
+            kept.append(row)
+        elif known and known[-1][0] == doc_id and known[-1][1] <= at <= known[-1][2]:
+            known[-1][2] = max(known[-1][2], at + len(text))
+        else:
+            known.append([doc_id, at, at + len(text)])
+    return kept, [(hash((doc_id, start)), doc_id, start, end - start, None) for doc_id, start, end in known]
+
+
+def suspected_strings(docs: DataFrame, bitmap, crowded: np.ndarray) -> DataFrame:
+    """The places of strings that documents may share, with the key ``anchor`` under which equal strings meet.
+
+    Strings stand in runs that share an anchor, those of ``crowded`` anchors singly. Rows
+    without ``bytes`` are stretches of ``place`` bytes that are known to repeat.
+    """
+    many = docs.sparkSession.sparkContext.broadcast(crowded)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        least: dict[tuple, int] = {}
+        for batch in (b.slice(k, _DOCS) for b in batches for k in range(0, b.num_rows, _DOCS)):
+            if len(least) > _KNOWN:
+                least.clear()
             rows: list[tuple] = []
-            seen: dict[tuple, int] = {}
             for doc_id, data in _texts(batch):
                 for base, part in _parts(data):
                     first, place, found = anchors(part)
@@ -193,24 +249,29 @@ def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataF
                     raw = part.tobytes()
                     for k in np.flatnonzero(maybe_repeated(bitmap.value, found, 1)).tolist():
                         rows.append((int(found[k].view(np.int64)), doc_id, base + int(first[k]), int(place[k] - first[k]), raw[first[k] : ends[k]]))
-            for row in rows:
-                key = (row[0], row[3], row[4])
-                seen[key] = min(row[1], seen.get(key, row[1]))
-            # Of equal rows only the first document's needs its bytes; the others already repeat and travel as whole stretches.
-            kept, known = [], []
-            for row in rows:
-                anchor, doc_id, at, place, text = row
-                if doc_id == seen[anchor, place, text]:
-                    kept.append(row)
-                elif known and known[-1][0] == doc_id and at <= known[-1][2]:
-                    known[-1][2] = at + len(text)
-                else:
-                    known.append([doc_id, at, at + len(text)])
-            rows = kept + [(hash((doc_id, start)), doc_id, start, end - start, None) for doc_id, start, end in known]
+            rows, known = _fold(rows, least)
+            if len(many.value):
+                single = np.isin(np.array([row[0] for row in rows], np.int64), many.value).tolist()
+                strings, more = _fold(list(_strings([row for row, x in zip(rows, single, strict=True) if x])), least)
+                rows = [row for row, x in zip(rows, single, strict=True) if not x] + strings
+                known += more
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            columns = list(zip(*rows, *known, strict=True)) or [[]] * 5
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in _FOUND.split(", ")])
 
+    return docs.mapInArrow(suspects, _FOUND)
+
+
+def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS, crowded: int = CROWDED, sample: int = _SAMPLE) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of stretches of bytes that documents with smaller ids hold too; they may overlap."""
+    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+
+    def hashes(batch: pa.RecordBatch) -> np.ndarray:
+        found = [np.unique(np.concatenate([anchors(part)[2] for _, part in _parts(data)])) for _, data in _texts(batch)]
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+    bitmap = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, hashes, filter_bits, 1))  # filter_bits / 8 bytes
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
@@ -228,7 +289,7 @@ def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataF
                 held.append(row)
         yield cut(held)
 
-    found = docs.mapInArrow(suspects, _FOUND)
+    found = suspected_strings(docs, bitmap, crowded_anchors(docs, bitmap, crowded, sample))
     return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, _CUTS)
 
 

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from strideframe.llm import decontaminate, line_dedup, near_dup, repeated_text
 
 SMALL_FILTER = 1 << 20
@@ -98,6 +100,33 @@ def test_repeated_strings_go_from_later_documents(docs):
     assert {r.doc_id: bytes(r.bytes) for r in rows if r.doc_id is not None} == want
 
 
+def test_repeats_within_one_document_stay():
+    assert repeated_text._later([(1, 5, 0, 0, b"ab" * 40), (1, 5, 200, 1, b"ab" * 40)]) == []
+
+
+def test_a_passage_in_very_many_documents_is_spread_over_tasks(spark):
+    """Made-up texts: one passage with other bytes around it in each document."""
+    rng = random.Random(9)
+    noise = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(90))
+    passage = noise() + noise()
+    texts = {k: noise() + passage + noise() for k in range(1, 601)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    bitmap = spark.sparkContext.broadcast(np.full(SMALL_FILTER // 8, 255, np.uint8))  # every string is suspected
+    crowded = repeated_text.crowded_anchors(docs, bitmap, 100, 2)
+    groups = [repeated_text.suspected_strings(docs, bitmap, x).groupBy("anchor").count() for x in (crowded[:0], crowded)]
+    largest = [g.agg({"count": "max"}).first()[0] for g in groups]
+    assert largest[0] >= 600 and largest[1] < 100
+    cuts = {}
+    for r in repeated_text.repeated_stretches(docs, SMALL_FILTER, 100, 2).collect():
+        cuts.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    first, want = {}, {}
+    for k, text in texts.items():
+        for at in range(len(text) - 49):
+            if first.setdefault(text[at : at + 50], k) < k:
+                want.setdefault(k, set()).update(range(at, at + 50))
+    assert cuts == want and len(want) == 599
+
+
 def test_empty_tables(spark, no_docs):
     assert line_dedup.drop_repeated_lines(no_docs, filter_bits=SMALL_FILTER).count() == 0
     assert near_dup.near_duplicates(no_docs).count() == 0
