@@ -48,9 +48,9 @@ class TokenIds:
         ranks = {bytes(chars[c] for c in word): k for word, k in vocabulary if word not in self.special}
         self.plain = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> bytes:
-        """The ids as unsigned little-endian 32-bit numbers."""
-        if any(x in text for x in self.special):
+    def encode(self, text: str, special: bool = True) -> bytes:
+        """The ids as unsigned little-endian 32-bit numbers; without ``special``, names of special tokens are plain text."""
+        if special and any(x in text for x in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.plain.encode_ordinary(text)
