@@ -46,6 +46,8 @@ _ASIDE_NAMES = frozenset(
     menu nav navbar navigation newsletter notice pagination popup promo promoted related reply replies share sharing sidebar social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+#: What follows in a name tells of another part of the page: the element "has-sidebar" is not the sidebar.
+_LAYOUT = re.compile(r"""(?<![a-z])(?:has|no|with|without)[_-][^\s"']*""")
 _MAIN_TAGS = frozenset(("article", "main"))
 #: Their end tags may be left out: the next one of the kind, or the parent's end, closes them.
 _OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
@@ -54,7 +56,7 @@ _OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
 def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """The page's blocks in order: text, characters of it in links, whether inside an article, whether in a part around it."""
     found: list[tuple[str, int, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # open tag, inside an article, in a part around it
+    stack: list[tuple[str, bool, int]] = []  # open tag, inside an article, in a part around it (1: by name, 2: by tag)
     text: list[str] = []
     linked = links = 0
     raw = ""
@@ -64,8 +66,8 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         nonlocal linked
         words = " ".join("".join(text).split())
         if words:
-            inside, aside = stack[-1][1:] if stack else (False, False)
-            found.append((words, linked, inside, aside))
+            inside, aside = stack[-1][1:] if stack else (False, 0)
+            found.append((words, linked, inside, aside > 0))
         text.clear()
         linked = 0
 
@@ -102,12 +104,19 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         elif tag not in _VOID:
             if tag in _OPEN_ENDED and stack and stack[-1][0] == tag:
                 stack.pop()
-            inside, aside = stack[-1][1:] if stack else (False, False)
-            names = {w for n in _NAMED.findall(m[3]) for w in re.split(r"[^a-z]+", n.lower())} if m[3] else set()
+            inside, aside = stack[-1][1:] if stack else (False, 0)
+            names = {w for n in _NAMED.findall(m[3]) for w in re.split(r"[^a-z]+", _LAYOUT.sub("", n.lower()))} if m[3] else set()
             main = tag in _MAIN_TAGS or "main" in names
+            named = bool(names & _ASIDE_NAMES) and tag not in ("html", "body")
+            # A name may be that of a layout around the article; comments and teasers are named themselves or stand in an article.
+            if main and not named and aside == 1 and all(x[0] != "article" for x in stack):
+                aside = 0
             # A header inside an article holds its title.
-            around = tag in _ASIDE_TAGS or (tag == "header" and not inside) or (not main and bool(names & _ASIDE_NAMES))
-            stack.append((tag, inside or main, aside or around))
+            if tag in _ASIDE_TAGS or (tag == "header" and not inside):
+                aside = 2
+            elif named and not main:
+                aside = max(aside, 1)
+            stack.append((tag, inside or main, aside))
     if not raw:
         add(page[at:])
     end_block()

@@ -81,6 +81,22 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<script>x")] == [""] * 4
 
 
+def test_names_of_layouts_do_not_hide_the_article():
+    body = "This is the story of a town that was built on the side of a hill."
+    article = f"<article><p>{body}</p></article>"
+    for page in (
+        f'<html class="no-banner"><body class="no-sidebar custom-header">{article}</body></html>',
+        f'<body class="left-sidebar header"><div><p>{body}</p></div></body>',
+        f'<div id="content-with-sidebar"><p>{body}</p></div>',
+        f'<div class="sidebar-left"><div>{article}</div><div class="sidebar"><p>{body}</p></div></div>',
+        f'<main><div class="widget-page">{article}</div></main>',
+        f'{article}<div id="comments"><article class="comment"><p>{body}</p></article></div>',
+        f'<article><p>{body}</p><div class="related"><article><p>{body}</p></article></div></article>',
+        f"{article}<aside>{article}</aside>",
+    ):
+        assert html_text.main_text(page) == body, page
+
+
 def test_token_files_are_split_at_end_ids(spark, scratch):
     ids = [7, 9, 5, 9, 9, 4, 4, 4, 4, 4, 9, 6]
     for name, part in (("a", ids), ("b", []), ("c", [9]), ("d", [1, 2])):
