@@ -2,7 +2,8 @@
 
 The fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 Beside them, broad generators propose every longer number and every long code with
-digits. Gradient-boosted trees score the proposals by their form and by the words
+digits. Where numbers stand side by side, every run of them is proposed, so that
+proposals overlap. Gradient-boosted trees score the proposals by their form and by the words
 before them; a threshold calibrated on held-out examples decides. The examples are
 made from templates by rule, as no corpus carries labels for such spans. Everything
 here is DataFrame expressions and Spark's own trees.
@@ -28,13 +29,17 @@ PATTERNS = {
 }
 #: Broad generators of candidates for the trees.
 CANDIDATES = {"number": r"[+(]?[0-9][0-9().\x20/-]{5,}[0-9]", "code": r"[A-Za-z0-9_/+=-]{20,}"}
+#: A number without spaces or slashes, and how many of them one candidate may hold beside a whole stretch.
+_GROUP, _GROUPS = r"[+(]?[0-9](?:[0-9().-]*[0-9)])?", 8
 
-#: Made-up contexts: ``#`` stands for a digit, ``~`` for a hexadecimal one.
+#: Made-up contexts: ``#`` stands for a digit, ``~`` for a hexadecimal one; a private span stands between ``<`` and ``>``.
 PRIVATE = (
-    *("call me at ###-###-####", "tel. (###) ###-####", "phone ### ### ####", "fax ##########", "mobile 0### #######"),
-    *("card ####-####-####-####", "paid with ################", "and then ################ was", "#### #### #### ####"),
-    *('token = "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"', "key: ~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "password=~~~~~~~~~~~~~~~~~~~~~~~~"),
-    *("ssn ###-##-####", "account ############", "the #################"),
+    *("call me at <###-###-####>", "tel. <(###) ###-####>", "phone <### ### ####>", "fax <##########>", "mobile <0### #######>"),
+    *("card <####-####-####-####>", "paid with <################>", "and then <################> was", "<#### #### #### ####>"),
+    *('token = "<~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~>"', "key: <~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~>", "<password=~~~~~~~~~~~~~~~~~~~~~~~~>"),
+    *("ssn <###-##-####>", "account <############>", "the <#################>", "or <+# (###) ###-####> now", "at <+## ### ### ####>"),
+    *("with <#### #### #### ####> <#### #### #### ####> and", "<####-####-####-####> <####-####-####-####>", "<################> <################>"),
+    *("at <+# (###) ###-####> <+# (###) ###-####>", "<###-###-####> <################> was", "<(###) ###-####> <#### #### #### ####>"),
 )
 PUBLIC = (
     *("on 20##-##-## it", "from ##/##/20## to", "in 19##-20## they", "version ##.##.####", "about ### ### ### people", "at ##.##.20##"),
@@ -84,18 +89,47 @@ _VALID = {
 }
 
 
+def _runs(stretch: Column) -> Column:
+    """A stretch of numbers and, if it has several, every run of up to ``_GROUPS`` of them that is long enough."""
+    part = lambda first, end, found, before: F.struct(first.alias("start"), end.alias("end"), found.alias("found"), before.alias("before"))
+    whole = F.array(part(stretch["start"], stretch["end"], stretch["found"], stretch["before"]))
+
+    def run(a: Column, b: Column) -> Column:
+        found = F.substring(stretch["found"], a["start"] + 1, b["end"] - a["start"])
+        before = F.right(F.concat(stretch["before"], F.left(stretch["found"], a["start"])), F.lit(24))
+        return part(stretch["start"] + a["start"], stretch["start"] + b["end"], found, before)
+
+    # The groups are bound to a variable, so that they are found once for each stretch.
+    runs = F.flatten(
+        F.transform(
+            F.array(matches(stretch["found"], _GROUP)),
+            lambda groups: F.flatten(F.transform(groups, lambda a, i: F.transform(F.slice(groups, i + 1, F.lit(_GROUPS)), lambda b: run(a, b)))),
+        )
+    )
+    long_enough = F.filter(runs, lambda r: r["found"].rlike(f"^{CANDIDATES['number']}$") & (r["found"] != stretch["found"]))
+    return F.when(stretch["found"].rlike("[\x20/]"), F.concat(whole, long_enough)).otherwise(whole)
+
+
 def _candidates(text: Column) -> Column:
-    """All proposals of the broad generators with the features of their form and context."""
+    """All proposals of the broad generators with the features of their form and context; they may overlap."""
 
     def proposed(kind: str) -> Column:
         spans = matches(text, CANDIDATES[kind])
         if kind == "code":
             spans = F.filter(spans, lambda s: s["found"].rlike("[0-9]"))
+        else:
+            spans = F.flatten(F.transform(spans, _runs))
         return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["found"], s["before"]))
 
     return F.concat(*map(proposed, CANDIDATES))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with a character that no candidate holds in place of each one in the spans."""
+    blank = lambda t, s: F.concat(F.left(t, s["start"]), F.repeat(F.lit("\x01"), s["end"] - s["start"]), F.substring(t, s["end"] + 1, F.length(t)))
+    return F.aggregate(spans, text, blank)
+
+
 FEATURES = {
     "n_chars": lambda c: F.length(c["found"]),
     "n_digits": lambda c: F.length(_digits(c["found"])),
@@ -116,7 +150,7 @@ def _features(c: Column) -> list[Column]:
 
 def train_selector(spark: SparkSession) -> tuple[PipelineModel, float]:
     """Boosted trees over the made examples, and the lowest score with ``PRECISION`` on those held out."""
-    kinds = [(t, 1.0) for t in PRIVATE] + [(t, 0.0) for t in PUBLIC]
+    templates = [(t,) for t in (*PRIVATE, *PUBLIC)]
     filled = F.array_join(
         F.transform(
             F.split("template", ""),
@@ -126,11 +160,16 @@ def train_selector(spark: SparkSession) -> tuple[PipelineModel, float]:
         ),
         "",
     )
-    rows = spark.createDataFrame(kinds, "template string, label double").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(EXAMPLES_A_TEMPLATE))))
+    rows = spark.createDataFrame(templates, "template string").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(EXAMPLES_A_TEMPLATE))))
+    private = F.array_contains("private", F.col("c.found"))
+    # Pieces of a private number are no examples: the whole one is longer and goes first. Several numbers in one are wrong.
+    usable = private | (F.size("private") == 0) | F.exists("private", lambda p: F.contains(F.col("c.found"), p))
     examples = written(
-        rows.select("label", "n", filled.alias("text"))
-        .select("label", "n", F.explode(_candidates(F.col("text"))).alias("c"))
-        .select("label", "n", *_features(F.col("c")))
+        rows.select("n", filled.alias("text"))
+        .select("n", F.translate("text", "<>", "").alias("text"), F.regexp_extract_all("text", F.lit("<([^>]+)>"), F.lit(1)).alias("private"))
+        .select("n", "private", F.explode(_candidates(F.col("text"))).alias("c"))
+        .where(usable)
+        .select(private.cast("double").alias("label"), "n", *_features(F.col("c")))
         .coalesce(1),
         "pii-examples",
     )
@@ -146,8 +185,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """For each row ``doc_id``, ``base`` and ``added``: arrays of ``start``, ``rank``, ``kind`` and ``end``, in order.
 
     ``base`` holds the matches of the fixed patterns, leftmost and without overlap within
-    a kind; ``added`` the candidates that the trees select, apart from those that overlap
-    a base span or a longer selected one. Offsets are code points. Null and empty texts
+    a kind; ``added`` the candidates beside them that the trees select. Of selected ones
+    that overlap, those with a card's check digit go first, then longer ones. Offsets are code points. Null and empty texts
     hold nothing. Every row is read on its own, repeated rows alike.
     """
     spark = docs.sparkSession
@@ -161,27 +200,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
+            text.alias("text"),
             F.concat(*(spans(k, kind) for k, kind in enumerate(PATTERNS))).alias("base"),
-            _candidates(text).alias("candidates"),
-        ),
+        )
+        .select("row", "doc_id", "base", _blanked(F.col("text"), F.col("base")).alias("rest"))
+        .select("row", "doc_id", "base", _candidates(F.col("rest")).alias("candidates")),
         "pii-spans",
     )
     model, threshold = train_selector(spark)
-    proposals = found.select("row", F.explode("candidates").alias("c")).select("row", "c.kind", "c.start", "c.end", *_features(F.col("c")))
+    proposals = found.select("row", F.explode("candidates").alias("c")).select("row", "c.kind", "c.start", "c.end", _VALID["card"](F.col("c.found")).alias("card"), *_features(F.col("c")))
     span = F.struct("start", F.when(F.col("kind") == "number", 4).otherwise(5).alias("rank"), "kind", "end")
+    # In the order in which they are taken.
+    order = F.struct((~F.col("card")).alias("plain"), (F.col("start") - F.col("end")).alias("shorter"), F.col("start").alias("first"), span.alias("span"))
     selected = (
         model.transform(proposals)
         .where(vector_to_array("probability")[1] >= threshold)
         .groupBy("row")
-        .agg(F.collect_list(span).alias("selected"))
+        .agg(F.array_sort(F.collect_list(order))["span"].alias("selected"))
     )
     overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    longer = lambda a, b: (a["end"] - a["start"] > b["end"] - b["start"]) | ((a["end"] - a["start"] == b["end"] - b["start"]) & (a["rank"] < b["rank"]))
-    free = F.filter(
-        "selected",
-        lambda s: ~F.exists("base", lambda b: overlap(s, b)) & ~F.exists("selected", lambda o: overlap(s, o) & longer(o, s)),
-    )
+    take = lambda taken, s: F.when(F.exists(taken, lambda t: overlap(s, t)), taken).otherwise(F.array_append(taken, s))
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    free = F.aggregate("selected", none, take)
     return found.join(selected, "row", "left").select("doc_id", F.array_sort("base").alias("base"), F.coalesce(F.array_sort(free), none).alias("added"))
 
 

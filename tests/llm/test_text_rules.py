@@ -120,6 +120,9 @@ def test_personal_data(spark):
         4: 'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" there',
         5: None,
         6: "",
+        7: "reach me: +1 (826) 555-4081 190.137.223.204 today",
+        8: "cards 4111 1111 1111 1111 5500 0000 0000 0004 were used",
+        9: "cards 4111-1111-1111-1111 5500-0000-0000-0004 were used",
     }
     rows = pii.find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.base] for r in rows}
@@ -128,3 +131,7 @@ def test_personal_data(spark):
     assert found[3] == found[4] == found[5] == found[6] == []
     added = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.added] for r in rows}
     assert added[4] == ["9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"] and added[3] == added[5] == []
+    # Numbers side by side are found singly, also beside an address.
+    assert found[7] == [("ip", "190.137.223.204")] and added[7] == ["+1 (826) 555-4081"]
+    assert added[8] == ["4111 1111 1111 1111", "5500 0000 0000 0004"]
+    assert added[9] == ["4111-1111-1111-1111", "5500-0000-0000-0004"]
