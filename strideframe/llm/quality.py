@@ -113,9 +113,11 @@ def certified_cutoffs(scores: DataFrame, labels: DataFrame, stratum: str, risk:
 
     With chance ``1 - level`` the rules together reject at most ``risk`` of the good
     documents in every stratum: each rule may use an equal part of ``risk``, and
-    ``level`` is divided by the number of strata and candidate cutoffs. Labels
-    count once for each document; one with both labels counts as good. Strata
-    with too few labelled documents get no cutoff.
+    ``level`` is divided by the number of strata and rules. A rule's cutoffs are
+    tested from mild to strict up to the first that fails, so their number costs
+    nothing. Labels count once for each document; one with both labels counts as
+    good. Strata with too few labelled documents get no cutoff: with four strata and
+    the default risk and level, one that rejects no good document needs 459 of them.
     """
     truth = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     rules = F.array(
@@ -143,7 +145,8 @@ def certified_cutoffs(scores: DataFrame, labels: DataFrame, stratum: str, risk:
         F.sum("poor").over(higher).alias("poor_lost"),
     ).where("above > 0 and poor_lost > 0")
     n_strata = max(1, levels.select("stratum").distinct().count())
-    tests = n_strata * sum(map(len, CUTOFFS.values()))
+    # A stricter cutoff loses no fewer good documents, so all that pass stand before the first that fails.
+    tests = n_strata * len(CUTOFFS)
     gain = F.col("poor_lost") / F.col("all_poor") - F.col("good_lost") / F.greatest("all_good", F.lit(1))
     return (
         rejected.where(binomial_tail(F.col("good_lost"), F.col("all_good"), risk / len(CUTOFFS)) <= level / tests)

@@ -30,6 +30,16 @@ def test_cutoffs_need_enough_good_documents(spark, docs, no_docs):
     assert quality.judge_quality(quality.quality_scores(no_docs), none).count() == 0
 
 
+def test_five_hundred_good_documents_certify_a_cutoff_in_four_languages(spark):
+    """Made-up prose against texts full of symbols."""
+    good, poor = "alpha beta gamma delta " + " ".join(f"w{k}" for k in range(60)), " ".join(f"#{k}" for k in range(60))
+    rows = [(k, poor if k % 11 == 0 else good + f" n{k}", ("de", "en", "es", "fr")[k // 550]) for k in range(2200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = table.select("doc_id", (F.col("doc_id") % 11 > 0).cast("int").alias("quality"))
+    kept = quality.judge_quality(written(quality.quality_scores(table), "scores"), labels).where("kept")
+    assert {r["lang"]: r["count"] for r in kept.select("doc.lang").groupBy("lang").count().collect()} == dict.fromkeys(("de", "en", "es", "fr"), 500)
+
+
 def test_packing_gives_every_token_once(docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
