@@ -73,6 +73,9 @@ def test_urls(spark):
         "http://sussex.org/freedom": ("sussex.org", "/freedom", None, "allow"),
         "http://free.org/free": ("free.org", "/free", None, "allow"),
         "http://free-pills.org": ("free-pills.org", "", None, "block"),
+        "http://a.org/go?to=casino": ("a.org", "/go", None, "block"),
+        "http://a.org/#free-pills": ("a.org", "/", None, "block"),
+        "casino.example.org/xxx": ("", "", None, "block"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
