@@ -123,22 +123,36 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     return found
 
 
-def _first_pass(words: str, linked: int, inside: bool, aside: bool) -> bool | None:
-    """True for main text, false for the rest, None for a block too short to tell."""
-    if aside or linked > MAX_LINKS * len(words):
-        return False
+def _stop_share(words: str) -> tuple[int, float]:
+    """The number of words and the share of stop words among them."""
     parts = words.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in parts) / len(parts)
-    if len(parts) < LONG_WORDS:
-        return None
-    # An article's own marks weigh more than its style: lists and tables in it are kept.
-    return inside or stops >= MANY_STOPS or (None if stops >= FEW_STOPS else False)
+    return len(parts), sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in parts) / len(parts)
+
+
+def _first_pass(found: list[tuple[str, int, bool, bool]]) -> list[bool | None]:
+    """For each block true for main text, false for the rest, None for one that its neighbours must decide."""
+    shares = [_stop_share(b[0]) for b in found]
+    # Where no block reads like one of the languages listed, a lack of their stop words means nothing.
+    listed = any(n >= LONG_WORDS and stops >= MANY_STOPS and not b[3] for (n, stops), b in zip(shares, found, strict=True))
+
+    def label(words: str, linked: int, inside: bool, aside: bool, n: int, stops: float) -> bool | None:
+        if aside:
+            return False
+        if linked > MAX_LINKS * len(words):
+            # Inside an article this may be a list of sources or a short paragraph around a link.
+            return None if inside else False
+        if n < LONG_WORDS:
+            return None
+        # An article's own marks weigh more than its style: lists and tables in it are kept.
+        return inside or not listed or stops >= MANY_STOPS or (None if stops >= FEW_STOPS else False)
+
+    return [label(*b, *s) for b, s in zip(found, shares, strict=True)]
 
 
 def main_text(page: str | None) -> str:
     """The text of the page's main blocks, joined by spaces; empty if there are none."""
     found = blocks(page or "")
-    labels = [_first_pass(*b) for b in found]
+    labels = _first_pass(found)
     last, before = {}, []
     for k, b in enumerate(found):
         before.append(last.get(b[2]))

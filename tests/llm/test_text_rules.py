@@ -110,6 +110,17 @@ def test_names_of_layouts_do_not_hide_the_article():
         assert html_text.main_text(page) == body, page
 
 
+def test_sources_and_other_languages_are_main_text():
+    body = "This is the story of a town that was built on the side of a hill."
+    page = f'<article><p>{body}</p><ul><li><a href="/s">The first source</a></li></ul><p>See <a href="/t">the town</a>.</p></article>'
+    assert html_text.main_text(page) == f"{body} The first source See the town."
+    polish = "Miasto zbudowano dawno temu na zboczu wysokiego wzgórza, obok szerokiej rzeki i lasu."
+    menu = '<div><a href="/">Strona domowa</a></div>'
+    assert html_text.main_text(f"{menu}<div><p>{polish}</p></div>") == polish
+    # On a page in a listed language a list of keywords is still no main text.
+    assert html_text.main_text(f"<div>{body}</div><div>{'keyword ' * 12}</div>") == body
+
+
 def test_token_files_are_split_at_end_ids(spark, scratch):
     ids = [7, 9, 5, 9, 9, 4, 4, 4, 4, 4, 9, 6]
     for name, part in (("a", ids), ("b", []), ("c", [9]), ("d", [1, 2])):
