@@ -84,6 +84,47 @@ def _keyed(minima: np.ndarray) -> np.ndarray:
     return minima + _OFFSETS
 
 
+def _find_short_items(docs: DataFrame, items: DataFrame, words: int) -> list[DataFrame]:
+    """The documents that hold an item of fewer than ``words`` words, by their runs of as many words; a frame for each pass."""
+    n_words = F.size(F.filter(F.split("text", r"[\x20\t-\r]+"), lambda w: w != ""))
+    short = written(
+        items.where("item_id is not null and text is not null")
+        .groupBy(F.col("item_id").cast("long").alias("item_id"))
+        .agg(F.max(n_words).cast("int").alias("n"), F.min("text").alias("text"), F.max("text").alias("other"))
+        .where((F.col("n") > 0) & (F.col("n") < words) & (F.col("text") == F.col("other"))),
+        "short-items",
+    )
+    passes = -(-short.count() // SHINGLES_A_PASS)
+
+    def search(k: int) -> DataFrame:
+        block = short.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).toArrow().combine_chunks()
+        sizes, ids = np.array(block.column("n")), np.array(block.column("item_id"))
+        classes = {}
+        for n in np.unique(sizes).tolist():
+            members = np.flatnonzero(sizes == n)
+            texts = pa.array(block.column("text").take(pa.array(members)).to_pylist(), pa.large_string())
+            hashes = np.concatenate(list(shingle_lists(texts, n)))
+            order = np.argsort(hashes, kind="stable")
+            classes[n] = hashes[order], ids[members][order]
+        index = docs.sparkSession.sparkContext.broadcast(classes)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows: list[tuple] = []
+                for n, (hashes, owners) in index.value.items():
+                    for doc_id, found in zip(batch.column(0).to_pylist(), shingle_lists(batch.column(1), n), strict=True):
+                        found = np.unique(found)
+                        low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
+                        for at in np.flatnonzero(low < high).tolist():
+                            rows += [(doc_id, item_id, 1, 1) for item_id in owners[low[at] : high[at]].tolist()]
+                columns = list(zip(*rows, strict=True)) or [[]] * 4
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], [x.split()[0] for x in _FOUND.split(", ")])
+
+        return docs.mapInArrow(run, _FOUND)
+
+    return [search(k) for k in range(passes)]
+
+
 def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Every document and item where the document holds ``percent`` or more of the item's distinct shingles.
 
@@ -91,7 +132,8 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
     ``doc_id``, ``item_id``, ``item_shingles`` and ``shared_shingles``, each pair once.
     Finds are passages: the shared shingles stand within about the item's length.
     Texts that are null or without words hold nothing and are not searched for; a text
-    of fewer than ``words`` words is one shingle. Rows without an id are left out.
+    of fewer than ``words`` words is one shingle, and such an item is found wherever
+    its words stand in a row. Rows without an id are left out.
     """
     item_sets = written(
         shingle_sets(items.where("item_id is not null").select(F.col("item_id").alias("doc_id"), "text"), words).where(
@@ -146,4 +188,4 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
 
         return docs.mapInArrow(run, _FOUND)
 
-    return reduce(DataFrame.unionByName, map(search, range(passes))).distinct()
+    return reduce(DataFrame.unionByName, [*map(search, range(passes)), *_find_short_items(docs, items, words)]).distinct()

@@ -87,6 +87,14 @@ def test_items_are_found_inside_documents(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) >= 5
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    texts = ["many words stand before The  Answer\tis seven and many more follow it", "the answer was seven or so, they said", "seven"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the answer is seven"), (2, "seven"), (3, " "), (4, "is eight")], "item_id long, text string")
+    found = decontaminate.find_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (0, 2), (1, 2), (2, 2)]
+
+
 def test_repeated_strings_go_from_later_documents(docs):
     first, want = {}, {}
     for k, text in sorted(texts_of(docs).items()):
