@@ -4,10 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideframe.llm import decontaminate, html_text, line_dedup, near_dup, packing, pii, quality, repeated_text, url_filter
+from strideframe.llm import (
+    chat_format,
+    conversation_repair,
+    decontaminate,
+    html_text,
+    line_dedup,
+    near_dup,
+    packing,
+    phrases,
+    pii,
+    quality,
+    repeated_text,
+    url_filter,
+)
 from strideframe.llm.shared import written
 from strideframe.sources.tables import table
 
@@ -70,3 +83,49 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that earlier documents hold."""
     left = repeated_text.drop_repeated_text(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("bytes", 256).alias("kept_sha256"))
+
+
+def _digest(text: Column | str) -> Column:
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations and read turns and trained-on text back from the result, as digests and lengths."""
+    done = chat_format.format_conversations(turns).withColumn("read", chat_format.read_turns(F.col("formatted")))
+    said = F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat_format.unescape(s["text"]))
+    done = done.withColumn("loss_text", F.array_join(loss, ""))
+    return done.select(
+        "conv_id",
+        F.size("read").cast("long").alias("n_turns"),
+        _digest(F.array_join(said, "")).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        _digest("loss_text").alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def repaired_conversations(rows: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cost and audit of the repair of every conversation in ``conv_ids``, with a digest of what is left.
+
+    An id without rows counts no faults and has an empty repair.
+    """
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    found = conversation_repair.repair_conversations(rows).withColumn("repaired_sha256", _digest(F.array_join(turns, "\n"))).drop("turns")
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (
+        conv_ids.select(F.col("conv_id").alias("id"))
+        .distinct()
+        .join(found, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+        .select(
+            F.col("id").alias("conv_id"),
+            *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
+            F.coalesce("audit", F.lit("")).alias("audit"),
+            F.coalesce("repaired_sha256", _digest(F.lit(""))).alias("repaired_sha256"),
+        )
+    )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language of the documents."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
