@@ -34,7 +34,7 @@ from strideframe.llm.shared import byte_sums, mix, text_bytes, written
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 #: Bytes of text in a shard: a larger one needs more memory and shuffles less.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 22
 _HASH_BYTES = 1 << 20
 _ROWS = 1 << 18
 #: Bits of a bitmap of frequent hashes: 16 for each of them, but never more than this.
