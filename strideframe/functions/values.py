@@ -37,8 +37,13 @@ def floor_div(a: Column, b: int) -> Column:
 
 
 def trunc_to_long(value: Column) -> Column:
-    """Truncate a finite double toward zero (1.9 -> 1, -5.9 -> -5)."""
-    return value.cast("long")
+    """Truncate a finite double toward zero (1.9 -> 1, -5.9 -> -5); null when a BIGINT can't hold it."""
+    return value.try_cast("long")
+
+
+def truncated(value: Column) -> Column:
+    """Truncate a finite double toward zero as a double; one beyond the range of BIGINT is whole already."""
+    return F.coalesce(trunc_to_long(value).cast("double"), value)
 
 
 def epoch_ns_to_timestamp(ns: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import params
 from ..functions.labels import encode_label
-from ..functions.values import trunc_to_long
+from ..functions.values import truncated
 from ..sources.tables import FEATURE_COLUMNS
 
 WINDOW_KEY = ("anchor", "user_id", "activity", "session_id", "window_idx")
@@ -37,7 +37,7 @@ def peak_flag(ratio: float = params.PEAK_RATIO, truncate: bool = True,
     """
     y_max = F.col("_y_max") if y_max is None else y_max
     y = F.col(axis)
-    lhs = trunc_to_long(y) if truncate else y
+    lhs = truncated(y) if truncate else y
     return lhs > F.lit(ratio) * y_max
 
 

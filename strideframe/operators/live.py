@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import params
+from ..functions.labels import is_known_activity
 from ..functions.values import AXES, floor_div, is_finite, timestamp_to_epoch_ns
 from .cleaning import CHUNK, latest_by
 
@@ -61,3 +62,29 @@ def episodes(scored_windows: DataFrame, window: int = params.WINDOW_NS) -> DataF
         "user_id", "session_id", "first_window", "last_window", "start_ts",
         (F.col("_last_lo") + F.lit(window)).alias("end_ts"), "n_windows", "prediction",
     )
+
+
+def observed_activities(windows: DataFrame, notes: DataFrame, window: int = params.WINDOW_NS) -> DataFrame:
+    """Windows with the ``activity`` that observers' notes name, where all notes covering one agree.
+
+    A note ``(user_id, activity, start_ts, end_ts)`` covers a window of its subject that lies
+    wholly inside it. Notes with other than the six labels or without an end don't count.
+
+    The range join runs on a time grid as coarse as each note is long: a note meets at
+    most two cells of its grid, and windows are listed once for each grid in use.
+    """
+    last = F.col("end_ts") - F.lit(window)
+    notes = notes.filter(is_known_activity(F.col("activity")) & F.col("end_ts").isNotNull() & (F.col("start_ts") <= last))
+    # A shift by n bits cuts time into cells of 2**n ns, more than the room that the note leaves for a window's start.
+    room = last - F.col("start_ts")
+    notes = notes.select("user_id", "activity", "start_ts", "end_ts", F.greatest(F.lit(36), F.length(F.bin(room))).alias("_grid"))
+    cell = lambda ts: F.call_function("shiftright", ts, F.col("_grid"))
+    ends = F.array_distinct(F.array(cell(F.col("start_ts")), cell(F.col("end_ts") - F.lit(window))))
+    notes = notes.withColumn("_cell", F.explode(ends))
+    grids = [r["_grid"] for r in notes.select("_grid").distinct().collect()]  # 28 at most
+    listed = windows.withColumn("_grid", F.explode(F.lit(grids).cast("array<int>"))).withColumn("_cell", cell(F.col("window_lo")))
+    covered = listed.join(notes, ["user_id", "_grid", "_cell"]).filter(
+        (F.col("start_ts") <= F.col("window_lo")) & (F.col("window_lo") + F.lit(window) <= F.col("end_ts"))
+    )
+    named = covered.groupBy(*windows.columns).agg(F.min("activity").alias("activity"), F.max("activity").alias("_other"))
+    return named.filter(F.col("activity") == F.col("_other")).drop("_other")

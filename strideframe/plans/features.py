@@ -12,6 +12,7 @@ from ..functions import labels
 from ..functions.labels import ACTIVITIES
 from ..operators import cleaning
 from ..operators import features as feat
+from ..operators import repair
 from ..operators import segment as seg_ops
 from ..operators.cleaning import SERIES, clean_readings_chunked
 from ..sources.tables import FEATURE_COLUMNS, READING_COLUMNS, table
@@ -173,6 +174,30 @@ def start_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compute_feature_table(table(spark, tables_dir, "readings"), ("start",)).drop("anchor")
 
 
+def repaired_features(readings: DataFrame, min_samples: int = params.MIN_SAMPLES, gap: int = params.GAP_NS,
+                      window: int = params.WINDOW_NS, period: int = repair.PERIOD_NS,
+                      chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Each start-anchored window's features twice: as recorded, and with dropped samples filled in.
+
+    Sessions and windows come from the clean readings alone. ``n_filled`` counts the samples filled in.
+    """
+    rows = repair.with_previous(cleaning.validate_readings(readings), gap, chunk_ns)
+    seg = seg_ops.segment(rows, SERIES, gap, chunk_ns).filter(F.col("series_readings") > F.lit(min_samples))
+    assigned = seg_ops.assign_start(repair.filled(seg, period), window, extra=("acc_x", "acc_y", "acc_z", "filled"))
+    variants = F.when(F.col("filled"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
+    assigned = assigned.withColumn("repaired", F.explode(variants))
+    f = feat.window_features(assigned, [*SERIES_WINDOW_KEY, "repaired"], extra_keys=())
+    both = Window.partitionBy(*SERIES_WINDOW_KEY)
+    f = f.withColumn("n_filled", F.col("n_readings") - F.min("n_readings").over(both))
+    f = f.withColumn("_recorded", ~F.min("repaired").over(both)).filter("_recorded")
+    return f.select(*SERIES_WINDOW_KEY, "repaired", "n_filled", *FEATURE_COLUMNS)
+
+
+def series_gap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start-anchored window features with and without the samples that phones dropped."""
+    return repaired_features(table(spark, tables_dir, "readings"))
+
+
 def window_reuse_report(spark: SparkSession, tables_dir: str,
                         min_samples: int = params.MIN_SAMPLES) -> DataFrame:
     """Readings that two or more end-anchored windows use, with how many windows and sessions."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import params
+from ..functions.labels import encode_label
 from ..operators import features as feat
 from ..operators import live, models
 from ..operators import segment as seg_ops
@@ -56,6 +57,19 @@ def activity_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.episodes(predict_live_windows(spark, tables_dir))
 
 
+def accuracy_by_activity(scored: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per observed activity: scored live windows and how many the model named right."""
+    known = live.observed_activities(scored.select("user_id", "session_id", "window_idx", "window_lo", "prediction"), notes)
+    right = F.count(F.when(F.col("prediction") == encode_label(F.col("activity")), 1))
+    found = known.groupBy("activity").agg(F.count(F.lit(1)).alias("n_windows"), right.alias("n_correct"))
+    return found.withColumn("accuracy", F.col("n_correct") / F.col("n_windows"))
+
+
+def live_prediction_accuracy(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """How often the saved tree is right on live windows, by observers' notes in ``live_labels``."""
+    return accuracy_by_activity(predict_live_windows(spark, tables_dir, model_path), table(spark, tables_dir, "live_labels"))
+
+
 def live_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature: training versus live mean and spread, and the mean shift in training deviations."""
     train = labelled_windows(spark, tables_dir).select(*FEATURE_COLUMNS).withColumn("_side", F.lit("train"))

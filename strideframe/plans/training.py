@@ -7,15 +7,18 @@ input many times, does not recompute the feature pipeline.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import params
 from ..functions.labels import ACTIVITIES, encode_label, label_name
-from ..operators import evaluation, models, splits
+from ..operators import evaluation, grouped_trees, models, splits
 from ..sources.tables import FEATURE_COLUMNS, table
-from ..workspace import new_dir
+from ..workspace import new_dir, path_exists
 from .features import compute_feature_table, write_feature_job
+from .refresh import incremental_feature_refresh
 
 KEY = ["user_id", "activity", "session_id", "window_idx"]
 
@@ -292,3 +295,124 @@ def sample_windows_per_activity(spark: SparkSession, tables_dir: str, m: int = 5
     """A balanced sample: at most ``m`` labelled windows per activity, repeatable."""
     w = labelled_windows(spark, tables_dir)
     return splits.sample_per_group(w, "activity", KEY, m, seed)
+
+
+def compare_personal_trees(split: DataFrame) -> DataFrame:
+    """Per subject, the test error of the pooled tree and of a tree fitted on that subject's train windows.
+
+    ``split`` has labelled feature rows with ``split``. Errors are null without test
+    rows, and the personal one also without train rows.
+    """
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    sizes = split.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    if train.isEmpty():
+        scored = test.withColumns({"prediction": F.lit(None).cast("double"), "own": F.lit(None).cast("double")})
+    else:
+        scored = models.score(models.fit(models.tree_pipeline(), train), test)
+        scored = grouped_trees.score_trees(grouped_trees.fit_trees(train, "user_id"), scored, "user_id", name="own")
+    errors = scored.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("pooled_error"),
+        F.avg((F.col("own") != F.col("label")).cast("double")).alias("personal_error"),
+    )
+    return sizes.join(errors, "user_id", "left").select(
+        "user_id", "n_windows", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "pooled_error", "personal_error"
+    )
+
+
+def per_user_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether personal trees pay off: each subject's test error by the pooled and by an own tree."""
+    return compare_personal_trees(split_windows(spark, tables_dir).checkpoint())
+
+
+def judge_session_labels(windows: DataFrame, k: int = 3, seed: int = params.SPLIT_SEED) -> DataFrame:
+    """Sessions with how many windows a tree that never saw the subject takes for another activity.
+
+    Subjects are dealt into ``k`` folds; each fold is predicted by a tree fitted on the
+    others. A session is suspect when more than half of its windows disagree with
+    its label. With a single subject nothing can be fitted and the findings are null.
+    """
+    users = windows.select("user_id").distinct()
+    k = min(k, users.count())
+    session = ["user_id", "activity", "session_id"]
+    if k < 2:
+        unknown = {"n_disagree": "long", "predicted_activity": "string", "suspect": "boolean"}
+        sizes = windows.groupBy(*session).agg(F.count(F.lit(1)).alias("n_windows"))
+        return sizes.select("*", *(F.lit(None).cast(t).alias(c) for c, t in unknown.items()))
+    rows = windows.join(splits.assign_folds(users, ["user_id"], k, seed), "user_id").checkpoint()
+    scored = None
+    for fold in range(k):
+        model = models.fit(models.tree_pipeline(), rows.filter(F.col("fold") != fold))
+        part = models.score(model, rows.filter(F.col("fold") == fold)).select(*session, "label", "prediction")
+        scored = part if scored is None else scored.unionByName(part)
+    votes = scored.groupBy(*session, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    most = F.max(F.struct("n", (-F.col("prediction")).alias("code")))
+    found = votes.groupBy(*session).agg(
+        F.sum("n").alias("n_windows"),
+        F.coalesce(F.sum(F.when(F.col("prediction") != F.col("label"), F.col("n"))), F.lit(0)).alias("n_disagree"),
+        label_name(-most["code"]).alias("predicted_activity"),
+    )
+    return found.withColumn("suspect", F.col("n_disagree") * 2 > F.col("n_windows"))
+
+
+def suspect_session_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recordings probably labelled with the wrong activity, by trees of other subjects."""
+    return judge_session_labels(labelled_windows(spark, tables_dir))
+
+
+def _model_in_use(spark: SparkSession, models_dir: str) -> tuple[int, str | None]:
+    """Number and path of the model that was last put to use below a folder; 0 and none at first."""
+    chosen = f"{models_dir}/chosen"
+    last = spark.read.parquet(chosen).orderBy(F.desc("version")).first() if path_exists(spark, chosen) else None
+    return (last["version"], last["path"]) if last else (0, None)
+
+
+def _use_model(model, spark: SparkSession, models_dir: str, version: int) -> str:
+    """Save a model in a folder of its own, then name it as the one in use."""
+    path = models.save_model(model, f"{models_dir}/tree-{uuid.uuid4().hex[:12]}")
+    row = spark.createDataFrame([(version, path)], "version int, path string")
+    row.coalesce(1).write.mode("append").parquet(f"{models_dir}/chosen")
+    return path
+
+
+def retrain_if_better(old: DataFrame, new: DataFrame, models_dir: str, seed: int = params.SPLIT_SEED) -> DataFrame:
+    """Fit a tree on corrected windows and put it to use if it beats the current one on the same test windows.
+
+    ``old`` are the windows before the corrections with their ``split``, ``new`` those
+    after. A window that was there before keeps its side, so the current model is
+    never tested on what it learned from. The model in use is the last one that
+    ``models_dir/chosen`` names; without any, one is fitted on the old train windows.
+    Models are kept, none is overwritten. If either train side is empty nothing
+    happens and no row is returned.
+    """
+    spark = new.sparkSession
+    side = F.when(F.pmod(F.xxhash64(*KEY, F.lit(seed)), F.lit(1000)) < int(1000 * params.TRAIN_FRACTION), "train").otherwise("test")
+    new = new.join(old.select(*KEY, "split"), KEY, "left").withColumn("split", F.coalesce("split", side)).checkpoint()
+    old_train, train = (rows.filter(F.col("split") == "train") for rows in (old, new))
+    schema = "model string, sample_size long, test_rows long, error double, chosen boolean"
+    if old_train.isEmpty() or train.isEmpty():
+        return spark.createDataFrame([], schema)
+    version, path = _model_in_use(spark, models_dir)
+    if path is None:
+        version, path = 1, _use_model(models.fit(models.tree_pipeline(), old_train), spark, models_dir, 1)
+    current = models.load_model(path)
+    retrained = models.fit(models.tree_pipeline(), train)
+    test = new.filter(F.col("split") == "test")
+    tested = [evaluation.test_error(models.score(m, test)).first() for m in (current, retrained)]
+    errors = [t["test_error"] for t in tested]
+    better = errors[0] is not None and errors[1] < errors[0]
+    if better:
+        _use_model(retrained, spark, models_dir, version + 1)
+    rows = [
+        ("current", old.count(), tested[0]["n_rows"], errors[0], not better),
+        ("retrained", new.count(), tested[1]["n_rows"], errors[1], better),
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
+def retrain_after_corrections(spark: SparkSession, tables_dir: str, models_dir: str | None = None,
+                              state_dir: str | None = None) -> DataFrame:
+    """Merge the correction batches, retrain the tree and keep the better of it and the current one."""
+    old = split_windows(spark, tables_dir).checkpoint()
+    new = incremental_feature_refresh(spark, tables_dir, state_dir)
+    return retrain_if_better(old, new, models_dir or new_dir(spark, "models"))
