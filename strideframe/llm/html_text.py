@@ -48,6 +48,8 @@ _ASIDE_NAMES = frozenset(
 )
 #: What follows in a name tells of another part of the page: the element "has-sidebar" is not the sidebar.
 _LAYOUT = re.compile(r"""(?<![a-z])(?:has|no|with|without)[_-][^\s"']*""")
+#: Blocks that hold running text rather than other blocks.
+_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption table tr td th li dt dd".split())
 _MAIN_TAGS = frozenset(("article", "main"))
 #: Their end tags may be left out: the next one of the kind, or the parent's end, closes them.
 _OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
@@ -105,9 +107,8 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             if tag in _OPEN_ENDED and stack and stack[-1][0] == tag:
                 stack.pop()
             inside, aside = stack[-1][1:] if stack else (False, 0)
-            names = {w for n in _NAMED.findall(m[3]) for w in re.split(r"[^a-z]+", _LAYOUT.sub("", n.lower()))} if m[3] else set()
-            main = tag in _MAIN_TAGS or "main" in names
-            named = bool(names & _ASIDE_NAMES) and tag not in ("html", "body")
+            main, named = _names(tag, m[3], inside)
+            main |= tag in _MAIN_TAGS
             # A name may be that of a layout around the article; comments and teasers are named themselves or stand in an article.
             if main and not named and aside == 1 and all(x[0] != "article" for x in stack):
                 aside = 0
@@ -123,6 +124,26 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     return found
 
 
+def _names(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
+    """Whether a tag's class, id and role name the main part of a page, and whether a part around it.
+
+    Inside an article a header holds the title, and paragraphs may have any name but that
+    of such a part itself: "market-share" is no share button.
+    """
+    main = named = False
+    if not attributes or tag in ("html", "body"):
+        return main, named
+    aside = _ASIDE_NAMES - {"header"} if inside else _ASIDE_NAMES
+    for value in _NAMED.findall(attributes):
+        for name in _LAYOUT.sub("", value.lower()).strip("\"'").split():
+            words = {name} if inside and tag in _TEXT_TAGS else set(re.split(r"[^a-z]+", name))
+            if words & aside:
+                named = True
+            elif "main" in words:
+                main = True
+    return main, named
+
+
 def _stop_share(words: str) -> tuple[int, float]:
     """The number of words and the share of stop words among them."""
     parts = words.lower().split()

@@ -24,6 +24,8 @@ from strideframe.llm.shared import SPACE_BYTES
 #: Bits of each filter; about 16 for every distinct line keep false suspects below one in a thousand.
 FILTER_BITS = 1 << 26
 _SEGMENT_BITS = 1 << 19
+#: Documents whose lines a task holds as Python objects at a time, and keys that a line found in very many documents is spread over.
+_DOCS, _SALTS = 500, 16
 
 
 def line_key(line: bytes, min_chars: int) -> bytes:
@@ -113,13 +115,14 @@ def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int =
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def key_hashes(batch: pa.RecordBatch) -> np.ndarray:
-        texts = batch.column(1).to_pylist()
-        return np.array([xxhash.xxh3_64_intdigest(k) for t in texts for k in set(_text_keys(t, min_chars)) if k], np.uint64)
+        parts = (batch.column(1).slice(k, _DOCS).to_pylist() for k in range(0, batch.num_rows, _DOCS))
+        found = [np.array([xxhash.xxh3_64_intdigest(k) for t in p for k in set(_text_keys(t, min_chars)) if k], np.uint64) for p in parts]
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
     bitmap = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, key_hashes, filter_bits))  # filter_bits / 8 bytes
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, _DOCS) for b in batches for k in range(0, b.num_rows, _DOCS)):
             ids, keys, hashes = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for key in set(_text_keys(text, min_chars)):
@@ -138,10 +141,11 @@ def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int =
         lines.groupBy("line_key")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
-        .select("line_key", "first_id")
+        .select("line_key", "first_id", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     )
     return (
-        lines.join(repeated, "line_key")
+        lines.withColumn("salt", F.pmod("doc_id", F.lit(_SALTS)).cast("int"))
+        .join(repeated, ["line_key", "salt"])
         .where("doc_id > first_id")
         .groupBy("doc_id")
         .agg(F.collect_set("line_hash").alias("lost"))

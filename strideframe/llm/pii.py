@@ -11,6 +11,8 @@ here is DataFrame expressions and Spark's own trees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 
 from strideframe.llm.shared import written
 
-#: The fixed patterns in the order in which spans with the same start are listed.
+#: The fixed patterns in the order in which spans with the same start are listed. They never go back into
+#: what they took, and start no second time within a word or number, so that very long ones take no longer.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
-    "card": r"[0-9]+(?:[\x20-][0-9]+)*",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Broad generators of candidates for the trees.
@@ -50,20 +53,32 @@ EXAMPLES_A_TEMPLATE = 60
 PRECISION = 0.95
 
 
+def _running(values: Column, op: Callable[[Column, Column], Column]) -> Column:
+    """For each value of an array the result of ``op`` over all up to it, in as many passes as the size has bits."""
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size(values))))
+
+    def one(a: Column, k: Column) -> Column:
+        far = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(a, lambda x, i: F.when(i >= far, op(x, F.get(a, i - far))).otherwise(x))
+
+    return F.aggregate(passes, values, one)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern: ``start``, ``end`` (code points, end exclusive), ``found`` and the text ``before``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    pairs = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found, lambda gap, x: F.struct(gap.alias("gap"), x.alias("found")))
 
-    def step(acc: Column, x: Column) -> Column:
-        first = acc["at"] + F.length(x["gap"])
-        end = first + F.length(x["found"])
-        span = F.struct(first.alias("start"), end.alias("end"), x["found"].alias("found"), F.right(x["gap"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
+    def spans(p: Column) -> Column:
+        ends = _running(F.transform(p, lambda x: F.length(x["gap"]) + F.length(x["found"])), lambda a, b: a + b)
+        span = lambda x, end: F.struct(
+            (end - F.length(x["found"])).alias("start"), end.alias("end"), x["found"].alias("found"), F.right(x["gap"], F.lit(24)).alias("before")
+        )
+        return F.zip_with(p, ends, span)
 
-    pairs = F.arrays_zip(found.alias("found"), F.slice(F.split(text, pattern), F.lit(1), F.size(found)).alias("gap"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda acc: acc["spans"])).otherwise(empty)
+    # The pairs are bound to a variable, so that the text is searched once.
+    return F.when(text.rlike(pattern), F.transform(F.array(pairs), spans)[0]).otherwise(empty)
 
 
 def _digits(x: Column) -> Column:
@@ -94,17 +109,20 @@ def _runs(stretch: Column) -> Column:
     part = lambda first, end, found, before: F.struct(first.alias("start"), end.alias("end"), found.alias("found"), before.alias("before"))
     whole = F.array(part(stretch["start"], stretch["end"], stretch["found"], stretch["before"]))
 
-    def run(a: Column, b: Column) -> Column:
-        found = F.substring(stretch["found"], a["start"] + 1, b["end"] - a["start"])
-        before = F.right(F.concat(stretch["before"], F.left(stretch["found"], a["start"])), F.lit(24))
-        return part(stretch["start"] + a["start"], stretch["start"] + b["end"], found, before)
+    joined = lambda groups: F.array_join(F.transform(groups, lambda g: F.concat(g["before"], g["found"])), "")
+
+    def runs_from(groups: Column, a: Column, i: Column) -> Column:
+        # The texts are put together from the groups, as cutting them out of a long stretch would take its whole length each time.
+        earlier = F.when(i > 0, joined(F.slice(groups, F.greatest(i - 11, F.lit(1)), F.least(i, F.lit(12))))).otherwise("")
+        before = F.right(F.concat(stretch["before"], earlier, a["before"]), F.lit(24))
+        found = lambda k: F.substring(joined(F.slice(groups, i + 1, k + 1)), F.length(a["before"]) + 1, F.lit(1 << 30))
+        return F.transform(
+            F.slice(groups, i + 1, F.lit(_GROUPS)), lambda b, k: part(stretch["start"] + a["start"], stretch["start"] + b["end"], found(k), before)
+        )
 
     # The groups are bound to a variable, so that they are found once for each stretch.
     runs = F.flatten(
-        F.transform(
-            F.array(matches(stretch["found"], _GROUP)),
-            lambda groups: F.flatten(F.transform(groups, lambda a, i: F.transform(F.slice(groups, i + 1, F.lit(_GROUPS)), lambda b: run(a, b)))),
-        )
+        F.transform(F.array(matches(stretch["found"], _GROUP)), lambda groups: F.flatten(F.transform(groups, lambda a, i: runs_from(groups, a, i))))
     )
     long_enough = F.filter(runs, lambda r: r["found"].rlike(f"^{CANDIDATES['number']}$") & (r["found"] != stretch["found"]))
     return F.when(stretch["found"].rlike("[\x20/]"), F.concat(whole, long_enough)).otherwise(whole)
@@ -125,9 +143,16 @@ def _candidates(text: Column) -> Column:
 
 
 def _blanked(text: Column, spans: Column) -> Column:
-    """The text with a character that no candidate holds in place of each one in the spans."""
-    blank = lambda t, s: F.concat(F.left(t, s["start"]), F.repeat(F.lit("\x01"), s["end"] - s["start"]), F.substring(t, s["end"] + 1, F.length(t)))
-    return F.aggregate(spans, text, blank)
+    """The text with a character that no candidate holds in place of each one in the spans, which are in order."""
+    upto = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    done = F.concat(F.array(F.lit(0)), upto)
+
+    def part(s: Column, at: Column) -> Column:
+        # What lies between the spans so far and this one, and what this one adds; the last pair is the text's end.
+        first = F.greatest(at, F.coalesce(s["start"], F.length(text)))
+        return F.concat(F.substring(text, at + 1, first - at), F.repeat(F.lit("\x01"), F.coalesce(s["end"], F.lit(0)) - first))
+
+    return F.when(F.size(spans) > 0, F.array_join(F.zip_with(spans, done, part), "")).otherwise(text)
 
 
 FEATURES = {
@@ -203,7 +228,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             text.alias("text"),
             F.concat(*(spans(k, kind) for k, kind in enumerate(PATTERNS))).alias("base"),
         )
-        .select("row", "doc_id", "base", _blanked(F.col("text"), F.col("base")).alias("rest"))
+        .select("row", "doc_id", "base", _blanked(F.col("text"), F.array_sort("base")).alias("rest"))
         .select("row", "doc_id", "base", _candidates(F.col("rest")).alias("candidates")),
         "pii-spans",
     )
@@ -212,17 +237,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     span = F.struct("start", F.when(F.col("kind") == "number", 4).otherwise(5).alias("rank"), "kind", "end")
     # In the order in which they are taken.
     order = F.struct((~F.col("card")).alias("plain"), (F.col("start") - F.col("end")).alias("shorter"), F.col("start").alias("first"), span.alias("span"))
-    selected = (
-        model.transform(proposals)
-        .where(vector_to_array("probability")[1] >= threshold)
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list(order))["span"].alias("selected"))
-    )
+    chosen = model.transform(proposals).where(vector_to_array("probability")[1] >= threshold).select("row", order.alias("s"))
+    # Spans that overlap, also by way of others, form an island; which of them are taken is decided there.
+    by_start = Window.partitionBy("row").orderBy("s.span.start", "s.span.end", "s")
+    reach = F.max("s.span.end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = chosen.withColumn("new", F.coalesce(F.col("s.span.start") >= reach, F.lit(True)).cast("int"))
+    islands = chosen.withColumn("island", F.sum("new").over(by_start)).groupBy("row", "island")
     overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     take = lambda taken, s: F.when(F.exists(taken, lambda t: overlap(s, t)), taken).otherwise(F.array_append(taken, s))
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    free = F.aggregate("selected", none, take)
-    return found.join(selected, "row", "left").select("doc_id", F.array_sort("base").alias("base"), F.coalesce(F.array_sort(free), none).alias("added"))
+    free = islands.agg(F.array_sort(F.collect_list("s"))["span"].alias("spans")).select("row", F.aggregate("spans", none, take).alias("free"))
+    selected = free.groupBy("row").agg(F.array_sort(F.flatten(F.collect_list("free"))).alias("added"))
+    return found.join(selected, "row", "left").select("doc_id", F.array_sort("base").alias("base"), F.coalesce("added", none).alias("added"))
 
 
 def span_list(spans: Column) -> Column:

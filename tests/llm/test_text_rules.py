@@ -159,3 +159,24 @@ def test_personal_data(spark):
     assert found[7] == [("ip", "190.137.223.204")] and added[7] == ["+1 (826) 555-4081"]
     assert added[8] == ["4111 1111 1111 1111", "5500 0000 0000 0004"]
     assert added[9] == ["4111-1111-1111-1111", "5500-0000-0000-0004"]
+
+
+def test_names_inside_and_around_an_article():
+    """Pages made up for the test: titles and paragraphs stay whatever their names, menus go."""
+    body = "This is the text of the article and it has some of the words that we look for in it."
+    for header in ("entry-header", "article-header", "header"):
+        page = f'<article><header class="{header}"><h1>The Title</h1></header><p>{body}</p></article>'
+        assert html_text.main_text(page) == f"The Title {body}"
+    assert html_text.main_text(f'<article><p>{body}</p><p class="market-share">{body}</p></article>') == f"{body} {body}"
+    assert html_text.main_text(f'<article><p>{body}</p><p class="share">{body}</p><div class="share-buttons">{body}</div></article>') == body
+    for menu in ('<div class="main-navigation">Home of all the news that we have for you and more</div>', '<ul id="main-menu"><li>Home</li></ul>'):
+        assert html_text.main_text(f"{menu}<div><p>{body}</p></div>") == body
+
+
+def test_personal_data_in_very_long_texts(spark):
+    """Thousands of addresses and numbers, and one word and one number without end."""
+    texts = [" ".join(f"a{k}@b.com" for k in range(3000)), " ".join(map(str, range(3000))), "x" * 200_000, "1" * 200_000, "a@b" + ".c" * 50_000]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: len(r["base"]) for r in found} == {0: 3000, 1: 0, 2: 0, 3: 0, 4: 1}
+    places = sorted((s["start"], s["end"]) for r in found if r["doc_id"] == 0 for s in r["base"])
+    assert all(texts[0][a:b].startswith("a") and texts[0][a:b].endswith(".com") for a, b in places)
