@@ -25,10 +25,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that an earlier document holds; ``n_chars`` follows the text."""
+    """Drop lines that an earlier document holds, and documents of which less than a quarter is left.
+
+    What little is left of a copy says nothing by itself and would pass for a document of its
+    own in later stages. ``n_chars`` follows the text.
+    """
     left = line_dedup.drop_repeated_lines(docs)
+    whole = (F.col("n_dropped") == 0) | (4 * F.length(F.trim("text")) >= F.length("doc.text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return left.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    return left.where(whole).select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
