@@ -10,7 +10,8 @@ over prefix hashes for the length that they share. Neighbours that agree over
 
 At the edges of a passage that very many documents share, an anchor meets other bytes
 in each of them. The strings of such crowded anchors are shuffled one by one, by their
-own hash, so that no task gets all of them.
+own hash, so that no task gets all of them. They need no order, only equality, for
+which a digest of 128 bits stands in place of their bytes.
 """
 
 from __future__ import annotations
@@ -135,6 +136,11 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, first: np.ndarray, size:
     return source, equal
 
 
+def _extent(text: bytes) -> int:
+    """How many bytes of a document a row stands for: those it holds, or a string's in place of its digest."""
+    return max(len(text), LENGTH)
+
+
 def _later(rows: list[tuple]) -> list[tuple[int, int, int]]:
     """The stretches of each row's bytes that a row with the same anchor and a smaller ``doc_id`` holds too."""
     # Rows that agree in everything but the document need no sort: all but the first are covered.
@@ -142,10 +148,10 @@ def _later(rows: list[tuple]) -> list[tuple[int, int, int]]:
     for anchor, doc_id, _, place, text in rows:
         key = (anchor, place, text)
         least[key] = min(doc_id, least.get(key, doc_id))
-    cuts = [(d, at, at + len(text)) for anchor, d, at, place, text in rows if d > least[anchor, place, text]]
+    cuts = [(d, at, at + _extent(text)) for anchor, d, at, place, text in rows if d > least[anchor, place, text]]
     places: dict[tuple, list[tuple]] = {}
     for row in rows:
-        if row[1] == least[row[0], row[3], row[4]]:
+        if len(row[4]) >= LENGTH and row[1] == least[row[0], row[3], row[4]]:
             places.setdefault((row[0], row[3], row[4]), []).append(row)
     groups: dict[int, list[tuple]] = {}
     for same in places.values():
@@ -201,11 +207,11 @@ def crowded_anchors(docs: DataFrame, bitmap, crowded: int = CROWDED, sample: int
 
 
 def _strings(rows: list[tuple]) -> Iterator[tuple]:
-    """Each string of the rows as a row of its own, under its own hash."""
+    """Each string of the rows as a row of its own: half of its digest is the key, the other half stands for its bytes."""
     for _, doc_id, at, place, text in rows:
         for k in range(len(text) - LENGTH + 1):
-            string = text[k : k + LENGTH]
-            yield xxhash.xxh3_64_intdigest(string) - (1 << 63), doc_id, at + k, place - k, string
+            digest = xxhash.xxh3_128_digest(text[k : k + LENGTH])
+            yield int.from_bytes(digest[:8], "little", signed=True), doc_id, at + k, place - k, digest[8:]
 
 
 def _fold(rows: list[tuple], least: dict[tuple, int]) -> tuple[list[tuple], list[tuple]]:
@@ -222,9 +228,9 @@ def _fold(rows: list[tuple], least: dict[tuple, int]) -> tuple[list[tuple], list
         if doc_id == least[anchor, place, text]:
             kept.append(row)
         elif known and known[-1][0] == doc_id and known[-1][1] <= at <= known[-1][2]:
-            known[-1][2] = max(known[-1][2], at + len(text))
+            known[-1][2] = max(known[-1][2], at + _extent(text))
         else:
-            known.append([doc_id, at, at + len(text)])
+            known.append([doc_id, at, at + _extent(text)])
     return kept, [(hash((doc_id, start)), doc_id, start, end - start, None) for doc_id, start, end in known]
 
 
