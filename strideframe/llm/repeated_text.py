@@ -32,7 +32,7 @@ LENGTH, GRAM = 50, 20
 #: Bits of the filter of anchors, of which a text has one for about 16 bytes.
 FILTER_BITS = 1 << 28
 #: Places from which an anchor is crowded, as estimated from one document in ``_SAMPLE``; no more anchors than ``_MOST`` are.
-CROWDED = 512
+CROWDED = 8192
 _SAMPLE, _MOST = 16, 1 << 20
 _SPAN = LENGTH - GRAM + 1
 _SLICE = 1 << 20
