@@ -337,5 +337,7 @@ def drop_repeated_text(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataF
         .groupBy(F.col("doc_id").alias("cut_id"))
         .agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     )
+    # Written first, so that the strings' shuffle is gone before the texts' begins.
+    cuts = written(cuts, "repeats")
     joined = docs.select("doc_id", "text").join(cuts.hint("shuffle_hash"), F.col("doc_id") == F.col("cut_id"), "left")
     return joined.select("doc_id", _without("text", "cuts.start", "cuts.end").alias("left")).select("doc_id", "left.*")
