@@ -9,13 +9,15 @@ Every micro-batch is handled by ``foreachBatch``:
   days it contains.
 * Deduplication keeps, per ``(user_id, timestamp)``, the earliest in-time
   delivery (ties: axes sorting last) and emits it once; earlier output of the
-  same days is the state.
+  same days is the state. Rows that arrived at the latest instant seen so far
+  are held back, as the next batch may bring others of the same instant.
 * Sessions are recomputed only for each active subject's open tail: rows
   after the end of the subject's last final session. A session is final once
   ``max arrival - late limit`` has passed its end plus the gap, because no
   in-time row can then touch it. Final sessions are written once, and their
-  windows, features and predictions are emitted once. ``finish_live`` makes
-  every remaining session final when the input has ended.
+  windows, features and predictions are emitted once. ``finish_live`` emits
+  what is held back and makes every remaining session final when the input has
+  ended. Should the stream read more after all, that output no longer counts.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from .sinks import read_batches, write_batch
 LIVE_SCHEMA = "user_id long, timestamp long, acc_x double, acc_y double, acc_z double, arrived_at timestamp"
 LIVE_SCHEMA_COLS = ["user_id", "timestamp", "acc_x", "acc_y", "acc_z", "arrived_at"]
 DAY_NS = 86_400_000_000_000
+DEDUP_SCHEMA = LIVE_SCHEMA + ", batch long, day long"
+#: Output of ``finish_live`` is kept under this number plus that of the last batch before it.
 FLUSH_BATCH = 1 << 40
 
 
@@ -90,18 +94,45 @@ def _delay_stats(b: DataFrame, batch_id: int, cfg: LiveConfig, days: list[int])
     write_batch(new_keys, cfg.path("firsts"), batch_id, ("day",))
 
 
-def _dedupe(b: DataFrame, batch_id: int, cfg: LiveConfig, days: list[int]) -> None:
-    spark = b.sparkSession
+def _dedupe(spark: SparkSession, b: DataFrame | None, batch_id: int, cfg: LiveConfig, max_arrived_ns: int | None) -> None:
+    """Emit first deliveries of the batch and of the rows held back before it.
+
+    Rows that arrived at ``max_arrived_ns`` are held back; None emits all.
+    """
     key = ["user_id", "timestamp"]
-    best = first_deliveries(b.filter(~too_late(cfg.late_ns)))
-    prior = read_batches(spark, cfg.path("dedup"), LIVE_SCHEMA + ", batch long, day long", before=batch_id)
+    rows = None if b is None else b.filter(~too_late(cfg.late_ns)).select(*LIVE_SCHEMA_COLS)
+    _, last_batch = _latest_progress(spark, cfg, batch_id)
+    held = read_batches(spark, cfg.path("held"), LIVE_SCHEMA + ", batch long")
+    if held is not None and last_batch is not None:
+        held = held.filter(F.col("batch") == F.lit(last_batch)).select(*LIVE_SCHEMA_COLS)
+        rows = held if rows is None else rows.unionByName(held)
+    if rows is None:
+        return
+    if max_arrived_ns is not None:
+        newest = timestamp_to_epoch_ns(F.col("arrived_at")) >= F.lit(max_arrived_ns)
+        write_batch(rows.filter(newest), cfg.path("held"), batch_id)
+        rows = rows.filter(~newest)
+    best = first_deliveries(rows).select(*LIVE_SCHEMA_COLS).withColumn("day", floor_div(F.col("timestamp"), DAY_NS))
+    prior = read_batches(spark, cfg.path("dedup"), DEDUP_SCHEMA, before=min(batch_id, FLUSH_BATCH))
     if prior is not None:
-        best = best.join(_in_days(prior, days).select(*key), key, "left_anti")
-    out = best.select(*LIVE_SCHEMA_COLS).withColumn("day", floor_div(F.col("timestamp"), DAY_NS))
-    write_batch(out, cfg.path("dedup"), batch_id, ("day",))
+        days = [r["day"] for r in best.select("day").distinct().collect()]
+        best = best.join(_in_days(prior, days).select(*key), key, "left_anti").select(*best.columns)
+    write_batch(best, cfg.path("dedup"), batch_id, ("day",))
+
+
+def _new_users(spark: SparkSession, batch_id: int, cfg: LiveConfig) -> DataFrame | None:
+    """Subjects with usable readings emitted in this batch, and the time of their first."""
+    new = read_batches(spark, cfg.path("dedup"), DEDUP_SCHEMA)
+    if new is None:
+        return None
+    usable = is_finite(F.col("acc_x")) & is_finite(F.col("acc_y")) & is_finite(F.col("acc_z"))
+    return new.filter((F.col("batch") == F.lit(batch_id)) & usable).groupBy("user_id").agg(
+        F.min("timestamp").alias("_first_ts")
+    )
 
 
-def _latest_progress(spark: SparkSession, cfg: LiveConfig, before: int):
+def _latest_progress(spark: SparkSession, cfg: LiveConfig, before: int) -> tuple[int | None, int | None]:
+    """The latest arrival in all batches before ``before``, and the number of the last one."""
     p = read_batches(spark, cfg.path("progress"), "max_arrived_ns long, batch long", before=before)
     if p is None:
         return None, None
@@ -136,10 +167,12 @@ def _advance_sessions(spark: SparkSession, batch_id: int, cfg: LiveConfig, new_u
         return
     lower = min(bounds)
     finals = read_batches(spark, cfg.path("final_sessions"),
-                          "user_id long, start_ts long, end_ts long, n_readings long, batch long", before=batch_id)
-    dedup = read_batches(spark, cfg.path("dedup"), LIVE_SCHEMA + ", batch long, day long", before=batch_id + 1)
+                          "user_id long, start_ts long, end_ts long, n_readings long, batch long",
+                          before=min(batch_id, FLUSH_BATCH))
+    dedup = read_batches(spark, cfg.path("dedup"), DEDUP_SCHEMA)
     if dedup is None:
         return
+    dedup = dedup.filter((F.col("batch") < F.lit(min(batch_id, FLUSH_BATCH))) | (F.col("batch") == F.lit(batch_id)))
     dedup = dedup.filter((F.col("day") >= F.lit(lower // DAY_NS)) & (F.col("timestamp") >= F.lit(lower)))
     clean = dedup.filter(is_finite(F.col("acc_x")) & is_finite(F.col("acc_y")) & is_finite(F.col("acc_z")))
     active = users.select("user_id").distinct()
@@ -194,19 +227,18 @@ def _live_batch(cfg: LiveConfig):
                 return
             if cfg.late_stats:
                 _delay_stats(b, batch_id, cfg, days)
-            if cfg.dedupe or cfg.sessions or cfg.windows:
-                _dedupe(b, batch_id, cfg, days)
+            if not (cfg.dedupe or cfg.sessions or cfg.windows):
+                return
+            prev_max, _ = _latest_progress(spark, cfg, batch_id)
+            batch_max = b.agg(F.max(timestamp_to_epoch_ns(F.col("arrived_at")))).first()[0]
+            arrivals = [x for x in (prev_max, batch_max) if x is not None]
+            if not arrivals:  # without an arrival time no row is known to be in time
+                return
+            max_arr = max(arrivals)
+            _dedupe(spark, b, batch_id, cfg, max_arr)
             if cfg.sessions or cfg.windows:
-                prev_max, _ = _latest_progress(spark, cfg, batch_id)
-                batch_max = b.agg(F.max(timestamp_to_epoch_ns(F.col("arrived_at")))).first()[0]
-                max_arr = batch_max if prev_max is None else max(prev_max, batch_max)
-                new = read_batches(spark, cfg.path("dedup"), LIVE_SCHEMA + ", batch long, day long")
-                new_users = new.filter(F.col("batch") == F.lit(batch_id)).filter(
-                    is_finite(F.col("acc_x")) & is_finite(F.col("acc_y")) & is_finite(F.col("acc_z"))
-                ).groupBy("user_id").agg(F.min("timestamp").alias("_first_ts"))
-                _advance_sessions(spark, batch_id, cfg, new_users, max_arr - cfg.late_ns)
-                write_batch(spark.createDataFrame([(max_arr,)], "max_arrived_ns long"), cfg.path("progress"),
-                            batch_id)
+                _advance_sessions(spark, batch_id, cfg, _new_users(spark, batch_id, cfg), max_arr - cfg.late_ns)
+            write_batch(spark.createDataFrame([(max_arr,)], "max_arrived_ns long"), cfg.path("progress"), batch_id)
         finally:
             b.unpersist()
 
@@ -228,18 +260,31 @@ def run_live_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, c
 
 
 def finish_live(spark: SparkSession, cfg: LiveConfig) -> None:
-    """Input has ended: make every open session final and emit its windows.
+    """Input has ended: emit rows held back, make every open session final and emit its windows.
 
-    Call it once the source will receive no more files; it may be repeated,
-    but a stream restarted afterwards would emit the closed tails again.
+    It may be repeated, also after the stream was started again and has read more.
     """
+    _, last_batch = _latest_progress(spark, cfg, FLUSH_BATCH)
+    if last_batch is None:
+        return
+    batch_id = FLUSH_BATCH + last_batch
+    _dedupe(spark, None, batch_id, cfg, None)
     if cfg.sessions or cfg.windows:
-        _advance_sessions(spark, FLUSH_BATCH, cfg, None, None)
+        _advance_sessions(spark, batch_id, cfg, _new_users(spark, batch_id, cfg), None)
+
+
+def _results(spark: SparkSession, cfg: LiveConfig, name: str, schema: str | None = None) -> DataFrame | None:
+    """An output table, without what ``finish_live`` wrote before the stream read more."""
+    df = read_batches(spark, cfg.path(name), schema)
+    if df is None:
+        return None
+    _, last_batch = _latest_progress(spark, cfg, FLUSH_BATCH)
+    return df.filter((F.col("batch") < F.lit(FLUSH_BATCH)) | (F.col("batch") == F.lit(FLUSH_BATCH + (last_batch or 0))))
 
 
 def deduped_live(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
     """Readings emitted by the deduplicating stream, each once."""
-    df = read_batches(spark, cfg.path("dedup"), LIVE_SCHEMA + ", batch long, day long")
+    df = _results(spark, cfg, "dedup", DEDUP_SCHEMA)
     if df is None:
         return spark.createDataFrame([], LIVE_SCHEMA)
     return df.select(*LIVE_SCHEMA_COLS)
@@ -248,11 +293,11 @@ def deduped_live(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
 def live_sessions(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
     """Final sessions plus each subject's latest open sessions."""
     schema = "user_id long, start_ts long, end_ts long, n_readings long, batch long"
-    finals = read_batches(spark, cfg.path("final_sessions"), schema)
+    finals = _results(spark, cfg, "final_sessions", schema)
     out = finals.select("user_id", "start_ts", "end_ts", "n_readings") if finals is not None else \
         spark.createDataFrame([], "user_id long, start_ts long, end_ts long, n_readings long")
-    tails = read_batches(spark, cfg.path("tails"), schema)
-    processed = read_batches(spark, cfg.path("processed"), "user_id long, batch long")
+    tails = _results(spark, cfg, "tails", schema)
+    processed = _results(spark, cfg, "processed", "user_id long, batch long")
     if tails is not None and processed is not None:
         latest = processed.groupBy("user_id").agg(F.max("batch").alias("batch"))
         out = out.unionByName(tails.join(latest, ["user_id", "batch"], "inner").select(*out.columns))
@@ -261,7 +306,7 @@ def live_sessions(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
 
 def live_windows(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
     """Window features (and predictions, when a model is configured) emitted so far."""
-    df = read_batches(spark, cfg.path("windows"))
+    df = _results(spark, cfg, "windows")
     if df is None:
         cols = ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
         return spark.createDataFrame([], f"user_id long, window_lo long, {cols}")
