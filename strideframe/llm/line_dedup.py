@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strideframe.llm.shared import SPACE_BYTES
+from strideframe.llm.shared import SPACE_BYTES, written
 
 #: Bits of each filter; about 16 for every distinct line keep false suspects below one in a thousand.
 FILTER_BITS = 1 << 26
@@ -105,7 +105,7 @@ def seen_twice(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray
     )
     bitmap = np.zeros(bits // 8, np.uint8)
     size = _SEGMENT_BITS // 8
-    for row in segments.collect():  # bits / 8 bytes in all
+    for row in written(segments, "filter").collect():  # bits / 8 bytes in all
         bitmap[row["segment"] * size : (row["segment"] + 1) * size] = np.frombuffer(row["twice"], np.uint8)
     return bitmap
 

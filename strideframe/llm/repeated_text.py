@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from strideframe.llm.shared import byte_sums, mix, text_bytes, written
 
 LENGTH, GRAM = 50, 20
 #: Bits of the filter of anchors, of which a text has one for about 16 bytes.
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 29
 #: Places from which an anchor is crowded, as estimated from one document in ``_SAMPLE``; no more anchors than ``_MOST`` are.
 CROWDED = 8192
 _SAMPLE, _MOST = 16, 1 << 20
@@ -288,6 +289,10 @@ def repeated_stretches(docs: DataFrame, filter_bits: int = FILTER_BITS, crowded:
             return pa.record_batch([pa.array(c, pa.int64()) for c in columns], [x.split()[0] for x in _CUTS.split(", ")])
 
         for batch in batches:
+            # A string whose anchor no neighbour shares repeats nowhere; at a batch's edges the neighbour is unknown.
+            same = np.diff(batch.column(0).to_numpy()) == 0
+            shared = np.r_[True, same] | np.r_[same, True] if batch.num_rows else np.zeros(0, bool)
+            batch = batch.filter(pc.or_(pa.array(shared), pc.is_null(batch.column(4))))
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if len(held) >= _CHUNK and row[0] != held[-1][0]:
                     yield cut(held)

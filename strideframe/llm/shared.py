@@ -18,10 +18,22 @@ _IS_SPACE[list(SPACE_BYTES)] = True
 _SLICE_BYTES = 1 << 20
 
 
+#: Lets Spark delete a query's shuffle files when it ends, not when the garbage collector gets to it.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame as Parquet in the shared folder and read it back, which cuts its lineage."""
-    path = new_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    """Write a frame as Parquet in the shared folder and read it back, which cuts its lineage.
+
+    The shuffle files behind it are deleted then, as nothing reads them again.
+    """
+    conf = df.sparkSession.conf
+    path, before = new_dir(df.sparkSession, name), conf.get(_CLEAN_UP, "false")
+    conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
