@@ -262,6 +262,28 @@ def assign_start(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
     )
 
 
+def assign_sliding(seg: DataFrame, window: int = params.WINDOW_NS, step: int = params.WINDOW_NS // 2, series=SERIES,
+                   extra=("acc_x", "acc_y", "acc_z")) -> DataFrame:
+    """Readings in every start-anchored window that holds them, windows starting ``step`` apart.
+
+    Window j spans [start + j*step, start + j*step + window) and counts only if it ends within
+    the session. A reading is listed ``ceil(window / step)`` times at most; no join is needed.
+    """
+    series = list(series)
+    since = F.col("timestamp") - F.col("session_start")
+    last = F.least(floor_div(since, step), floor_div(F.col("session_end") - F.col("session_start") - F.lit(window), step))
+    rows = (
+        seg.withColumn("_first", F.greatest(floor_div(since - F.lit(window), step) + 1, F.lit(0).cast("long")))
+        .withColumn("_last", last)
+        .filter(F.col("_first") <= F.col("_last"))
+        .withColumn("_idx", F.explode(F.sequence("_first", "_last")))
+    )
+    lo = F.col("session_start") + F.col("_idx") * F.lit(step)
+    return rows.select(
+        *series, "session_id", F.col("_idx").cast("int").alias("window_idx"), lo.alias("window_lo"), "timestamp", *extra
+    )
+
+
 def assign_end(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
                extra=("acc_x", "acc_y", "acc_z"), readings: DataFrame | None = None) -> DataFrame:
     """Readings of the whole series inside the end-anchored windows (open bounds).

@@ -198,6 +198,58 @@ def series_gap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repaired_features(table(spark, tables_dir, "readings"))
 
 
+def overlapping_features(readings: DataFrame, min_samples: int = params.MIN_SAMPLES, gap: int = params.GAP_NS,
+                         window: int = params.WINDOW_NS, step: int | None = None,
+                         chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Labelled features of start-anchored windows that begin ``step`` apart, half a window by default."""
+    clean = cleaning.in_chunks(cleaning.validate_readings(readings), chunk_ns)
+    seg = seg_ops.segment(clean, SERIES, gap, chunk_ns).filter(F.col("series_readings") > F.lit(min_samples))
+    f = feat.window_features(seg_ops.assign_sliding(seg, window, step or window // 2), SERIES_WINDOW_KEY)
+    return feat.labelled(f).select(*SERIES_WINDOW_KEY, "window_lo", *FEATURE_COLUMNS, "label")
+
+
+def window_overlap_features(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                            overwrite: bool = False) -> DataFrame:
+    """Write and return the features of half-overlapping windows, about twice the training examples."""
+    path = out_path or new_dir(spark, "features-overlapping")
+    features = overlapping_features(table(spark, tables_dir, "readings"))
+    features.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def compare_windows(old: DataFrame, new: DataFrame, min_samples: int = params.MIN_SAMPLES) -> DataFrame:
+    """Start-anchored training windows of two states of the readings: added, lost, changed or the same.
+
+    A window is known by its series and start. ``n_old`` and ``n_new`` count its clean readings
+    in each state. It is the same only if all timestamps and axes are; values are compared, not
+    digests. Both steps of the comparison use one shuffle by window.
+    """
+    place = ["user_id", "activity", "window_lo"]
+    reading = ["timestamp", "acc_x", "acc_y", "acc_z"]
+    rows = lambda side, is_new: assigned_readings(side, ("start",), min_samples).select(*place, *reading, F.lit(is_new).alias("_new"))
+    both = rows(old, False).unionByName(rows(new, True)).repartition(*place)
+    held = both.groupBy(*place, *reading).agg(F.min("_new").alias("_only_new"), F.max("_new").alias("_in_new"))
+    count = lambda c: F.count(F.when(c, 1))
+    found = held.groupBy(*place).agg(
+        count(~F.col("_only_new")).alias("n_old"),
+        count(F.col("_in_new")).alias("n_new"),
+        count(F.col("_in_new") & ~F.col("_only_new")).alias("_shared"),
+    )
+    same = (F.col("n_old") == F.col("_shared")) & (F.col("n_new") == F.col("_shared"))
+    change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "lost").when(same, "same").otherwise("changed")
+    return found.withColumn("change", change).drop("_shared")
+
+
+def training_data_changes(spark: SparkSession, tables_dir: str, since: str,
+                          min_samples: int = params.MIN_SAMPLES) -> DataFrame:
+    """Training windows added, lost or changed by the rows loaded from ``since`` on, a UTC time like ``2026-04-01 00:00:00``.
+
+    Explains why a model retrained today behaves differently from one trained on what was stored then.
+    """
+    readings = table(spark, tables_dir, "readings")
+    return compare_windows(readings.filter(F.col("loaded_at") < F.lit(f"{since}+00:00").cast("timestamp")), readings, min_samples)
+
+
 def window_reuse_report(spark: SparkSession, tables_dir: str,
                         min_samples: int = params.MIN_SAMPLES) -> DataFrame:
     """Readings that two or more end-anchored windows use, with how many windows and sessions."""

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from .. import params
 from ..functions.labels import ACTIVITIES, encode_label, label_name
-from ..operators import evaluation, grouped_trees, models, splits
-from ..sources.tables import FEATURE_COLUMNS, table
+from ..operators import cleaning, evaluation, grouped_trees, models, splits
+from ..sources.tables import FEATURE_COLUMNS, table, to_reading_schema
 from ..workspace import new_dir, path_exists
-from .features import compute_feature_table, write_feature_job
+from .features import compute_feature_table, features_from_clean, write_feature_job
 from .refresh import incremental_feature_refresh
 
 KEY = ["user_id", "activity", "session_id", "window_idx"]
@@ -360,6 +360,50 @@ def suspect_session_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_session_labels(labelled_windows(spark, tables_dir))
 
 
+def segmentation_outcome(clean: DataFrame, gap: int, window: int, min_samples: int = params.MIN_SAMPLES,
+                         seed: int = params.SPLIT_SEED) -> tuple[int, int, float | None]:
+    """Sessions with a whole window, windows, and a tree's test error for one session gap and window length.
+
+    The error is null if either side of the split is empty.
+    """
+    rows = features_from_clean(clean, ("start",), min_samples, gap, window).drop("anchor")
+    split = splits.train_test_split(rows, KEY, params.TRAIN_FRACTION, seed).checkpoint()
+    n = split.agg(
+        # A session with a whole window always has readings in its first one.
+        F.count(F.when(F.col("window_idx") == 0, 1)).alias("sessions"),
+        F.count(F.lit(1)).alias("windows"),
+        F.count(F.when(F.col("split") == "train", 1)).alias("train"),
+    ).first()
+    if n["train"] in (0, n["windows"]):
+        return n["sessions"], n["windows"], None
+    _, scored = _fit_and_score(split, models.tree_pipeline())
+    return n["sessions"], n["windows"], evaluation.error_rate(scored).first()["error"]
+
+
+def compare_segmentations(spark: SparkSession, tables_dir: str, gaps=(params.GAP_NS, 10 * params.GAP_NS),
+                          windows=(params.WINDOW_NS // 2, params.WINDOW_NS, 2 * params.WINDOW_NS),
+                          user_lo: int | None = None, user_hi: int | None = None,
+                          min_samples: int = params.MIN_SAMPLES, source: str | None = None,
+                          fmt: str = "parquet") -> DataFrame:
+    """How session gap and window length (ns) change the number of training windows and the tree's error.
+
+    Covers the subjects from ``user_lo`` to ``user_hi``, all by default. ``source`` names another
+    table than the folder's readings, stored in any format that Spark has a reader for. The
+    readings are cleaned once and written for all pairs.
+    """
+    rows = spark.read.format(fmt).load(source or f"{tables_dir.rstrip('/')}/readings.parquet")
+    rows = to_reading_schema(rows, keep=("loaded_at",))
+    if user_lo is not None:
+        rows = rows.filter(F.col("user_id") >= user_lo)
+    if user_hi is not None:
+        rows = rows.filter(F.col("user_id") <= user_hi)
+    path = new_dir(spark, "clean-readings")
+    cleaning.validate_readings(rows).write.parquet(path)
+    clean = spark.read.parquet(path)
+    found = [(g, w, *segmentation_outcome(clean, g, w, min_samples)) for g in gaps for w in windows]
+    return spark.createDataFrame(found, "gap_ns long, window_ns long, n_sessions long, n_windows long, tree_error double")
+
+
 def _model_in_use(spark: SparkSession, models_dir: str) -> tuple[int, str | None]:
     """Number and path of the model that was last put to use below a folder; 0 and none at first."""
     chosen = f"{models_dir}/chosen"
