@@ -3,9 +3,9 @@
 One pass hashes every line's key into a filter of keys seen once and, when a
 key is met again, into a filter of keys seen twice. Only lines that the second
 filter suspects are shuffled, to confirm them by their whole key and to find
-the document that keeps them. Both filters have a fixed size: more lines than
-they are made for only raise the share of lines that is shuffled, never change
-the result.
+the document that keeps them. The filters grow with the number of documents up
+to a bound; more lines than they are made for only raise the share of lines
+that is shuffled, never change the result.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 
 from strideframe.llm.shared import SPACE_BYTES, written
 
-#: Bits of each filter; about 16 for every distinct line keep false suspects below one in a thousand.
-FILTER_BITS = 1 << 26
+#: Least and most bits of each filter; about 16 for every distinct line keep false suspects below one in a thousand.
+FILTER_BITS, MOST_FILTER_BITS = 1 << 26, 1 << 31
+_BITS_A_DOCUMENT = 64
 _SEGMENT_BITS = 1 << 19
 #: Documents whose lines a task holds as Python objects at a time, and keys that a line found in very many documents is spread over.
 _DOCS, _SALTS = 500, 16
@@ -110,8 +111,17 @@ def seen_twice(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray
     return bitmap
 
 
-def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """For each document that loses lines: ``doc_id`` and the hashes of the line keys that it loses."""
+def filter_size(n_docs: int) -> int:
+    """Bits of a filter for the lines of so many documents, a power of two between the two bounds."""
+    return min(max(FILTER_BITS, 1 << (_BITS_A_DOCUMENT * n_docs).bit_length()), MOST_FILTER_BITS)
+
+
+def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int | None = None) -> DataFrame:
+    """For each document that loses lines: ``doc_id`` and the hashes of the line keys that it loses.
+
+    The filters are sized by the number of documents unless ``filter_bits`` is given.
+    """
+    filter_bits = filter_bits or filter_size(docs.count())
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def key_hashes(batch: pa.RecordBatch) -> np.ndarray:
@@ -168,7 +178,7 @@ def _without(text, lost, min_chars):
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int | None = None) -> DataFrame:
     """Remove lines whose key stands in several documents from all but the smallest ``doc_id``.
 
     Returns ``doc`` (the input row, ``doc.text`` untouched), ``text`` (what is

@@ -8,6 +8,8 @@ block together: the weights of the distinct terms found must reach ``LIMIT``.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -78,7 +80,7 @@ def judge_urls(pages: DataFrame, rules=RULES, strict=STRICT, soft=SOFT) -> DataF
     """Add ``judged``: a struct of ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (allow or block).
 
     The longest rule that fits decides, else the vocabulary, which is searched for in
-    the whole URL with its query and fragment. A URL without ``://`` has an empty host
+    the whole URL with its query and fragment, percent codes decoded. A URL without ``://`` has an empty host
     and path, so only the vocabulary judges it; a null one is allowed. Every row is
     judged on its own, repeated rows alike; an input column ``judged`` is replaced.
     """
@@ -96,7 +98,7 @@ def judge_urls(pages: DataFrame, rules=RULES, strict=STRICT, soft=SOFT) -> DataF
             host, path = split_url(url)
             rule, verdict = longest_rule(host, path, by_host) or (None, None)
             if verdict is None:
-                verdict = "block" if terms_weight(terms, (url or "").translate(_LOWER)) >= LIMIT else "allow"
+                verdict = "block" if terms_weight(terms, unquote(url or "").translate(_LOWER)) >= LIMIT else "allow"
             rows.append((host, path, rule, verdict))
         return pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"], dtype=object)
 

@@ -140,3 +140,8 @@ def test_empty_tables(spark, no_docs):
     assert near_dup.near_duplicates(no_docs).count() == 0
     assert repeated_text.drop_repeated_text(no_docs, filter_bits=SMALL_FILTER).count() == 0
     assert decontaminate.find_items(no_docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_line_filters_grow_with_the_documents():
+    sizes = [line_dedup.filter_size(n) for n in (0, 10**6, 10**7, 10**12)]
+    assert sizes == [1 << 26, 1 << 26, 1 << 30, 1 << 31]

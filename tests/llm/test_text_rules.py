@@ -1,5 +1,7 @@
 import math
 import os
+import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -75,6 +77,7 @@ def test_urls(spark):
         "http://free-pills.org": ("free-pills.org", "", None, "block"),
         "http://a.org/go?to=casino": ("a.org", "/go", None, "block"),
         "http://a.org/#free-pills": ("a.org", "/", None, "block"),
+        "http://a.org/%2Fcasino": ("a.org", "/%2Fcasino", None, "block"),
         "casino.example.org/xxx": ("", "", None, "block"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -83,6 +86,35 @@ def test_urls(spark):
     assert {r.url: tuple(r.judged) for r in rows} == urls
 
 
+def test_urls_against_brute_force(spark):
+    """Made-up URLs, some repeated, judged by one search for each term and one test for each rule."""
+    rng = random.Random(8)
+    parts = ["casino", "Free", "pills", "sussex", "x", "example.com", "com", "-", ".", "/", "/", "_", "7", "é", "?", "#", "%2F"]
+    starts = ["", "", "a.net/", "WWW.example.com/", "example.com/", "notexample.com/", "net/"]
+    urls = ["http://" + rng.choice(starts) + "".join(rng.choice(["en/", "es/", "fr/", *parts]) for _ in range(rng.randint(1, 9))) for _ in range(600)]
+
+    def judge(url):
+        host, slash, path = re.match(r"([^/?#]*)(/?)([^?#]*)", url[7:]).groups()
+        host = host.lower() if host.isascii() else "".join(c.lower() if c.isascii() else c for c in host)
+        fits = []
+        for rule, verdict in url_filter.RULES:
+            name, prefix = rule.split("/", 1)
+            if ("." + host).endswith("." + name) and (slash + path).startswith("/" + prefix):
+                fits.append((len(rule), rule, verdict))
+        if fits:
+            return (host, slash + path, *max(fits)[1:])
+        text = url.replace("%2F", "/").lower()
+        found = [t for t in (*url_filter.STRICT, *url_filter.SOFT) if re.search(rf"(?<![^\W_]){t}(?![^\W_])", text)]
+        blocked = len(found) > 1 or any(t in url_filter.STRICT for t in found)
+        return host, slash + path, None, "block" if blocked else "allow"
+
+    table = spark.createDataFrame([(u, "kept") for u in urls], "url string, judged string")
+    rows = [(r.url, tuple(r.judged)) for r in url_filter.judge_urls(table).collect()]
+    assert rows == [(u, judge(u)) for u in urls]
+    assert len({v[2:] for _, v in rows}) > 4
+    assert url_filter.judge_urls(table.limit(0)).count() == 0
+
+
 def test_main_text():
     body = "This is the story of a town that was built on the side of a hill."
     page = f"""<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href="/">Home</a></nav>
@@ -135,6 +167,23 @@ def test_token_files_are_split_at_end_ids(spark, scratch):
         ]
 
 
+def test_token_files_against_brute_force(spark, scratch):
+    """Random ids of four bytes in files of random length, in blocks that cut documents anywhere."""
+    rng = random.Random(2)
+    expected = []
+    for name in "abcdef":
+        ids = [rng.choice([9, 1, 70000]) if rng.random() < 0.3 else 5 for _ in range(rng.randint(0, 300))]
+        np.array(ids, "<u4").tofile(os.path.join(scratch, name + ".bin"))
+        first, number = 0, 0
+        for k, x in enumerate([*ids, None]):
+            if x == 9 or (x is None and k > first):
+                expected.append((name, number, first, k - first, x == 9))
+                first, number = k + 1, number + 1
+    for block in (4, 52, 1 << 20):
+        rows = separators.count_tokens(spark, scratch, 9, width=4, block_bytes=block).collect()
+        assert sorted((r.file[-5], r.document, r.first_token, r.n_tokens, r.ended) for r in rows) == expected
+
+
 def test_personal_data(spark):
     """All numbers and addresses here are made up."""
     texts = {
