@@ -56,7 +56,9 @@ def maybe_repeated(bitmap: np.ndarray, hashes: np.ndarray, n: int = 2) -> np.nda
     return found
 
 
-def seen_twice(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, n: int = 2) -> np.ndarray:
+def seen_twice(
+    docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits: int, n: int = 2, batch_rows: int | None = None
+) -> np.ndarray:
     """The bitmap of the filter of hashes found in two documents at least, merged over all tasks.
 
     ``hashes_of`` gives a batch's hashes, each once for each document that holds it.
@@ -106,7 +108,7 @@ def seen_twice(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray
     )
     bitmap = np.zeros(bits // 8, np.uint8)
     size = _SEGMENT_BITS // 8
-    for row in written(segments, "filter").collect():  # bits / 8 bytes in all
+    for row in written(segments, "filter", batch_rows).collect():  # bits / 8 bytes in all
         bitmap[row["segment"] * size : (row["segment"] + 1) * size] = np.frombuffer(row["twice"], np.uint8)
     return bitmap
 
@@ -129,7 +131,7 @@ def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int |
         found = [np.array([xxhash.xxh3_64_intdigest(k) for t in p for k in set(_text_keys(t, min_chars)) if k], np.uint64) for p in parts]
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
-    bitmap = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, key_hashes, filter_bits))  # filter_bits / 8 bytes
+    bitmap = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, key_hashes, filter_bits, batch_rows=_DOCS))  # filter_bits / 8 bytes
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, _DOCS) for b in batches for k in range(0, b.num_rows, _DOCS)):
@@ -153,13 +155,15 @@ def repeated_line_drops(docs: DataFrame, min_chars: int = 10, filter_bits: int |
         .where("first_id < last_id")
         .select("line_key", "first_id", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     )
-    return (
+    lost = (
         lines.withColumn("salt", F.pmod("doc_id", F.lit(_SALTS)).cast("int"))
         .join(repeated, ["line_key", "salt"])
         .where("doc_id > first_id")
         .groupBy("doc_id")
         .agg(F.collect_set("line_hash").alias("lost"))
     )
+    # Written, so that the lines' shuffle files are gone before the whole texts are shuffled.
+    return written(lost, "lost-lines", _DOCS)
 
 
 _CUT = T.StructType(

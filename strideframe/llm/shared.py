@@ -20,20 +20,25 @@ _SLICE_BYTES = 1 << 20
 
 #: Lets Spark delete a query's shuffle files when it ends, not when the garbage collector gets to it.
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write a frame as Parquet in the shared folder and read it back, which cuts its lineage.
 
-    The shuffle files behind it are deleted then, as nothing reads them again.
+    The shuffle files behind it are deleted then, as nothing reads them again. ``batch_rows``
+    limits the rows that Python functions in the frame get at a time, to save memory.
     """
     conf = df.sparkSession.conf
-    path, before = new_dir(df.sparkSession, name), conf.get(_CLEAN_UP, "false")
+    path, before = new_dir(df.sparkSession, name), {k: conf.get(k) for k in (_CLEAN_UP, _BATCH_ROWS)}
     conf.set(_CLEAN_UP, "true")
+    if batch_rows:
+        conf.set(_BATCH_ROWS, str(batch_rows))
     try:
         df.write.parquet(path)
     finally:
-        conf.set(_CLEAN_UP, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
