@@ -21,6 +21,7 @@ from .. import params
 from ..functions.labels import ACTIVITIES, is_known_activity
 from ..functions.values import AXES, floor_div, is_finite
 from ..sources.tables import READING_COLUMNS
+from ..workspace import stored_bytes
 
 KEY = ("user_id", "activity", "timestamp")
 SERIES = ("user_id", "activity")
@@ -89,11 +90,19 @@ def in_chunks(clean: DataFrame, chunk_ns: int = params.CHUNK_NS) -> DataFrame:
     """Readings with a ``_chunk`` column, laid out by ``(user_id, activity, _chunk)`` for the session operators.
 
     A chunk holds a bounded stretch of one series (keys are unique by now), so a
-    very large series is spread over many tasks.
+    very large series is spread over many tasks. Times compress so well that tasks
+    sized by shuffled bytes would hold millions of readings, which take far more
+    memory once sorted. So large inputs get a number of tasks that grows with them.
     """
     # Times are never null here; saying so keeps null tests on the chunk out of the scan.
     chunk = F.coalesce(floor_div(F.col("timestamp"), chunk_ns), F.lit(0))
-    return clean.withColumn(CHUNK, chunk).repartition(*SERIES, CHUNK)
+    size = stored_bytes(clean)
+    layout = [*SERIES, CHUNK]
+    if size > params.LARGE_INPUT_BYTES:
+        # Fewer than Spark's usual number would make it shuffle the readings again for the next join.
+        usual = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        layout.insert(0, max(usual, size // params.TASK_INPUT_BYTES))
+    return clean.withColumn(CHUNK, chunk).repartition(*layout)
 
 
 def validate_readings(readings: DataFrame) -> DataFrame:

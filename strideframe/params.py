@@ -32,5 +32,10 @@ SPLIT_SEED = 42
 # sampling rate readings, however large the series is.
 CHUNK_NS = 3_600_000_000_000
 
+# Readings of more than this many bytes as stored are spread over one task for each
+# TASK_INPUT_BYTES when they are cut into sessions: some 300,000 readings in a task.
+LARGE_INPUT_BYTES = 64_000_000
+TASK_INPUT_BYTES = 8_000_000
+
 # Live readings arriving more than this long after their sample time are too late (2 h).
 LIVE_LATE_NS = 7_200_000_000_000

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,3 +43,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def stored_bytes(df: DataFrame, probes: int = 20) -> int:
+    """About how many bytes the files below a frame take; 0 for frames that are not read from files.
+
+    Only the lengths of some ``probes`` files are looked up, however many there are.
+    """
+    jvm, conf = df.sparkSession._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    files = sorted(df.inputFiles())
+    probed = files[::max(1, len(files) // probes)]
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in probed]
+    lengths = [p.getFileSystem(conf).getFileStatus(p).getLen() for p in paths]
+    return sum(lengths) * len(files) // max(1, len(probed))

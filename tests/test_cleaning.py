@@ -4,7 +4,9 @@ import datetime as dt
 import math
 import re
 
+from strideframe import params
 from strideframe.operators import cleaning, merge, reports
+from strideframe.workspace import stored_bytes
 
 NAN = float("nan")
 INF = float("inf")
@@ -156,6 +158,21 @@ def test_current_versions_are_partitioned_for_sessions(spark):
     assert re.search(r"hashpartitioning\(user_id#\d+L?, activity#\d+, _chunk#", plan)
 
 
+def test_large_inputs_are_cut_into_sessions_by_more_tasks(spark, tmp_path, monkeypatch):
+    """The number of tasks follows the size of the files, so that a task's share stays the same."""
+    rows = df(spark, [(u, "Walking", t, 1.0 * t, 1.0, 1.0, T1) for u in range(4) for t in range(300)])
+    small, large = str(tmp_path / "small table"), str(tmp_path / "large")
+    rows.coalesce(1).write.parquet(small)
+    for user in range(0, 12, 4):
+        rows.withColumn("user_id", rows.user_id + user).coalesce(1).write.mode("append").parquet(large)
+    sizes = [stored_bytes(spark.read.parquet(p)) for p in (small, large)]
+    assert 0 < sizes[0] and abs(sizes[1] - 3 * sizes[0]) < sizes[0] / 5 and stored_bytes(rows) == 0
+    monkeypatch.setattr(params, "LARGE_INPUT_BYTES", sizes[0] // 2)
+    monkeypatch.setattr(params, "TASK_INPUT_BYTES", sizes[0] // 10)
+    tasks = [cleaning.clean_readings_chunked(spark.read.parquet(p)).rdd.getNumPartitions() for p in (small, large)]
+    assert 10 <= tasks[0] <= 11 and 27 <= tasks[1] <= 33
+
+
 def test_merge_job_reruns_apply_nothing_twice(spark, scratch):
     from strideframe.plans.readings import merge_updates
 
