@@ -14,7 +14,7 @@ from ..operators import cleaning
 from ..operators import features as feat
 from ..operators import repair
 from ..operators import segment as seg_ops
-from ..operators.cleaning import SERIES, clean_readings_chunked
+from ..operators.cleaning import SERIES
 from ..sources.tables import FEATURE_COLUMNS, READING_COLUMNS, table
 from ..workspace import new_dir, path_exists
 
@@ -265,23 +265,23 @@ def anchor_mode_comparison(spark: SparkSession, tables_dir: str,
                            min_samples: int = params.MIN_SAMPLES,
                            chunk_ns: int = params.CHUNK_NS) -> DataFrame:
     """Per trainable series: windows and distinct readings used under each anchoring."""
-    readings = table(spark, tables_dir, "readings")
-    a = assigned_readings(readings, ("end", "start"), min_samples)
-    per_reading = a.groupBy("anchor", "user_id", "activity", "timestamp").agg(F.lit(1).alias("_one"))
-    used = per_reading.groupBy("user_id", "activity").agg(
-        F.count(F.when(F.col("anchor") == "end", 1)).alias("readings_end"),
-        F.count(F.when(F.col("anchor") == "start", 1)).alias("readings_start"),
-    )
-    wins = a.select("anchor", "user_id", "activity", "session_id", "window_idx").distinct()
-    win_counts = wins.groupBy("user_id", "activity").agg(
-        F.count(F.when(F.col("anchor") == "end", 1)).alias("windows_end"),
-        F.count(F.when(F.col("anchor") == "start", 1)).alias("windows_start"),
+    clean = cleaning.validate_readings(table(spark, tables_dir, "readings"))
+    a = assigned_from_clean(clean, ("end", "start"), min_samples, chunk_ns=chunk_ns)
+    # Readings and windows are listed below each other, so that windows are assigned only once.
+    reading = F.struct("timestamp", F.lit(None).cast("int").alias("session_id"), F.lit(None).cast("int").alias("window_idx"))
+    window = F.struct(F.lit(None).cast("long").alias("timestamp"), "session_id", "window_idx")
+    used = a.select("anchor", *SERIES, F.inline(F.array(reading, window))).distinct()
+    count = lambda column, anchor: F.count(F.when(F.col("anchor") == anchor, F.col(column)))
+    used = used.groupBy(*SERIES).agg(
+        count("window_idx", "end").alias("windows_end"),
+        count("window_idx", "start").alias("windows_start"),
+        count("timestamp", "end").alias("readings_end"),
+        count("timestamp", "start").alias("readings_start"),
     )
-    clean = clean_readings_chunked(readings, chunk_ns)
     sizes = clean.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_readings")).filter(
         F.col("n_readings") > F.lit(min_samples)
     )
-    out = sizes.join(win_counts, list(SERIES), "left").join(used, list(SERIES), "left")
+    out = sizes.join(used, list(SERIES), "left")
     return out.select(
         *SERIES,
         F.coalesce("windows_end", F.lit(0)).cast("long").alias("windows_end"),
