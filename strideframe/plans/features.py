@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from .. import params
 from ..functions import labels
 from ..functions.labels import ACTIVITIES
+from ..functions.values import AXES, int_div
 from ..operators import cleaning
 from ..operators import features as feat
 from ..operators import repair
@@ -208,6 +210,31 @@ def overlapping_features(readings: DataFrame, min_samples: int = params.MIN_SAMP
     return feat.labelled(f).select(*SERIES_WINDOW_KEY, "window_lo", *FEATURE_COLUMNS, "label")
 
 
+def features_by_length(clean: DataFrame, gap: int, windows, min_samples: int = params.MIN_SAMPLES,
+                       chunk_ns: int = params.CHUNK_NS) -> DataFrame:
+    """Labelled features of start-anchored windows of several lengths (ns), told apart by ``window_ns``.
+
+    Readings are cut into sessions once. Stretches as long as the least common multiple of the
+    lengths hold whole windows of each, so one shuffle by stretch serves all lengths. Lengths
+    without a common multiple within a chunk are shuffled one by one, as stretches must stay small.
+    """
+    seg = seg_ops.segment(cleaning.in_chunks(clean, chunk_ns), SERIES, gap, chunk_ns)
+    seg = seg.filter(F.col("series_readings") > F.lit(min_samples))
+    windows = sorted(set(windows))
+    groups = [windows] if math.lcm(*windows) <= chunk_ns else [[w] for w in windows]
+    parts = []
+    for lengths in groups:
+        stretch = int_div(F.col("timestamp") - F.col("session_start"), math.lcm(*lengths))
+        rows = seg.select(*SERIES, "session_id", "session_start", "session_end", "timestamp", *AXES, stretch.alias("_stretch"))
+        rows = rows.repartition(*SERIES, "session_id", "_stretch")
+        rows = rows.withColumn("window_ns", F.explode(F.array(*[F.lit(w).cast("long") for w in lengths])))
+        own = ("_stretch", "window_ns")
+        a = seg_ops.assign_start(rows, F.col("window_ns"), extra=(*AXES, *own))
+        parts.append(feat.window_features(a, [*SERIES_WINDOW_KEY, *own]))
+    f = feat.labelled(reduce(DataFrame.unionByName, parts))
+    return f.select("window_ns", *SERIES_WINDOW_KEY, "window_lo", *FEATURE_COLUMNS, "label")
+
+
 def window_overlap_features(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                             overwrite: bool = False) -> DataFrame:
     """Write and return the features of half-overlapping windows, about twice the training examples."""

@@ -17,7 +17,7 @@ from ..functions.labels import ACTIVITIES, encode_label, label_name
 from ..operators import cleaning, evaluation, grouped_trees, models, splits
 from ..sources.tables import FEATURE_COLUMNS, table, to_reading_schema
 from ..workspace import new_dir, path_exists
-from .features import compute_feature_table, features_from_clean, write_feature_job
+from .features import compute_feature_table, features_by_length, write_feature_job
 from .refresh import incremental_feature_refresh
 
 KEY = ["user_id", "activity", "session_id", "window_idx"]
@@ -360,13 +360,11 @@ def suspect_session_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_session_labels(labelled_windows(spark, tables_dir))
 
 
-def segmentation_outcome(clean: DataFrame, gap: int, window: int, min_samples: int = params.MIN_SAMPLES,
-                         seed: int = params.SPLIT_SEED) -> tuple[int, int, float | None]:
-    """Sessions with a whole window, windows, and a tree's test error for one session gap and window length.
+def segmentation_outcome(rows: DataFrame, seed: int = params.SPLIT_SEED) -> tuple[int, int, float | None]:
+    """Sessions with a whole window, windows, and a tree's test error for the labelled windows of one segmentation.
 
     The error is null if either side of the split is empty.
     """
-    rows = features_from_clean(clean, ("start",), min_samples, gap, window).drop("anchor")
     split = splits.train_test_split(rows, KEY, params.TRAIN_FRACTION, seed).checkpoint()
     n = split.agg(
         # A session with a whole window always has readings in its first one.
@@ -389,7 +387,7 @@ def compare_segmentations(spark: SparkSession, tables_dir: str, gaps=(params.GAP
 
     Covers the subjects from ``user_lo`` to ``user_hi``, all by default. ``source`` names another
     table than the folder's readings, stored in any format that Spark has a reader for. The
-    readings are cleaned once and written for all pairs.
+    readings are cleaned once and written for all pairs, and cut into sessions once for each gap.
     """
     rows = spark.read.format(fmt).load(source or f"{tables_dir.rstrip('/')}/readings.parquet")
     rows = to_reading_schema(rows, keep=("loaded_at",))
@@ -400,7 +398,10 @@ def compare_segmentations(spark: SparkSession, tables_dir: str, gaps=(params.GAP
     path = new_dir(spark, "clean-readings")
     cleaning.validate_readings(rows).write.parquet(path)
     clean = spark.read.parquet(path)
-    found = [(g, w, *segmentation_outcome(clean, g, w, min_samples)) for g in gaps for w in windows]
+    found = []
+    for gap in gaps:
+        rows = features_by_length(clean, gap, windows, min_samples).checkpoint()
+        found += [(gap, w, *segmentation_outcome(rows.filter(F.col("window_ns") == w).drop("window_ns"))) for w in windows]
     return spark.createDataFrame(found, "gap_ns long, window_ns long, n_sessions long, n_windows long, tree_error double")
 
 

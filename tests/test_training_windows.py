@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from strideframe.operators import cleaning
 from strideframe.plans import features, training
 from strideframe.sources.tables import FEATURE_COLUMNS
 
@@ -97,3 +98,17 @@ def test_segmentations_change_the_number_of_windows(spark, tmp_path):
     assert sizes == {(SEC // 10, 7 * SEC): (8, 64), (SEC, 7 * SEC): (4, 68), (SEC // 10, 200 * SEC): (0, 0), (SEC, 200 * SEC): (0, 0)}
     assert [found[k]["tree_error"] is None for k in sorted(found)] == [False, True, False, True]
     assert run([SEC], [7 * SEC], user_lo=2, user_hi=2)[SEC, 7 * SEC]["n_windows"] == 34
+
+
+@pytest.mark.parametrize("lengths", [(2 * SEC, 3 * SEC, 5 * SEC), (7 * SEC, 1_000_000_007)])
+def test_windows_of_several_lengths_at_once(spark, rows, lengths):
+    """Each length gives the windows that it gives alone, whether or not the lengths share a short multiple."""
+    readings = spark.createDataFrame(rows, SCHEMA)
+    together = features.features_by_length(cleaning.validate_readings(readings), SEC // 10, lengths).collect()
+    place = ("activity", "session_id", "window_idx", "window_lo", "label")
+    for length in lengths:
+        alone = {tuple(r[c] for c in place): [r[c] for c in FEATURE_COLUMNS]
+                 for r in features.compute_feature_table(readings, ("start",), window=length).collect()}
+        found = {tuple(r[c] for c in place): [r[c] for c in FEATURE_COLUMNS] for r in together if r["window_ns"] == length}
+        assert found.keys() == alone.keys() and len(found) > 5
+        assert all(found[k] == pytest.approx(alone[k]) for k in alone)
