@@ -137,3 +137,13 @@ def incremental_feature_refresh(spark: SparkSession, tables_dir: str, state_dir:
     feats, _ = refresh_features(table(spark, tables_dir, "readings"), table(spark, tables_dir, "reading_updates"),
                                 state)
     return feats
+
+
+def uncorrected_features(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """Start-anchored features of the readings without any correction, after a refresh with this state.
+
+    The refresh has computed them if no reading landed since its first step; else they are computed here.
+    """
+    if _ledger(spark, state_dir, "landings").agg(F.max("version")).first()[0] == 0:
+        return spark.read.parquet(f"{state_dir}/features/v=0")
+    return _start_features(table(spark, tables_dir, "readings"))

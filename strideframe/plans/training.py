@@ -18,7 +18,7 @@ from ..operators import cleaning, evaluation, grouped_trees, models, splits
 from ..sources.tables import FEATURE_COLUMNS, table, to_reading_schema
 from ..workspace import new_dir, path_exists
 from .features import compute_feature_table, features_by_length, write_feature_job
-from .refresh import incremental_feature_refresh
+from .refresh import incremental_feature_refresh, uncorrected_features
 
 KEY = ["user_id", "activity", "session_id", "window_idx"]
 
@@ -458,6 +458,7 @@ def retrain_if_better(old: DataFrame, new: DataFrame, models_dir: str, seed: int
 def retrain_after_corrections(spark: SparkSession, tables_dir: str, models_dir: str | None = None,
                               state_dir: str | None = None) -> DataFrame:
     """Merge the correction batches, retrain the tree and keep the better of it and the current one."""
-    old = split_windows(spark, tables_dir).checkpoint()
-    new = incremental_feature_refresh(spark, tables_dir, state_dir)
+    state = state_dir or new_dir(spark, "feature-refresh")
+    new = incremental_feature_refresh(spark, tables_dir, state)
+    old = splits.train_test_split(uncorrected_features(spark, tables_dir, state), KEY).checkpoint()
     return retrain_if_better(old, new, models_dir or new_dir(spark, "models"))

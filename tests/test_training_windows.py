@@ -6,7 +6,7 @@ import random
 import pytest
 
 from strideframe.operators import cleaning
-from strideframe.plans import features, training
+from strideframe.plans import features, refresh, training
 from strideframe.sources.tables import FEATURE_COLUMNS
 
 SEC = 1_000_000_000
@@ -112,3 +112,20 @@ def test_windows_of_several_lengths_at_once(spark, rows, lengths):
         found = {tuple(r[c] for c in place): [r[c] for c in FEATURE_COLUMNS] for r in together if r["window_ns"] == length}
         assert found.keys() == alone.keys() and len(found) > 5
         assert all(found[k] == pytest.approx(alone[k]) for k in alone)
+
+
+def test_features_before_corrections_come_from_the_refresh(spark, rows, tmp_path):
+    """Also once readings landed after the first refresh, when its first features are out of date."""
+    tables, state = str(tmp_path), str(tmp_path / "state")
+    changes = "batch_id long, op string, " + SCHEMA
+    gone = [(1, "delete", *r[:3], None, None, None, LATE) for r in rows if r[1] == "Jogging"]
+    spark.createDataFrame(gone, changes).write.parquet(f"{tables}/reading_updates.parquet")
+    for landed in (rows, recording(3, "Standing", 0, 20, 5)):
+        spark.createDataFrame(landed, SCHEMA).write.mode("append").parquet(f"{tables}/readings.parquet")
+        corrected = refresh.incremental_feature_refresh(spark, tables, state)
+        before = refresh.uncorrected_features(spark, tables, state)
+        windows = lambda f: sorted((r["user_id"], r["activity"], r["window_lo"], r["mean_x"]) for r in f.collect())
+        expected = windows(features.compute_feature_table(spark.read.parquet(f"{tables}/readings.parquet"), ("start",)))
+        assert [w[:3] for w in windows(before)] == [w[:3] for w in expected]
+        assert [w[3] for w in windows(before)] == pytest.approx([w[3] for w in expected])
+        assert {w[1] for w in expected} - {w[1] for w in windows(corrected)} == {"Jogging"}
