@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideframe.llm import decontaminate, line_dedup, near_dup, packing, quality
-from strideframe.llm.shared import written
+from strideframe.llm.shared import TEXTS_AT_A_TIME, written
 from strideframe.sources.tables import table
 
 
@@ -45,6 +45,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontaminate.find_items(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    leaks = written(leaks, "leaks", TEXTS_AT_A_TIME)
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -66,5 +67,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables; returns the packed pieces."""
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"), TEXTS_AT_A_TIME)
     return docs

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strideframe.llm.shared import SPACE_BYTES, written
+from strideframe.llm.shared import SPACE_BYTES, TEXTS_AT_A_TIME, written
 
 #: Least and most bits of each filter; about 16 for every distinct line keep false suspects below one in a thousand.
 FILTER_BITS, MOST_FILTER_BITS = 1 << 26, 1 << 31
 _BITS_A_DOCUMENT = 64
 _SEGMENT_BITS = 1 << 19
 #: Documents whose lines a task holds as Python objects at a time, and keys that a line found in very many documents is spread over.
-_DOCS, _SALTS = 500, 16
+_DOCS, _SALTS = TEXTS_AT_A_TIME, 16
 
 
 def line_key(line: bytes, min_chars: int) -> bytes:
@@ -173,9 +173,9 @@ _CUT = T.StructType(
 
 @F.udf(_CUT, useArrow=True)
 def _without(text, lost, min_chars):
+    if lost is None:
+        return None
     lines = (text or "").split("\n")
-    if lost is None or not len(lost):
-        return text, len(lines), 0
     gone = {x % (1 << 64) for x in lost}
     keys = _text_keys(text, min_chars)
     kept = [x for x, key in zip(lines, keys, strict=True) if not (key and xxhash.xxh3_64_intdigest(key) in gone)]
@@ -196,4 +196,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int |
     lost = repeated_line_drops(docs, min_chars, filter_bits)
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
     joined = rows.join(lost.hint("shuffle_hash"), F.col("doc.doc_id") == F.col("doc_id"), "left")
-    return joined.select("doc", _without("doc.text", "lost", F.lit(min_chars)).alias("cut")).select("doc", "cut.*")
+    # Only texts that lose lines go to Python. Spark would run a deterministic function again for each filter on its result.
+    cut = _without.asNondeterministic()(F.when(F.col("lost").isNotNull(), F.col("doc.text")), "lost", F.lit(min_chars))
+    breaks = F.length("doc.text") - F.length(F.replace("doc.text", F.lit("\n"), F.lit("")))
+    return joined.select("doc", cut.alias("cut")).select(
+        "doc",
+        F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.col("cut.text")).alias("text"),
+        F.coalesce("cut.n_lines", 1 + breaks, F.lit(1)).cast("long").alias("n_lines"),
+        F.coalesce("cut.n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+    )

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strideframe.llm.shared import mix, shingle_lists, written
+from strideframe.llm.shared import TEXTS_AT_A_TIME, mix, shingle_lists, written
 
 #: With 32 bands of 4 minima, two sets of similarity 0.75 share none with a chance of 5 in a million.
 BANDS, ROWS = 32, 4
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     that share a ``doc_id`` should hold one text; they are kept or not together.
     """
     docs = docs.select("doc_id", "text")
-    sketches = written(sketch(docs, words), "sketches")
+    sketches = written(sketch(docs, words), "sketches", TEXTS_AT_A_TIME)
     # One document stands for all with its shingle set.
     folded = (
         sketches.where("set_id is not null and doc_id is not null")
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = written(buckets.join(several.hint("merge"), "bucket"), "buckets")
     ids = buckets.select(F.col("doc_id").alias("id")).distinct().hint("merge")
-    full = written(shingle_sets(docs.join(ids, docs["doc_id"] == ids["id"], "left_semi"), words), "full-sets")
+    full = written(shingle_sets(docs.join(ids, docs["doc_id"] == ids["id"], "left_semi"), words), "full-sets", TEXTS_AT_A_TIME)
 
     def hubs(rows: DataFrame, order: Column) -> DataFrame:
         """Each document with the first one of its bucket, where they are still apart."""

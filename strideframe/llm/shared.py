@@ -21,6 +21,8 @@ _SLICE_BYTES = 1 << 20
 #: Lets Spark delete a query's shuffle files when it ends, not when the garbage collector gets to it.
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Whole texts that a Python function gets at a time; Spark's own 10,000 take tens of megabytes on both sides of each task.
+TEXTS_AT_A_TIME = 500
 
 
 def written(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:

@@ -22,3 +22,12 @@ def test_copies_leave_nothing_behind(spark):
         docs = written(stage(spark, docs, ""), "stage")
     assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r["doc_id"]: r["text"] for r in docs.collect()} == {0: texts[0], 3: texts[3]}
+
+
+def test_lines_are_cut_once_for_each_text(spark, docs, capsys):
+    """The filter on what is left of a text must not make Spark cut its lines a second time."""
+    import corpus_pipeline
+
+    rows = docs.select("doc_id", "text", "lang", docs["lost"].alias("source"), docs["component"].alias("n_chars"))
+    corpus_pipeline.drop_repeated_lines(spark, rows, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
