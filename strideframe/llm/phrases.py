@@ -40,7 +40,8 @@ _ROWS = 1 << 18
 #: Bits of a bitmap of frequent hashes: 16 for each of them, but never more than this.
 MAX_BITMAP_BITS = 1 << 28
 _BUCKET_BITS = 8 * 4096  # what bitmap_construct_agg puts into one row
-_SALTS = 16
+#: Words and pairs whose counts every task gets, as they are part of very many phrases.
+COMMON_PARTS = 10_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -79,8 +80,8 @@ def _stretches(data: np.ndarray, at: np.ndarray, shard_bytes: int) -> Iterator[t
 
 def _shard(data: np.ndarray, at: np.ndarray, lang_of_text: np.ndarray, lang_hashes: np.ndarray) -> _Shard:
     """Number the words of ``data``, whose texts start at ``at``; equal words of two languages differ."""
-    data = _LOWER[data]
-    kind = _KIND[data]
+    raw = data.tobytes().translate(_LOWER)
+    data, kind = np.frombuffer(raw, np.uint8), np.frombuffer(raw.translate(_KIND), np.uint8)
     edges = at[(at > 0) & (at < len(data))]
     word = np.concatenate([[False], kind == 0, [False]])
     starts = word[1:-1] & ~word[:-2]
@@ -99,9 +100,11 @@ def _shard(data: np.ndarray, at: np.ndarray, lang_of_text: np.ndarray, lang_hash
         hashes[low:high] = (sums[ends[low:high] - base] - sums[starts[low:high] - base]) * inverse[starts[low:high] - base]
         low = high
     hashes = mix(hashes ^ lang_hashes[lang_of_text[text]])
-    distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+    coded = pa.array(hashes).dictionary_encode()  # numbers words by their first occurrences
+    distinct, number = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
     new_piece = np.flatnonzero(np.diff(piece, prepend=-1))
-    ids = np.insert(number.astype(np.int64) + 1, new_piece, 0)
+    ids = np.insert(number + 1, new_piece, 0)
     zero = np.zeros(1, np.uint64)
     return _Shard(
         np.append(ids, 0),
@@ -113,6 +116,13 @@ def _shard(data: np.ndarray, at: np.ndarray, lang_of_text: np.ndarray, lang_hash
     )
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """What ``argsort`` returns for keys under 2**31, equal ones in order; sorting plain numbers is several times faster."""
+    packed = (keys << 32) | np.arange(len(keys))
+    packed.sort()
+    return packed & 0xFFFFFFFF
+
+
 def _extend(start: np.ndarray, size: np.ndarray, column: np.ndarray, n_ids: int) -> tuple[np.ndarray, ...]:
     """All one-word extensions of intervals in an order, read from its column of neighbours.
 
@@ -150,7 +160,7 @@ def _phrases(shard: _Shard, longest: int, kept: Callable[[int, np.ndarray], np.n
         return
     frequent = np.concatenate([[False], kept(1, phrase_hashes([shard.hashes[1:]]))])
     last = np.flatnonzero(frequent)
-    by_word = np.argsort(ids)
+    by_word = _order(ids)
     parent, left, count, smaller = _extend(start[last], size[last], ids[by_word - 1], n_ids)
     good = frequent[left]
     left, right, count, start = left[good], last[parent[good]], count[good], (start[last][parent] + smaller)[good]
@@ -161,7 +171,8 @@ def _phrases(shard: _Shard, longest: int, kept: Callable[[int, np.ndarray], np.n
     good = kept(2, phrase_hashes([shard.hashes[left], shard.hashes[right]]))
     left, right, count, start = left[good], right[good], count[good], start[good]
     pair_ids = np.sort(pair_ids[good])
-    by_two = np.argsort(ids * n_ids + np.roll(ids, 1))
+    after_word = (by_word + 1) % len(ids)  # places in the order of the word before them
+    by_two = after_word[_order(ids[after_word])]
     parent, after, count, _ = _extend(start, count, np.roll(ids, -1)[by_two], n_ids)
     ending = right[parent] * n_ids + after
     good = np.zeros(len(ending), bool)
@@ -270,13 +281,17 @@ def _rows(langs: pa.Array, phrases: pa.Array | list[str], n_words: int, counts:
     return pa.record_batch({"lang": langs, "phrase": pa.array(phrases), "n_words": n, "n": pa.array(counts)})
 
 
-def _with_count(cuts: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:
-    """Add the count of a part of each phrase. Common words are part of very many, so keys are salted."""
-    salted = cuts.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(_SALTS)).cast("int"))
-    copies = counts.select(
-        "lang", F.col("phrase").alias(part), F.col("count").alias(name), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
-    )
-    return salted.join(copies, ["lang", part, "salt"]).drop("salt", part)
+def _with_count(cuts: DataFrame, parts: DataFrame, part: str, name: str) -> DataFrame:
+    """Add the count of a part of each phrase.
+
+    The most common parts are sent to every task. Phrases with such a part are dealt by
+    their own text in the join that looks up the others, so no task gets all phrases of one word.
+    """
+    common = parts.orderBy(F.desc("count")).limit(COMMON_PARTS).select("lang", F.col("phrase").alias(part), F.col("count").alias("common"))
+    cuts = cuts.join(F.broadcast(common), ["lang", part], "left")
+    cuts = cuts.withColumn("key", F.when(F.col("common").isNull(), F.col(part)).otherwise(F.col("phrase")))
+    cuts = cuts.join(parts.select("lang", F.col("phrase").alias("key"), "count"), ["lang", "key"], "left")
+    return cuts.withColumn(name, F.coalesce("common", "count")).drop("key", "common", "count", part)
 
 
 def score_collocations(counts: DataFrame, covered_percent: int = 50, top: int = 2000) -> DataFrame:

@@ -62,3 +62,19 @@ def test_filters_that_are_too_small_change_nothing(spark):
     wide = phrases.frequent_phrases(docs, 2).collect()
     narrow = phrases.frequent_phrases(docs, 2, max_bitmap_bits=1).collect()
     assert sorted(map(tuple, wide)) == sorted(map(tuple, narrow))
+
+
+@pytest.mark.parametrize("common", [1, 10_000])
+def test_counts_of_parts_are_looked_up_without_copying_them(spark, monkeypatch, capsys, common):
+    monkeypatch.setattr(phrases, "COMMON_PARTS", common)
+    words = {"": 100, "new": 20, "york": 12, "city": 30, "new york": 11, "york city": 10, "city new": 15, "new york city": 10}
+    counts = spark.createDataFrame([("en", p, len(p.split()), n) for p, n in words.items()], "lang string, phrase string, n_words int, count long")
+    found = phrases.score_collocations(counts)
+    capsys.readouterr()
+    found.explain()
+    # Rows multiply only where phrases are taken apart: into shorter phrases, and at each cut.
+    assert capsys.readouterr().out.count("Generate explode") == 2
+    assert sorted(map(tuple, found.collect())) == [
+        ("en", 1, "city new", 15, 30, 20, 100, 375000),
+        ("en", 2, "new york city", 10, 11, 30, 100, 303030),
+    ]
