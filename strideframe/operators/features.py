@@ -42,8 +42,11 @@ def peak_flag(ratio: float = params.PEAK_RATIO, truncate: bool = True,
 
 
 def with_window_stats(assigned: DataFrame, group_cols, peak_axis: str = "acc_y") -> DataFrame:
-    """Add the window means of the axes and the window's largest peak-axis value to every reading."""
-    w = Window.partitionBy(*group_cols)
+    """Add the window means of the axes and the window's largest peak-axis value to every reading.
+
+    Readings are taken in time order, so that sums don't differ in their last digits from run to run.
+    """
+    w = Window.partitionBy(*group_cols).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         assigned.withColumn("_m_x", F.avg("acc_x").over(w))
         .withColumn("_m_y", F.avg("acc_y").over(w))

@@ -1,5 +1,7 @@
 """Window features on the fixture windows and their edge cases."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,10 @@ def test_assemble_keeps_feature_order(spark):
     df = spark.createDataFrame([dict(w=1, label=2.0, **row)])
     out = one(feat.assemble_features(df, ["w"]))
     assert out.features == [float(i) for i in range(11)]
+
+
+def test_sums_do_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(5)
+    df = window(spark, *([rng.uniform(-20, 20) for _ in range(200)] for _ in range(3)))
+    found = [one(feat.window_features(df.orderBy(F.rand(seed)).coalesce(1), KEY)) for seed in (1, 2, 3)]
+    assert found[0] == found[1] == found[2]
