@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +49,17 @@ def apply_changes(base: DataFrame, updates: DataFrame) -> DataFrame:
     Only stored rows whose key has a change take part in the merge join; all
     other rows pass through an anti-join with the changed keys, which Spark
     can broadcast when the changes are small, so the stored table is not
-    shuffled for a small correction batch.
+    shuffled for a small correction batch. For a large one it is read and
+    shuffled once: both joins compare keys null-safely, which keeps null tests
+    for only one of them out of the scan. Keys with a null match none.
     """
     cols = list(READING_COLUMNS) + ["loaded_at"]
     latest = latest_changes(updates)
-    keys = latest.select(*KEY)
-    untouched = base.select(*cols).join(keys, list(KEY), "left_anti")
-    b = base.select(*cols).join(keys, list(KEY), "left_semi").withColumn("_has_base", F.lit(True))
+    stored = base.select(*cols)
+    changed = latest.select(*[F.col(k).alias(f"_c_{k}") for k in KEY]).dropna()
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in KEY])
+    untouched = stored.join(changed, same_key, "left_anti")
+    b = stored.join(changed, same_key, "left_semi").withColumn("_has_base", F.lit(True))
     c = latest.select(
         *KEY, "op", *[F.col(a).alias(f"_c_{a}") for a in AXES], F.col("loaded_at").alias("_c_loaded_at")
     )

@@ -4,7 +4,7 @@ State lives in one folder:
 
 * ``base/v=<n>``: the stored readings, one current version per key, as of step n;
 * ``series/v=<n>``: a digest of each series' stored rows, which tells where rows landed since;
-* ``readings/v=<n>``: the merged readings after step n;
+* ``readings/v=<n>``: the merged readings after step n; before any batch, the base is the merged table;
 * ``features/v=<n>``: the feature table after step n (``v=0`` before any batch);
 * ``landings`` and ``applied``: the ledgers of steps that took in landed rows, and of
   applied batch ids with the step that applied them.
@@ -73,8 +73,8 @@ def _take_landed(readings: DataFrame, updates: DataFrame, state_dir: str) -> tup
     merged = spark.read.parquet(f"{state_dir}/base/v={v}")
     if ledger is not None:
         merged = merge.apply_changes(merged, updates.join(ledger.select("batch_id"), "batch_id", "left_semi"))
-    merged.write.mode("overwrite").parquet(f"{state_dir}/readings/v={v}")
-    merged = spark.read.parquet(f"{state_dir}/readings/v={v}")
+        merged.write.mode("overwrite").parquet(f"{state_dir}/readings/v={v}")
+        merged = spark.read.parquet(f"{state_dir}/readings/v={v}")
     if base_version is None:
         features = _start_features(merged)
     else:
@@ -120,7 +120,10 @@ def refresh_features(readings: DataFrame, updates: DataFrame, state_dir: str, on
         merged = merge.apply_changes(base, changes)
         merged.write.mode("overwrite").parquet(f"{state_dir}/readings/v={v}")
         merged = spark.read.parquet(f"{state_dir}/readings/v={v}")
-        touched = merge.touched_series(updates.join(step_ids, "batch_id", "left_semi"))
+        # Written, as Spark then knows how few series there are and need not shuffle the readings to find theirs.
+        series_dir = new_dir(spark, "touched-series")
+        merge.touched_series(updates.join(step_ids, "batch_id", "left_semi")).write.parquet(series_dir)
+        touched = spark.read.parquet(series_dir)
         fresh = _start_features(merged.join(touched, SERIES, "left_semi"))
         kept = spark.read.parquet(f"{state_dir}/features/v={version}").join(touched, SERIES, "left_anti")
         kept.unionByName(fresh).write.mode("overwrite").parquet(f"{state_dir}/features/v={v}")
@@ -128,7 +131,7 @@ def refresh_features(readings: DataFrame, updates: DataFrame, state_dir: str, on
         applied = so_far
         version = v
     feats = spark.read.parquet(f"{state_dir}/features/v={version}")
-    return feats, spark.read.parquet(f"{state_dir}/readings/v={version}")
+    return feats, base if applied is None else spark.read.parquet(f"{state_dir}/readings/v={version}")
 
 
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

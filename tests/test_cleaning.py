@@ -111,6 +111,27 @@ def test_merge_applies_latest_change_not_older_than_base(spark):
     assert [r.op for r in merge.rejected_changes(updates).collect()] == ["rename"]
 
 
+def test_a_large_batch_reads_the_stored_readings_once(spark, scratch):
+    stored = [(1, "Walking", k, 1.0, 1.0, 1.0, T1) for k in range(50)]
+    cleaning.upsert_readings(df(spark, [*stored, (1, None, 1, 1.0, 1.0, 1.0, T1)])).write.parquet(scratch + "/stored")
+    updates = spark.createDataFrame([
+        (10, "upsert", 1, "Walking", 1, 5.0, 5.0, 5.0, T2),
+        (10, "delete", 1, "Walking", 2, None, None, None, T2),
+        (10, "upsert", 1, None, 1, 7.0, 7.0, 7.0, T2),
+    ], UPD)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for changes too large to send to every task
+    try:
+        merged = merge.apply_changes(spark.read.parquet(scratch + "/stored"), updates)
+        values = sorted(r.acc_x for r in merged.collect())
+        final = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert final.count("FileScan parquet") == 1
+    # A change whose key has a null replaces nothing: it stands beside the stored row.
+    assert values == [1.0] * 49 + [5.0, 7.0]
+
+
 def test_duplicate_key_report_flags(spark):
     rows = [
         (1, "Walking", 1, 1.0, 1.0, 1.0, T1),
