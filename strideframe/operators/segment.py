axis_avg_abs_diff: shuffle readings once for all their windows

Symptom: Over ten times the readings of sf0.1 (4.04 million, 0.10 GB) the query shuffled 512 MB. The other per-window statistics (mean, variance, maximum, resultant, peak interval) share this plan.
Evidence: After the choice of versions, readings were shuffled by grid cell for windows counted from a session's end (109 MB), by hour for those counted from its start (104 MB), and then all again by window (152 MB).
Fix: Readings are laid out once by stretches of twelve windows; those near an edge are listed in two stretches, so that every window has all its readings in one place. Both kinds of windows are looked up there and summed up without another shuffle.
Effect: at 1 GB of input CPU 1111 -> 816 s, shuffle 5.36 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 404 -> 403 MB; at 6 GB of input CPU 5190 -> 3559 s, shuffle 35.02 -> 18.17 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1035 -> 733 s, shuffle 5.36 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 404 -> 403 MB.

@@ -19,13 +19,15 @@ joined back on ``(series, chunk)``, the layout the readings already have.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import params
 from ..functions.values import floor_div, int_div
+from ..workspace import stored_bytes
 from .cleaning import CHUNK, SERIES
 
+STRETCH = "_stretch"
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -239,13 +241,48 @@ def generate_windows(clean: DataFrame, gap: int = params.GAP_NS, window: int = p
     return end.select(*cols).unionByName(start.select(*cols))
 
 
-def assign_start(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
+def in_stretches(readings: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
                  extra=("acc_x", "acc_y", "acc_z")) -> DataFrame:
+    """Readings laid out by ``(series, _stretch)`` so that every window has all its readings in one stretch.
+
+    A window belongs to the stretch in which it begins. The readings of a stretch's first
+    ``window`` nanoseconds are also listed in the stretch before, whose last window may reach them.
+    """
+    series = list(series)
+    length = window * params.STRETCH_WINDOWS
+    own = floor_div(F.col("timestamp"), length)
+    at_edge = F.pmod(F.col("timestamp"), F.lit(length)) < F.lit(window)
+    stretches = F.when(at_edge, F.array(own - F.lit(1), own)).otherwise(F.array(own))
+    layout = [*series, STRETCH]
+    size = stored_bytes(readings)
+    if size > params.LARGE_INPUT_BYTES:  # tasks of as many readings as in ``in_chunks``, as these are sorted too
+        usual = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        layout.insert(0, max(usual, size // params.TASK_INPUT_BYTES))
+    return readings.select(*series, "timestamp", *extra, F.explode(stretches).alias(STRETCH)).repartition(*layout)
+
+
+def _within(stretches: DataFrame, windows: DataFrame, window: int, series, extra, from_start: Column) -> DataFrame:
+    """Join windows to the readings of their stretch; they stay laid out by stretch.
+
+    Windows are far fewer than their readings, so each task looks them up in a table of its own and sorts nothing.
+    """
+    wins = windows.withColumn(STRETCH, floor_div(F.col("window_lo"), window * params.STRETCH_WINDOWS))
+    j = stretches.join(wins.hint("shuffle_hash"), [*series, STRETCH], "inner").filter(from_start & (F.col("timestamp") < F.col("window_hi")))
+    return j.select(*series, "session_id", "window_idx", "window_lo", "timestamp", *extra, STRETCH)
+
+
+def assign_start(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
+                 extra=("acc_x", "acc_y", "acc_z"), stretches: DataFrame | None = None) -> DataFrame:
     """Readings in their start-anchored window; readings after the last whole window drop out.
 
-    Needs no join: the session's start and end are already on every reading.
+    Needs no join: the session's start and end are already on every reading. With
+    ``stretches``, the rows behind ``seg`` as ``in_stretches`` lays them out, only times
+    need to go through segmentation, and each window's readings come out in one place.
     """
     series = list(series)
+    if stretches is not None:
+        wins = start_windows(sessions_from_segmented(seg, window, series), window, series)
+        return _within(stretches, wins, window, series, extra, F.col("timestamp") >= F.col("window_lo"))
     j = int_div(F.col("timestamp") - F.col("session_start"), window)
     n = int_div(F.col("session_end") - F.col("session_start"), window)
     return (
@@ -285,7 +322,8 @@ def assign_sliding(seg: DataFrame, window: int = params.WINDOW_NS, step: int = p
 
 
 def assign_end(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
-               extra=("acc_x", "acc_y", "acc_z"), readings: DataFrame | None = None) -> DataFrame:
+               extra=("acc_x", "acc_y", "acc_z"), readings: DataFrame | None = None,
+               stretches: DataFrame | None = None) -> DataFrame:
     """Readings of the whole series inside the end-anchored windows (open bounds).
 
     A range join: each window of length W meets at most two cells of a W-wide
@@ -293,11 +331,14 @@ def assign_end(seg: DataFrame, window: int = params.WINDOW_NS, series=SERIES,
     on ``(series, cell)`` before the open-range test. A reading may fall in
     several windows, also of other sessions. ``readings`` are the rows that
     ``seg`` was made from: only windows need sessions, so giving them spares the
-    readings the way through segmentation.
+    readings the way through segmentation. ``stretches`` are the same rows as
+    ``in_stretches`` lays them out; each window's readings then come out in one place.
     """
     series = list(series)
     sessions = sessions_from_segmented(seg, window, series)
     wins = end_windows(sessions, window, series)
+    if stretches is not None:
+        return _within(stretches, wins, window, series, extra, F.col("timestamp") > F.col("window_lo"))
     cell0 = floor_div(F.col("window_lo"), window)
     wins = wins.select(
         *series, "session_id", "window_idx", "window_lo", "window_hi",

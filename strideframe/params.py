@@ -37,5 +37,9 @@ CHUNK_NS = 3_600_000_000_000
 LARGE_INPUT_BYTES = 64_000_000
 TASK_INPUT_BYTES = 8_000_000
 
+# Windows in a stretch, in which all readings of a window lie together: one reading in so many
+# is listed twice, and a reading is compared with about so many windows of each anchoring.
+STRETCH_WINDOWS = 12
+
 # Live readings arriving more than this long after their sample time are too late (2 h).
 LIVE_LATE_NS = 7_200_000_000_000

@@ -26,26 +26,31 @@ SERIES_WINDOW_KEY = ["user_id", "activity", "session_id", "window_idx"]
 
 def assigned_from_clean(clean: DataFrame, anchors=("end", "start"), min_samples: int | None = None,
                         gap: int = params.GAP_NS, window: int = params.WINDOW_NS,
-                        chunk_ns: int = params.CHUNK_NS) -> DataFrame:
-    """Clean readings in their windows, with ``anchor``; optionally only series above ``min_samples``."""
+                        chunk_ns: int = params.CHUNK_NS, in_stretches: bool = False) -> DataFrame:
+    """Clean readings in their windows, with ``anchor``; optionally only series above ``min_samples``.
+
+    ``in_stretches`` adds ``_stretch`` and lays readings out by it: grouped by it as well, they aren't shuffled again.
+    """
+    stretches = seg_ops.in_stretches(clean, window) if in_stretches else None
     seg = seg_ops.segment(cleaning.in_chunks(clean, chunk_ns), SERIES, gap, chunk_ns)
     if min_samples is not None:
         seg = seg.filter(F.col("series_readings") > F.lit(min_samples))
     parts = []
     for anchor in anchors:
         if anchor == "end":
-            a = seg_ops.assign_end(seg, window, readings=clean)
+            a = seg_ops.assign_end(seg, window, readings=clean, stretches=stretches)
         elif anchor == "start":
-            a = seg_ops.assign_start(seg, window)
+            a = seg_ops.assign_start(seg, window, stretches=stretches)
         else:
             raise ValueError(f"unknown anchor {anchor!r}; use 'start' or 'end'")
         parts.append(a.withColumn("anchor", F.lit(anchor)))
     return reduce(DataFrame.unionByName, parts)
 
 
-def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples: int | None = None) -> DataFrame:
+def assigned_readings(readings: DataFrame, anchors=("end", "start"), min_samples: int | None = None,
+                      in_stretches: bool = False) -> DataFrame:
     """Raw readings, cleaned, in their windows."""
-    return assigned_from_clean(cleaning.validate_readings(readings), anchors, min_samples)
+    return assigned_from_clean(cleaning.validate_readings(readings), anchors, min_samples, in_stretches=in_stretches)
 
 
 def features_from_clean(clean: DataFrame, anchors=("end", "start"), min_samples: int = params.MIN_SAMPLES,
@@ -69,8 +74,9 @@ def compute_feature_table(readings: DataFrame, anchors=("end", "start"), min_sam
 
 
 def _window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    a = assigned_readings(table(spark, tables_dir, "readings"))
-    return feat.window_features(a, KEY)
+    """Features of every non-empty window, from readings that are shuffled by stretch and not again by window."""
+    a = assigned_readings(table(spark, tables_dir, "readings"), in_stretches=True)
+    return feat.window_features(a, [*KEY, seg_ops.STRETCH])
 
 
 def axis_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,13 @@ def test_window_jobs_scan_readings_once(spark, tables, job):
     assert "ReusedExchange" in final
 
 
+def test_window_statistics_do_not_shuffle_readings_by_window(spark, tables):
+    final = final_plan(features.axis_avg_abs_diff(spark, tables))
+    exchanges = [line for line in final.splitlines() if " Exchange hashpartitioning(" in line]
+    assert exchanges and not [line for line in exchanges if "window_idx" in line]
+    assert final.count("FileScan parquet") == 1
+
+
 def test_projections_shuffle_readings_once(spark, tables):
     assert final_plan(readings.project_axes(spark, tables)).count("Exchange hashpartitioning") == 1
 

@@ -168,3 +168,19 @@ def test_hot_series_spreads_over_partitions(spark):
         assert set(got.values()) == {0} and len(got) == 9000
     finally:
         spark.conf.set(key, before)
+
+
+def test_stretches_give_every_window_the_same_readings(spark):
+    rng = random.Random(5)
+    ts = sorted(rng.sample(range(-3000, 3000), 900))
+    df = readings(spark, ts).union(readings(spark, ts[::7], user=2)).union(readings(spark, [5], user=3)).cache()
+    window = 30
+    s = seg.segment(df, SERIES, gap=18, chunk_ns=100)
+    stretches = seg.in_stretches(df, window)
+    assert stretches.count() > df.count()  # windows reach across the edges of stretches
+    for assign in (seg.assign_start, seg.assign_end):
+        plain = sorted(assign(s, window).collect())
+        laid_out = assign(s, window, stretches=stretches)
+        assert plain and sorted(laid_out.drop(seg.STRETCH).collect()) == plain
+        key = [*SERIES, "session_id", "window_idx"]
+        assert laid_out.select(*key, seg.STRETCH).distinct().count() == laid_out.select(*key).distinct().count()
